@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stationstream.functions.jsontext import last_non_null, parse_json
+from stationstream.functions.jsontext import is_json_object, last_non_null, parse_json
 from stationstream.schemas import RESPONSE_DATA_FIELDS, RESPONSE_TOP_FIELDS, WEATHER_ITEM
 
 
@@ -164,7 +164,10 @@ def flatten_response_struct(df: DataFrame, body: str = "body", keep: list[str] |
     keep = [] if keep is None else keep
     item_array = T.ArrayType(_DATA_ITEM_TEXT)
     weather_array = T.ArrayType(WEATHER_ITEM)
-    top = df.select(*keep, parse_json(F.col(body), _BODY_TEXT).alias("_top"))
+    top = df.select(
+        *keep,
+        F.when(is_json_object(F.col(body)), parse_json(F.col(body), _BODY_TEXT)).alias("_top"),
+    )
     with_items = top.select(
         *keep,
         *[F.col("_top")[n].alias(n) for n, _ in RESPONSE_TOP_FIELDS],

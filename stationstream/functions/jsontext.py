@@ -13,9 +13,11 @@ from pyspark.sql import types as T
 
 from stationstream.schemas import JSON_OPTIONS
 
-# Any struct schema serves to test for an object: from_json returns null for
-# arrays, scalars and invalid or truncated text, and a row for every object.
-_OBJECT_PROBE = T.StructType([T.StructField("lat", T.StringType())])
+# Permissive parsing keeps a row of nulls for text that is not a JSON object
+# (arrays, scalars, invalid or truncated text) and puts the text itself in
+# the corrupt-record field; for a genuine object that field stays null.
+CORRUPT = "_corrupt_record"
+_OBJECT_PROBE = T.StructType([T.StructField(CORRUPT, T.StringType())])
 
 
 def text_of(value: Column | str) -> Column:
@@ -29,9 +31,20 @@ def parse_json(text: Column | str, schema: T.DataType) -> Column:
     return F.from_json(c, schema, JSON_OPTIONS)
 
 
+def parse_object(text: Column | str, schema: T.StructType) -> Column:
+    """Parse text that should be a JSON object; the result carries a
+    ``_corrupt_record`` field that is null exactly when it is one.  Use only
+    schemas whose fields cannot mismatch (strings, arrays of strings), since
+    a type mismatch also marks the record."""
+    c = F.col(text) if isinstance(text, str) else text
+    full = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
+    return F.from_json(c, full, {**JSON_OPTIONS, "columnNameOfCorruptRecord": CORRUPT})
+
+
 def is_json_object(text: Column | str) -> Column:
     """True when the text is a JSON object, false otherwise (never null)."""
-    return F.coalesce(parse_json(text, _OBJECT_PROBE).isNotNull(), F.lit(False))
+    p = parse_object(text, T.StructType([]))
+    return F.coalesce(p.isNotNull() & p[CORRUPT].isNull(), F.lit(False))
 
 
 def last_non_null(values: Column) -> Column:

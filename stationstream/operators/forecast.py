@@ -115,8 +115,11 @@ def trend_fit(points: DataFrame, keys: list[str], ts: str = "timestamp", y: str
     )
 
 
-def trend_predict(fit: DataFrame, keys: list[str], horizon: int = HORIZON, step_s: int = STEP_S) -> DataFrame:
-    """Predictions ``horizon`` steps of ``step_s`` after each group's latest time."""
+def trend_predict(
+    fit: DataFrame, keys: list[str], horizon: int = HORIZON, step_s: int = STEP_S, with_step: bool = False
+) -> DataFrame:
+    """Predictions ``horizon`` steps of ``step_s`` after each group's latest
+    time; ``with_step`` keeps the 0-based step index as ``pos``."""
     k = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k")
     stepped = fit.select(*keys, "t_last", "x_mean", "y_mean", "slope", k)
     target_us = F.col("t_last") + F.col("k").cast("long") * F.lit(step_s * 1_000_000)
@@ -124,6 +127,7 @@ def trend_predict(fit: DataFrame, keys: list[str], horizon: int = HORIZON, step_
     x_rel = (t_last_s - F.col("x_mean")) + F.col("k").cast("double") * F.lit(float(step_s))
     return stepped.select(
         *keys,
+        *([(F.col("k") - 1).cast("int").alias("pos")] if with_step else []),
         F.timestamp_micros(target_us).alias("timestamp"),
         (F.col("y_mean") + F.col("slope") * x_rel).alias("temperature"),
     )
@@ -134,11 +138,12 @@ def forecast_temperature(
     keys: list[str] | None = None,
     horizon: int = HORIZON,
     step_s: int = STEP_S,
+    with_step: bool = False,
 ) -> DataFrame:
     """Baseline forecast per non-null region (and any extra ``keys``)."""
     keys = ["region"] if keys is None else keys
     usable = obs.where(F.col("region").isNotNull())
-    return trend_predict(trend_fit(usable, keys), keys, horizon, step_s)
+    return trend_predict(trend_fit(usable, keys), keys, horizon, step_s, with_step)
 
 
 def arrival_batches(obs: DataFrame, origin: str = "2026-03-02 00:00:00", width_s: int = 3600) -> Column:
@@ -303,3 +308,45 @@ def forecast_learned_model(
     stats = seasonal_fit(obs, harmonics)
     schema = "region string, timestamp timestamp, temperature double"
     return stats.mapInPandas(_solve_and_predict(harmonics, horizon, step_s, ridge, ["region"]), schema)
+
+
+# --- remote scoring --------------------------------------------------------
+
+def _scorer(transport_factory):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        send = transport_factory()  # one client per task
+        for b in batches:
+            statuses: list = []
+            bodies: list = []
+            for payload in b["payload"]:
+                try:
+                    status, body = send(payload)
+                    status = None if status is None else int(status)
+                except Exception:  # the call raised: reported with a null status
+                    status, body = None, None
+                statuses.append(status)
+                bodies.append(body)
+            yield pd.DataFrame(
+                {
+                    "region": b["region"].values,
+                    "status": pd.array(statuses, dtype="Int32"),
+                    "body": pd.Series(bodies, dtype=object),
+                }
+            )
+
+    return run
+
+
+def score_remote(payloads: DataFrame, transport_factory, partitions: int | None = None) -> DataFrame:
+    """Send each region's payload to the forecast service once.
+
+    Regions without coordinates are not sent.  Calls run in
+    ``partitions`` parallel tasks (the bound on concurrent requests), one
+    client per task; a raised exception gives a null status and body.
+    Spark may rerun a task, so persist the replies before branching.
+    """
+    n = partitions or max(1, payloads.sparkSession.sparkContext.defaultParallelism)
+    sendable = payload_json(
+        payloads.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    ).repartition(n)
+    return sendable.mapInPandas(_scorer(transport_factory), "region string, status int, body string")

@@ -85,9 +85,8 @@ def project_observations(readings: DataFrame, keep: list[str] | None = None) ->
 def observations(records: DataFrame) -> DataFrame:
     """Typed observations, one per reading, keyed by topic, partition,
     offset and pos, with the record's arrival time."""
-    keep = list(RECORD_KEY) + ["arrival_ts"]
-    readings = explode_readings(records, keep=keep)
-    return project_observations(readings, keep=keep + ["pos"])
+    readings = explode_readings(records, keep=list(RECORD_KEY) + ["arrival_ts"])
+    return project_observations(readings, keep=list(READING_KEY) + ["arrival_ts"])
 
 
 def observation_fields(columns: list[str]) -> list[str]:

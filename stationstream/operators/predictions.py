@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stationstream.functions.jsontext import parse_json
+from stationstream.functions.jsontext import CORRUPT, parse_json, parse_object
 from stationstream.schemas import PREDICTION_ITEM
 
 KEY = ["region", "timestamp"]
@@ -50,10 +50,11 @@ def decode_forecast_replies(replies: DataFrame) -> DataFrame:
     skipped without voiding its neighbours and ``pos`` keeps the element's
     index.  ``timestamp`` is the element's text as sent.
     """
-    ok = replies.where(F.col("status") == 200)
-    items = parse_json(F.col("body"), _REPLY_TEXT)["predictions"]
-    exploded = ok.select(
-        "reply_id", "batch_id", "sent_at", "region", F.posexplode(items).alias("pos", "item")
+    ok = replies.where(F.col("status") == 200).select(
+        "reply_id", "batch_id", "sent_at", "region", parse_object(F.col("body"), _REPLY_TEXT).alias("b")
+    )
+    exploded = ok.where(F.col("b").isNotNull() & F.col(f"b.{CORRUPT}").isNull()).select(
+        "reply_id", "batch_id", "sent_at", "region", F.posexplode("b.predictions").alias("pos", "item")
     )
     parsed = exploded.where(F.ltrim(F.col("item")).startswith("{")).select(
         "reply_id",

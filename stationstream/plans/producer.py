@@ -9,6 +9,8 @@ from stationstream.functions.flatten import flatten_json_column, flatten_respons
 from stationstream.functions.times import utc_day
 from stationstream.operators import acquire, quality
 from stationstream.schemas import OBSERVATION_COLUMNS
+from stationstream.plans.monitoring import TICKS_CTE
+from stationstream.plans.sql_views import with_
 from stationstream.session import run_folder
 from stationstream.sinks.tables import read_back, write_partitions
 from stationstream.sinks.topic import publish_envelopes
@@ -113,3 +115,116 @@ def validate_station_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def region_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.region_name_variants(tables.stations(spark, tables_dir))
+
+
+# --- DuckDB statements of what these jobs return ---------------------------
+
+_URL_NUMBER = "regexp_replace(CAST({x} AS VARCHAR), '\\.0$', '')"
+
+PLAN_POLL_REQUESTS_SQL = with_(TICKS_CTE) + f""",
+lagged AS (SELECT network_id, tick, unnest(list_distinct(lags_s)) AS lag FROM ticks)
+SELECT s.network_id, s.station_id, l.tick AS cycle_epoch, CAST(l.lag AS INTEGER) AS lag_s, l.tick - l.lag AS dt,
+       '{acquire.DEFAULT_BASE_URL}?lat=' || {_URL_NUMBER.format(x='s.latitude')}
+       || '&lon=' || {_URL_NUMBER.format(x='s.longitude')}
+       || '&units=metric&dt=' || CAST(l.tick - l.lag AS VARCHAR) AS url
+FROM stations s JOIN lagged l ON l.network_id = s.network_id"""
+
+CHOSEN_CTE = """
+chosen AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY station_id, cycle_epoch, lag_s
+                                 ORDER BY fetched_at DESC, request_id DESC) AS rn
+    FROM poll_responses
+  ) WHERE rn = 1
+),
+judged AS (
+  SELECT *, coalesce(status = 200, false)
+            AND coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS ok
+  FROM chosen
+),
+lags AS (SELECT network_id, list_distinct(lags_s) AS lags FROM networks)"""
+
+CYCLE_COMPLETENESS_REPORT_SQL = "WITH " + CHOSEN_CTE + """,
+cycles AS (SELECT DISTINCT network_id, cycle_epoch FROM poll_responses),
+n_st AS (SELECT network_id, count(*) AS n FROM stations GROUP BY network_id),
+wanted AS (
+  SELECT c.network_id, c.cycle_epoch, s.station_id, unnest(l.lags) AS lag_s
+  FROM cycles c JOIN stations s ON s.network_id = c.network_id JOIN lags l ON l.network_id = c.network_id
+),
+m AS (
+  SELECT w.*, j.request_id IS NOT NULL AS present, coalesce(j.ok, false) AS ok
+  FROM wanted w LEFT JOIN judged j
+    ON j.station_id = w.station_id AND j.network_id = w.network_id
+   AND j.cycle_epoch = w.cycle_epoch AND j.lag_s = w.lag_s
+),
+per_station AS (
+  SELECT network_id, cycle_epoch, station_id, bool_and(ok) AS complete FROM m GROUP BY ALL
+),
+per_cycle AS (
+  SELECT network_id, cycle_epoch, count(*) AS expected, count(*) FILTER (WHERE ok) AS ok,
+         count(*) FILTER (WHERE present AND NOT ok) AS failed, count(*) FILTER (WHERE NOT present) AS missing
+  FROM m GROUP BY ALL
+),
+complete AS (
+  SELECT network_id, cycle_epoch, count(*) FILTER (WHERE complete) AS k FROM per_station GROUP BY ALL
+)
+SELECT c.network_id, c.cycle_epoch,
+       CAST(coalesce(p.expected, 0) AS INTEGER) AS expected, CAST(coalesce(p.ok, 0) AS INTEGER) AS ok,
+       CAST(coalesce(p.failed, 0) AS INTEGER) AS failed, CAST(coalesce(p.missing, 0) AS INTEGER) AS missing,
+       CAST(coalesce(k.k, n.n, 0) AS INTEGER) AS complete_stations,
+       coalesce(k.k, n.n, 0) = coalesce(n.n, 0) AS accepted
+FROM cycles c
+LEFT JOIN per_cycle p USING (network_id, cycle_epoch)
+LEFT JOIN complete k USING (network_id, cycle_epoch)
+LEFT JOIN n_st n ON n.network_id = c.network_id"""
+
+KEEP_COMPLETE_PAIRS_SQL = "WITH " + CHOSEN_CTE + """,
+listed AS (
+  SELECT j.*, len(l.lags) AS n_lags FROM judged j JOIN lags l ON l.network_id = j.network_id
+  WHERE list_contains(l.lags, j.lag_s)
+),
+pairs AS (
+  SELECT station_id, cycle_epoch FROM listed GROUP BY station_id, cycle_epoch
+  HAVING count(*) FILTER (WHERE ok) = any_value(n_lags)
+)
+SELECT request_id, network_id, station_id, cycle_epoch, lag_s, dt, body
+FROM listed JOIN pairs USING (station_id, cycle_epoch)"""
+
+STATION_FAILURE_RATES_SQL = """
+WITH per_net AS (SELECT station_id, network_id, count(*) AS c FROM poll_responses GROUP BY ALL),
+top AS (
+  SELECT station_id, network_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY c DESC, network_id) AS rn FROM per_net
+  ) WHERE rn = 1
+)
+SELECT p.station_id, t.network_id, count(*) AS requests,
+       count(*) FILTER (WHERE status = 200) AS ok,
+       count(*) FILTER (WHERE status IS NOT NULL AND status <> 200) AS failed,
+       count(*) FILTER (WHERE status IS NULL) AS raised,
+       CAST(count(*) FILTER (WHERE status = 200) AS DOUBLE) / count(*) AS ok_share
+FROM poll_responses p JOIN top t USING (station_id) GROUP BY p.station_id, t.network_id"""
+
+RATE_LIMIT_BURSTS_SQL = """
+SELECT network_id, make_timestamp((cycle_epoch - cycle_epoch % 3600) * 1000000) AS hour_start,
+       count(*) FILTER (WHERE status = 429) AS throttled, count(*) AS requests
+FROM poll_responses GROUP BY ALL HAVING count(*) FILTER (WHERE status = 429) > 0"""
+
+VALIDATE_STATION_CATALOG_SQL = """
+SELECT station_id, network_id, 'unknown_network' AS rule FROM stations
+WHERE network_id NOT IN (SELECT network_id FROM networks)
+UNION ALL
+SELECT station_id, network_id, 'bad_coordinates' FROM stations
+WHERE latitude IS NULL OR longitude IS NULL OR NOT (latitude BETWEEN -90 AND 90) OR NOT (longitude BETWEEN -180 AND 180)
+UNION ALL
+SELECT station_id, network_id, 'untrimmed_name' FROM stations WHERE regexp_matches(name, '^\\s|\\s$')
+UNION ALL
+SELECT station_id, network_id, 'duplicate_name' FROM (
+  SELECT *, count(*) OVER (PARTITION BY network_id, name) AS k FROM stations) WHERE k > 1
+UNION ALL
+SELECT station_id, network_id, 'duplicate_position' FROM (
+  SELECT *, count(*) OVER (PARTITION BY network_id, list_pos) AS k FROM stations) WHERE k > 1"""
+
+REGION_NAME_VARIANTS_SQL = """
+WITH n AS (SELECT lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')) AS normalized, name FROM stations)
+SELECT normalized, list(DISTINCT name ORDER BY name) AS variants, count(*) AS stations
+FROM n GROUP BY normalized HAVING count(DISTINCT name) >= 2"""

@@ -2,14 +2,47 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
 UTC = "UTC"
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Arrow-batched Python stages (flattening, number text, model solves,
+    transports, the silence detector) run on executors, which need the
+    package.  A zip of it is written under the shared checkpoint folder and
+    added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    _SHIPPED.add(app)
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = local_path(run_folder(spark, "package"))
+    if not is_local_path(folder):
+        return
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, "stationstream.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(target)
+
+
 def ensure_utc(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC.
 
@@ -19,6 +52,7 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
     """
     if spark.conf.get("spark.sql.session.timeZone", None) != UTC:
         spark.conf.set("spark.sql.session.timeZone", UTC)
+    ship_package(spark)
     return spark
 
 
