@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationstream.operators import ingest, predictions
+from stationstream.plans.sql_views import OBSERVATIONS, utc_text, with_
 from stationstream.session import run_folder
 from stationstream.sources import tables
 
@@ -150,3 +151,13 @@ PREDICTION_CONFLICTS_SQL = """
 SELECT region, "timestamp", count(*) AS rows, count(DISTINCT temperature) AS temperatures,
        min(temperature) AS min_temperature, max(temperature) AS max_temperature
 FROM stored_predictions GROUP BY region, "timestamp" HAVING count(*) >= 2"""
+
+PREDICTION_ACCURACY_SQL = with_(OBSERVATIONS) + f""",
+seen AS (
+  SELECT region, {utc_text('"timestamp"')} AS ds, avg(temp) AS observed FROM observations
+  WHERE region IS NOT NULL AND "timestamp" IS NOT NULL AND temp IS NOT NULL GROUP BY ALL
+)
+SELECT s.doc_id, s.region, s."timestamp", s.temperature, o.observed,
+       s.temperature - o.observed AS error, abs(s.temperature - o.observed) AS abs_error
+FROM stored_predictions s JOIN seen o ON o.region = s.region AND o.ds = s."timestamp"
+WHERE s.temperature IS NOT NULL"""

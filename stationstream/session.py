@@ -111,6 +111,23 @@ def default_parallelism(spark: SparkSession) -> int:
     return max(1, int(spark.sparkContext.defaultParallelism))
 
 
+def spread(df):
+    """Spread a batch input over all cores when its scan is too coarse.
+
+    A table stored as few large row groups scans as one task per row group;
+    parsing JSON or running Python on it would then use one core.  Only when
+    the scan has fewer partitions than the default parallelism is it
+    redistributed round-robin; a large input already has more partitions and
+    is left untouched (no shuffle).
+    """
+    if df.isStreaming:
+        return df
+    n = default_parallelism(df.sparkSession)
+    if df.rdd.getNumPartitions() >= n:
+        return df
+    return df.repartition(n)
+
+
 __all__ = [
     "UTC",
     "checkpoint_root",

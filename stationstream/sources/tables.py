@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationstream.session import ensure_utc
+from stationstream.session import ensure_utc, spread
 
 TABLES = (
     "networks",
@@ -40,15 +40,18 @@ def stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def poll_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "poll_responses")
+    """Provider responses; bodies are parsed downstream, so a coarse scan is spread."""
+    return spread(read_table(spark, tables_dir, "poll_responses"))
 
 
 def feed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "feed_messages")
+    """Topic records; envelopes are parsed downstream, so a coarse scan is spread."""
+    return spread(read_table(spark, tables_dir, "feed_messages"))
 
 
 def forecast_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "forecast_replies")
+    """Forecast replies; bodies are parsed downstream, so a coarse scan is spread."""
+    return spread(read_table(spark, tables_dir, "forecast_replies"))
 
 
 def stored_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
