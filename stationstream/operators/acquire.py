@@ -254,16 +254,7 @@ def cycle_completeness_report(responses: DataFrame, stations: DataFrame, network
     )
 
 
-def cycle_readings(responses: DataFrame, stations: DataFrame, networks: DataFrame) -> DataFrame:
-    """The readings of accepted cycles, each with its place in the envelope.
-
-    A reading is the response body flattened exactly as the producer does,
-    tagged with the station's name.  ``pos`` orders stations by list_pos
-    (then station_id) and each station's lags ascending; every accepted
-    cycle has all stations and lags, so the places are dense.
-    """
-    report = cycle_completeness_report(responses, stations, networks)
-    accepted = report.where("accepted").select("network_id", "cycle_epoch")
+def _ranked_readings(responses: DataFrame, stations: DataFrame, networks: DataFrame, accepted: DataFrame) -> DataFrame:
     rank = Window.partitionBy("network_id").orderBy("list_pos", "station_id")
     ranked_catalog = stations.select(
         "station_id", "network_id", (F.row_number().over(rank) - 1).alias("station_rank")
@@ -285,22 +276,42 @@ def cycle_readings(responses: DataFrame, stations: DataFrame, networks: DataFram
     )
 
 
-def pack_envelopes(readings: DataFrame, networks: DataFrame) -> DataFrame:
-    """One JSON array per accepted cycle, readings in envelope order.
+def accepted_cycles(responses: DataFrame, stations: DataFrame, networks: DataFrame) -> DataFrame:
+    report = cycle_completeness_report(responses, stations, networks)
+    return report.where("accepted").select("network_id", "cycle_epoch")
+
+
+def cycle_readings(responses: DataFrame, stations: DataFrame, networks: DataFrame) -> DataFrame:
+    """The readings of accepted cycles, each with its place in the envelope.
+
+    A reading is the response body flattened exactly as the producer does,
+    tagged with the station's name.  ``pos`` orders stations by list_pos
+    (then station_id) and each station's lags ascending; every accepted
+    cycle has all stations and lags, so the places are dense.
+    """
+    return _ranked_readings(responses, stations, networks, accepted_cycles(responses, stations, networks))
+
+
+def pack_envelopes(readings: DataFrame, networks: DataFrame, cycles: DataFrame | None = None) -> DataFrame:
+    """One JSON array per cycle, readings in envelope order.
 
     The envelope of a cycle holds stations x lags readings, bounded by the
-    network's catalog, not by the volume of data.
+    network's catalog, not by the volume of data.  ``cycles`` (network_id,
+    cycle_epoch) lists cycles to publish even without readings.
     """
     packed = readings.groupBy("network_id", "cycle_epoch").agg(
         F.array_sort(F.collect_list(F.struct("pos", "reading"))).alias("rs")
     )
+    if cycles is not None:
+        packed = cycles.join(packed, ["network_id", "cycle_epoch"], "left")
     topics = networks.select("network_id", "topic")
+    rs = F.coalesce(F.col("rs"), F.array().cast("array<struct<pos:int,reading:string>>"))
     return packed.join(topics, "network_id", "inner").select(
         "network_id",
         "cycle_epoch",
         "topic",
-        F.size("rs").cast("int").alias("readings"),
-        F.concat(F.lit("["), F.array_join(F.transform("rs", lambda r: r["reading"]), ", "), F.lit("]")).alias(
+        F.size(rs).cast("int").alias("readings"),
+        F.concat(F.lit("["), F.array_join(F.transform(rs, lambda r: r["reading"]), ", "), F.lit("]")).alias(
             "value"
         ),
     )
@@ -308,7 +319,9 @@ def pack_envelopes(readings: DataFrame, networks: DataFrame) -> DataFrame:
 
 def publish_complete_cycles(responses: DataFrame, stations: DataFrame, networks: DataFrame) -> DataFrame:
     """Envelopes of every accepted cycle: network, cycle, topic, readings, value."""
-    return pack_envelopes(cycle_readings(responses, stations, networks), networks)
+    accepted = accepted_cycles(responses, stations, networks)
+    readings = _ranked_readings(responses, stations, networks, accepted)
+    return pack_envelopes(readings, networks, accepted)
 
 
 def rejected_cycles(responses: DataFrame, stations: DataFrame, networks: DataFrame) -> DataFrame:
