@@ -137,7 +137,7 @@ chosen AS (
     FROM poll_responses
   ) WHERE rn = 1
 ),
-judged AS (
+graded AS (
   SELECT *, coalesce(status = 200, false)
             AND coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS ok
   FROM chosen
@@ -153,7 +153,7 @@ wanted AS (
 ),
 m AS (
   SELECT w.*, j.request_id IS NOT NULL AS present, coalesce(j.ok, false) AS ok
-  FROM wanted w LEFT JOIN judged j
+  FROM wanted w LEFT JOIN graded j
     ON j.station_id = w.station_id AND j.network_id = w.network_id
    AND j.cycle_epoch = w.cycle_epoch AND j.lag_s = w.lag_s
 ),
@@ -180,7 +180,7 @@ LEFT JOIN n_st n ON n.network_id = c.network_id"""
 
 KEEP_COMPLETE_PAIRS_SQL = "WITH " + CHOSEN_CTE + """,
 listed AS (
-  SELECT j.*, len(l.lags) AS n_lags FROM judged j JOIN lags l ON l.network_id = j.network_id
+  SELECT j.*, len(l.lags) AS n_lags FROM graded j JOIN lags l ON l.network_id = j.network_id
   WHERE list_contains(l.lags, j.lag_s)
 ),
 pairs AS (

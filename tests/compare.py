@@ -135,4 +135,4 @@ def duck_rows(con, sql: str):
 def diff(a: collections.Counter, b: collections.Counter, limit: int = 5) -> str:
     only_a = list((a - b).items())[:limit]
     only_b = list((b - a).items())[:limit]
-    return f"only in spark ({sum((a - b).values())}): {only_a}\nonly in reference ({sum((b - a).values())}): {only_b}"
+    return f"only in spark ({sum((a - b).values())}): {only_a}\nonly in expected ({sum((b - a).values())}): {only_b}"

@@ -59,7 +59,7 @@ PAIRS = {
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
 @pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
-def test_job_matches_reference_sql(spark, request, name, which):
+def test_job_matches_duckdb_statement(spark, request, name, which):
     tables_dir = request.getfixturevalue(which)
     job, sql = PAIRS[name]
     got = spark_rows(job(spark, tables_dir))
