@@ -85,31 +85,27 @@ def duplicate_message_report(records: DataFrame) -> DataFrame:
     """Records whose value repeats an earlier record's exact bytes on the
     same topic (order: arrival_ts, partition, offset).
 
-    Values are compared through their SHA-256 digest and length, so only
-    ~40 bytes per record are shuffled instead of the envelope.  The earliest
-    copy of each value is found with a hash aggregate (map-side combined, so
-    a value repeated very often does not load one task), and only digests
-    seen more than once are joined back.
+    Two passes keep the shuffle small.  First every value is reduced to a
+    64-bit hash and its length, and (topic, hash, length) groups seen more
+    than once become candidates; this is a hash aggregate combined map-side,
+    so a value repeated very often costs one partial row per task.  Then only
+    candidate records carry their bytes: the earliest record per exact
+    (topic, value) is found by aggregation and joined back, so equality is
+    decided on the bytes themselves, never on the hash.
     """
-    digested = records.where(F.col("value").isNotNull()).select(
-        *RECORD_KEY,
-        "arrival_ts",
-        F.sha2(F.col("value"), 256).alias("digest"),
-        F.length("value").alias("nbytes"),
+    present = records.where(F.col("value").isNotNull())
+    hashed = present.select(
+        *RECORD_KEY, "arrival_ts", "value", F.xxhash64("value").alias("h"), F.length("value").alias("n")
     )
-    firsts = (
-        digested.groupBy("topic", "digest", "nbytes")
-        .agg(
-            F.min(F.struct("arrival_ts", "partition", "offset")).alias("first"),
-            F.count(F.lit(1)).alias("copies"),
-        )
-        .where(F.col("copies") > 1)
+    candidates = (
+        hashed.groupBy("topic", "h", "n").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > 1).drop("c")
     )
-    joined = digested.join(firsts, ["topic", "digest", "nbytes"], "inner")
-    is_first = (
-        (F.col("partition") == F.col("first.partition"))
-        & (F.col("offset") == F.col("first.offset"))
+    repeated = hashed.join(candidates, ["topic", "h", "n"], "left_semi")
+    firsts = repeated.groupBy("topic", "value").agg(
+        F.min(F.struct("arrival_ts", "partition", "offset")).alias("first")
     )
+    joined = repeated.join(firsts, ["topic", "value"], "inner")
+    is_first = (F.col("partition") == F.col("first.partition")) & (F.col("offset") == F.col("first.offset"))
     return joined.where(~is_first).select(
         *RECORD_KEY,
         "arrival_ts",

@@ -28,6 +28,10 @@ def unpublished(spark: SparkSession, envelopes: DataFrame, ledger_path: str) ->
     return envelopes.join(done, LEDGER_KEY, "left_anti")
 
 
+def _ledger_size(spark: SparkSession, ledger_path: str) -> int:
+    return spark.read.parquet(ledger_path).count() if path_exists(spark, ledger_path) else 0
+
+
 def publish_envelopes(
     spark: SparkSession,
     envelopes: DataFrame,
@@ -35,11 +39,15 @@ def publish_envelopes(
     fmt: str = "folder",
     options: dict | None = None,
 ) -> int:
-    """Publish new envelopes; returns how many were sent.
+    """Publish envelopes whose cycle is not yet published; returns how many
+    were sent.
 
     The ledger is the folder stand-in itself, or, for Kafka, a side folder
-    recording published cycles after the send succeeds.
+    recording published cycles after the send succeeds.  The set of new
+    envelopes is a deterministic anti-join against the ledger, so the ledger
+    write after a Kafka send recomputes exactly the envelopes sent.
     """
+    before = _ledger_size(spark, ledger_path)
     fresh = unpublished(spark, envelopes, ledger_path).select(
         "topic",
         F.lit(None).cast(T.BinaryType()).alias("key"),
@@ -47,21 +55,10 @@ def publish_envelopes(
         "network_id",
         "cycle_epoch",
         "readings",
-    ).persist()
-    try:
-        sent = fresh.count()
-        if sent == 0:
-            return 0
-        if fmt == "kafka":
-            (
-                fresh.select("topic", "value")
-                .write.format("kafka")
-                .options(**(options or {}))
-                .save()
-            )
-            fresh.select(*LEDGER_KEY, "topic").write.mode("append").parquet(ledger_path)
-        else:
-            fresh.write.mode("append").partitionBy("topic").parquet(ledger_path)
-        return sent
-    finally:
-        fresh.unpersist()
+    )
+    if fmt == "kafka":
+        fresh.select("topic", "value").write.format("kafka").options(**(options or {})).save()
+        fresh.select(*LEDGER_KEY, "topic").write.mode("append").parquet(ledger_path)
+    else:
+        fresh.write.mode("append").partitionBy("topic").parquet(ledger_path)
+    return _ledger_size(spark, ledger_path) - before
