@@ -50,3 +50,15 @@ def is_json_object(text: Column | str) -> Column:
 def last_non_null(values: Column) -> Column:
     """The last non-null element of an array column, or null."""
     return F.try_element_at(F.filter(values, lambda v: v.isNotNull()), F.lit(-1))
+
+
+def evaluated_once(value: Column) -> Column:
+    """A one-row generator yielding ``value``: ``select(..., evaluated_once(e))``.
+
+    A filter on a projected parse result is pushed beneath the projection by
+    Catalyst, which then evaluates the parse twice (once in the filter, once
+    in the projection).  A filter cannot be pushed beneath a generator that
+    produces the column, so binding an expensive parse this way keeps it to
+    one evaluation per record.
+    """
+    return F.explode(F.array(value))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stationstream.functions.jsontext import CORRUPT, parse_json, parse_object
+from stationstream.functions.jsontext import CORRUPT, evaluated_once, parse_json, parse_object
 from stationstream.schemas import PREDICTION_ITEM
 
 KEY = ["region", "timestamp"]
@@ -51,20 +51,19 @@ def decode_forecast_replies(replies: DataFrame) -> DataFrame:
     index.  ``timestamp`` is the element's text as sent.
     """
     ok = replies.where(F.col("status") == 200).select(
-        "reply_id", "batch_id", "sent_at", "region", parse_object(F.col("body"), _REPLY_TEXT).alias("b")
+        "reply_id", "batch_id", "sent_at", "region", evaluated_once(parse_object(F.col("body"), _REPLY_TEXT)).alias("b")
     )
-    exploded = ok.where(F.col("b").isNotNull() & F.col(f"b.{CORRUPT}").isNull()).select(
-        "reply_id", "batch_id", "sent_at", "region", F.posexplode("b.predictions").alias("pos", "item")
-    )
-    parsed = exploded.where(F.ltrim(F.col("item")).startswith("{")).select(
+    usable = F.when(F.col("b").isNotNull() & F.col(f"b.{CORRUPT}").isNull(), F.col("b.predictions"))
+    exploded = ok.select("reply_id", "batch_id", "sent_at", "region", F.posexplode(usable).alias("pos", "item"))
+    objects = exploded.where(F.ltrim(F.col("item")).startswith("{")).select(
         "reply_id",
         F.col("pos").cast("int").alias("pos"),
         "batch_id",
         "sent_at",
         "region",
-        parse_json(F.col("item"), PREDICTION_ITEM).alias("p"),
+        evaluated_once(parse_json(F.col("item"), PREDICTION_ITEM)).alias("p"),
     )
-    return parsed.where(F.col("p").isNotNull()).select(
+    return objects.select(
         "reply_id",
         "pos",
         "batch_id",

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationstream.functions.jsontext import evaluated_once
 from stationstream.functions.times import seconds_between
 from stationstream.operators.ingest import parsed_envelope
 from stationstream.schemas import RECORD_KEY
@@ -25,18 +26,20 @@ def quarantine_bad_messages(records: DataFrame, keep_value: bool = False) -> Dat
     ``unparsable``.  With ``keep_value`` the raw value is kept for the side
     table.
     """
-    n = F.size(parsed_envelope("value", ["data_dt"]))
-    flagged = records.select(
+    counted = records.select(
         *RECORD_KEY,
         "arrival_ts",
-        *(["value"] if keep_value else []),
+        "value",
+        evaluated_once(F.coalesce(F.size(parsed_envelope("value", ["data_dt"])), F.lit(-1))).alias("_n"),
+    )
+    reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(n == 0, F.lit("empty_array"))
+        .when(F.col("_n") == 0, F.lit("empty_array"))
         .otherwise(F.lit("unparsable"))
-        .alias("reason"),
-        F.coalesce(n, F.lit(-1)).alias("_n"),
     )
-    return flagged.where(F.col("_n") <= 0).drop("_n")
+    return counted.where(F.col("_n") <= 0).select(
+        *RECORD_KEY, "arrival_ts", *(["value"] if keep_value else []), reason.alias("reason")
+    )
 
 
 def message_quality_by_topic(records: DataFrame) -> DataFrame:
@@ -71,7 +74,7 @@ def late_message_report(records: DataFrame, max_delay_s: float = 1200.0) -> Data
     newest reading was taken."""
     newest = F.array_max(F.transform(parsed_envelope("value", ["data_dt"]), lambda r: r["data_dt"]))
     per_record = records.select(
-        *RECORD_KEY, "arrival_ts", F.timestamp_seconds(newest).alias("newest_reading")
+        *RECORD_KEY, "arrival_ts", evaluated_once(F.timestamp_seconds(newest)).alias("newest_reading")
     ).where(F.col("newest_reading").isNotNull())
     return per_record.select(
         *RECORD_KEY,

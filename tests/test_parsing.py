@@ -117,3 +117,24 @@ def test_schema_types(spark):
     types = dict((f.name, f.dataType) for f in obs.schema.fields)
     assert types["humidity"] == T.IntegerType() and types["timestamp"] == T.TimestampType()
     assert types["pos"] == T.IntegerType()
+
+
+def _parses_per_node(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line.count("from_json(") for line in plan.split("\n") if "from_json(" in line and "FileScan" not in line]
+
+
+def test_record_checks_parse_once(spark):
+    df = records(spark, ['[{"data_dt": 1}]', "[]"])
+    for op in (quality.quarantine_bad_messages, quality.late_message_report, quality.message_quality_by_topic):
+        assert _parses_per_node(op(df)) == [1], op.__name__
+
+
+def test_reply_decoding_parses_each_text_once(spark):
+    from stationstream.operators import predictions
+
+    replies = spark.createDataFrame(
+        [(1, 0, "R", dt.datetime(2026, 3, 2), 200, '{"predictions":[{"timestamp":"a"}]}')],
+        "reply_id long, batch_id long, region string, sent_at timestamp, status int, body string",
+    )
+    assert _parses_per_node(predictions.decode_forecast_replies(replies)) == [1, 1]
