@@ -204,26 +204,33 @@ def keep_complete_pairs(responses: DataFrame, networks: DataFrame) -> DataFrame:
     )
 
 
-def catalog_responses(responses: DataFrame, stations: DataFrame, networks: DataFrame) -> DataFrame:
-    """Chosen responses of catalog stations of the network, at listed lags."""
+def catalog_responses(
+    responses: DataFrame, stations: DataFrame, networks: DataFrame, chosen: DataFrame | None = None
+) -> DataFrame:
+    """Chosen responses of catalog stations of the network, at listed lags.
+
+    ``chosen`` may pass in an already materialized ``chosen_responses``.
+    """
     catalog = stations.select("station_id", "network_id", "name", "list_pos")
     lags = network_lags(networks).select("network_id", "lags", "n_lags")
     return (
-        chosen_responses(responses)
+        (chosen if chosen is not None else chosen_responses(responses))
         .join(catalog, ["station_id", "network_id"], "inner")
         .join(lags, "network_id", "inner")
         .where(F.array_contains("lags", F.col("lag_s")))
     )
 
 
-def cycle_completeness_report(responses: DataFrame, stations: DataFrame, networks: DataFrame) -> DataFrame:
+def cycle_completeness_report(
+    responses: DataFrame, stations: DataFrame, networks: DataFrame, chosen: DataFrame | None = None
+) -> DataFrame:
     """Per (network, cycle) in the responses: expected, ok, failed and
     missing requests, complete stations, and whether it is published."""
     cycles = responses.select("network_id", "cycle_epoch").distinct()
     n_stations = stations.groupBy("network_id").agg(F.count(F.lit(1)).alias("n_stations"))
     lags = network_lags(networks).select("network_id", "n_lags")
     per_station = (
-        catalog_responses(responses, stations, networks)
+        catalog_responses(responses, stations, networks, chosen)
         .groupBy("network_id", "cycle_epoch", "station_id")
         .agg(F.count(F.lit(1)).alias("got"), F.count_if("ok").alias("oks"), F.first("n_lags").alias("nl"))
     )
@@ -254,13 +261,15 @@ def cycle_completeness_report(responses: DataFrame, stations: DataFrame, network
     )
 
 
-def _ranked_readings(responses: DataFrame, stations: DataFrame, networks: DataFrame, accepted: DataFrame) -> DataFrame:
+def _ranked_readings(
+    responses: DataFrame, stations: DataFrame, networks: DataFrame, accepted: DataFrame, chosen: DataFrame | None
+) -> DataFrame:
     rank = Window.partitionBy("network_id").orderBy("list_pos", "station_id")
     ranked_catalog = stations.select(
         "station_id", "network_id", (F.row_number().over(rank) - 1).alias("station_rank")
     )
     rows = (
-        catalog_responses(responses, stations, networks)
+        catalog_responses(responses, stations, networks, chosen)
         .join(accepted, ["network_id", "cycle_epoch"], "left_semi")
         .join(ranked_catalog, ["station_id", "network_id"], "inner")
     )
@@ -276,12 +285,16 @@ def _ranked_readings(responses: DataFrame, stations: DataFrame, networks: DataFr
     )
 
 
-def accepted_cycles(responses: DataFrame, stations: DataFrame, networks: DataFrame) -> DataFrame:
-    report = cycle_completeness_report(responses, stations, networks)
+def accepted_cycles(
+    responses: DataFrame, stations: DataFrame, networks: DataFrame, chosen: DataFrame | None = None
+) -> DataFrame:
+    report = cycle_completeness_report(responses, stations, networks, chosen)
     return report.where("accepted").select("network_id", "cycle_epoch")
 
 
-def cycle_readings(responses: DataFrame, stations: DataFrame, networks: DataFrame) -> DataFrame:
+def cycle_readings(
+    responses: DataFrame, stations: DataFrame, networks: DataFrame, chosen: DataFrame | None = None
+) -> DataFrame:
     """The readings of accepted cycles, each with its place in the envelope.
 
     A reading is the response body flattened exactly as the producer does,
@@ -289,7 +302,8 @@ def cycle_readings(responses: DataFrame, stations: DataFrame, networks: DataFram
     (then station_id) and each station's lags ascending; every accepted
     cycle has all stations and lags, so the places are dense.
     """
-    return _ranked_readings(responses, stations, networks, accepted_cycles(responses, stations, networks))
+    accepted = accepted_cycles(responses, stations, networks, chosen)
+    return _ranked_readings(responses, stations, networks, accepted, chosen)
 
 
 def pack_envelopes(readings: DataFrame, networks: DataFrame, cycles: DataFrame | None = None) -> DataFrame:
@@ -317,26 +331,32 @@ def pack_envelopes(readings: DataFrame, networks: DataFrame, cycles: DataFrame |
     )
 
 
-def publish_complete_cycles(responses: DataFrame, stations: DataFrame, networks: DataFrame) -> DataFrame:
+def publish_complete_cycles(
+    responses: DataFrame, stations: DataFrame, networks: DataFrame, chosen: DataFrame | None = None
+) -> DataFrame:
     """Envelopes of every accepted cycle: network, cycle, topic, readings, value."""
-    accepted = accepted_cycles(responses, stations, networks)
-    readings = _ranked_readings(responses, stations, networks, accepted)
+    accepted = accepted_cycles(responses, stations, networks, chosen)
+    readings = _ranked_readings(responses, stations, networks, accepted, chosen)
     return pack_envelopes(readings, networks, accepted)
 
 
-def rejected_cycles(responses: DataFrame, stations: DataFrame, networks: DataFrame) -> DataFrame:
+def rejected_cycles(
+    responses: DataFrame, stations: DataFrame, networks: DataFrame, chosen: DataFrame | None = None
+) -> DataFrame:
     """Cycles that are not published, with counts of failed and missing requests."""
-    return cycle_completeness_report(responses, stations, networks).where(~F.col("accepted"))
+    return cycle_completeness_report(responses, stations, networks, chosen).where(~F.col("accepted"))
 
 
-def backfill_observations(responses: DataFrame, stations: DataFrame, networks: DataFrame) -> DataFrame:
+def backfill_observations(
+    responses: DataFrame, stations: DataFrame, networks: DataFrame, chosen: DataFrame | None = None
+) -> DataFrame:
     """Observations of accepted cycles straight from stored responses.
 
     Each flattened reading is parsed with the wire schema (a value whose JSON
     type does not fit its field is null) and mapped to observation columns,
     identified by network, cycle and place in the envelope.
     """
-    readings = cycle_readings(responses, stations, networks)
+    readings = cycle_readings(responses, stations, networks, chosen)
     parsed = readings.select(
         "network_id", "cycle_epoch", "pos", parse_json(F.col("reading"), WIRE_READING).alias("r")
     ).select("network_id", "cycle_epoch", "pos", "r.*")

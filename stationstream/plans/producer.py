@@ -46,6 +46,17 @@ def _inputs(spark: SparkSession, tables_dir: str):
     )
 
 
+def materialized_choice(spark: SparkSession, responses: DataFrame, folder: str) -> DataFrame:
+    """The chosen response per request, computed once and written as a table.
+
+    The cycle report, the rejected cycles and the envelopes all start from
+    it; reading the written table cuts the lineage, so the aggregate over
+    every response body runs once, and the report reads only key columns.
+    """
+    acquire.chosen_responses(responses).write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def publish_complete_cycles(spark: SparkSession, tables_dir: str, topic_path: str | None = None) -> DataFrame:
     """Gate cycles, publish one envelope per accepted cycle to the topic
     stand-in (skipping cycles already published), and write the rejected
@@ -53,8 +64,10 @@ def publish_complete_cycles(spark: SparkSession, tables_dir: str, topic_path: st
     responses, stations, networks = _inputs(spark, tables_dir)
     run = run_folder(spark, "publish")
     topic_path = topic_path or f"{run}/topic"
-    envelopes = acquire.publish_complete_cycles(responses, stations, networks)
-    acquire.rejected_cycles(responses, stations, networks).write.mode("errorifexists").parquet(f"{run}/rejected")
+    chosen = materialized_choice(spark, responses, f"{run}/chosen")
+    envelopes = acquire.publish_complete_cycles(responses, stations, networks, chosen)
+    rejected = acquire.rejected_cycles(responses, stations, networks, chosen)
+    rejected.write.mode("errorifexists").parquet(f"{run}/rejected")
     publish_envelopes(spark, envelopes, topic_path)
     published = spark.read.parquet(topic_path)
     return published.select(
@@ -67,8 +80,9 @@ def backfill_observations_from_responses(spark: SparkSession, tables_dir: str) -
     to a weather table partitioned by network and cycle date; rerunning
     replaces those partitions."""
     responses, stations, networks = _inputs(spark, tables_dir)
-    obs = acquire.backfill_observations(responses, stations, networks)
     out = run_folder(spark, "backfill")
+    chosen = materialized_choice(spark, responses, f"{out}-chosen")
+    obs = acquire.backfill_observations(responses, stations, networks, chosen)
     write_partitions(
         obs.withColumn("cycle_date", utc_day(F.timestamp_seconds("cycle_epoch"))),
         out,
