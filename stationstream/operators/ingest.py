@@ -95,12 +95,18 @@ def observation_fields(columns: list[str]) -> list[str]:
     return [by_name[c] for c in columns if c in by_name]
 
 
-def observations_of(records: DataFrame, columns: list[str], keep: list[str] | None = None) -> DataFrame:
-    """Only some observation columns, parsing only the wire fields they need."""
+def observations_of(
+    records: DataFrame, columns: list[str], keep: list[str] | None = None, with_pos: bool = False
+) -> DataFrame:
+    """Only some observation columns, parsing only the wire fields they need.
+
+    ``keep`` passes record columns through; ``with_pos`` adds the reading's
+    place in its envelope.
+    """
     keep = [] if keep is None else keep
     readings = explode_readings(records, keep=keep, fields=observation_fields(columns))
     sources = [(n, s, t) for n, s, t in OBSERVATION_SOURCES if n in columns]
-    extra = ["pos"] if "pos" in columns else []
+    extra = ["pos"] if with_pos else []
     return readings.select(*keep, *extra, *[_observation_column(n, s, t) for n, s, t in sources])
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationstream.functions.jsontext import evaluated_once
-from stationstream.functions.times import seconds_between
+from stationstream.functions.times import seconds_between, utc_day
 from stationstream.operators.ingest import parsed_envelope
 from stationstream.schemas import RECORD_KEY
 
@@ -167,3 +167,25 @@ def validate_station_catalog(stations: DataFrame, networks: DataFrame) -> DataFr
     return flagged.select(
         "station_id", "network_id", F.explode(F.filter("rules", lambda r: r.isNotNull())).alias("rule")
     )
+
+
+def temperature_anomalies(obs: DataFrame, max_z: float = 4.0) -> DataFrame:
+    """Readings whose temperature is more than ``max_z`` standard deviations
+    from their region's mean on the same UTC day.
+
+    Statistics are a map-side combined aggregate per (region, day); the join
+    back is on (region, day), so a busy region is split by day.  Days whose
+    temperatures do not vary are never flagged.
+    """
+    rows = obs.where(F.col("region").isNotNull() & F.col("timestamp").isNotNull() & F.col("temp").isNotNull())
+    rows = rows.withColumn("day", utc_day("timestamp"))
+    stats = rows.groupBy("region", "day").agg(
+        F.avg("temp").alias("day_mean"), F.stddev_pop("temp").alias("day_std"), F.count(F.lit(1)).alias("day_n")
+    )
+    z = (F.col("temp") - F.col("day_mean")) / F.col("day_std")
+    return (
+        rows.join(stats, ["region", "day"], "inner")
+        .where(F.col("day_std") > 0)
+        .select(*RECORD_KEY, "pos", "region", "timestamp", "temp", "day_mean", "day_std", z.alias("z"))
+        .where(F.abs(F.col("z")) > F.lit(float(max_z)))
+    )

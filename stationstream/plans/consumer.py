@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stationstream.functions.times import utc_day
 from stationstream.operators import forecast, ingest, quality, summaries
-from stationstream.schemas import OBSERVATION_COLUMNS, READING_KEY
+from stationstream.schemas import OBSERVATION_COLUMNS, READING_KEY, RECORD_KEY
 from stationstream.plans.sql_views import (
     OBSERVATION_COLUMN_LIST,
     OBSERVATIONS,
@@ -77,6 +77,14 @@ def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_message_report(tables.feed_messages(spark, tables_dir))
 
 
+def temperature_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings far from their region's daily mean temperature (faulty sensors)."""
+    obs = ingest.observations_of(
+        tables.feed_messages(spark, tables_dir), ["region", "timestamp", "temp"], keep=list(RECORD_KEY), with_pos=True
+    )
+    return quality.temperature_anomalies(obs)
+
+
 def dedupe_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     obs = ingest.observations_of(tables.feed_messages(spark, tables_dir), OBSERVATION_COLUMNS)
     return ingest.dedupe_observations(obs)
@@ -248,3 +256,14 @@ SELECT region, CAST("timestamp" AS DATE) AS day, count(*) AS readings,
        min(temp) AS min_temp, max(temp) AS max_temp, avg(temp) AS mean_temp
 FROM observations WHERE region IS NOT NULL AND "timestamp" IS NOT NULL
 GROUP BY region, CAST("timestamp" AS DATE)"""
+
+TEMPERATURE_ANOMALIES_SQL = with_(OBSERVATIONS) + """,
+rows AS (
+  SELECT topic, "partition", "offset", pos, region, "timestamp", temp, CAST("timestamp" AS DATE) AS day
+  FROM observations WHERE region IS NOT NULL AND "timestamp" IS NOT NULL AND temp IS NOT NULL
+),
+stats AS (SELECT region, day, avg(temp) AS m, stddev_pop(temp) AS s FROM rows GROUP BY region, day)
+SELECT r.topic, r."partition", r."offset", r.pos, r.region, r."timestamp", r.temp, s.m AS day_mean, s.s AS day_std,
+       (r.temp - s.m) / s.s AS z
+FROM rows r JOIN stats s USING (region, day)
+WHERE s.s > 0 AND abs((r.temp - s.m) / s.s) > 4"""

@@ -17,6 +17,7 @@ PAIRS = {
     "duplicate_message_report": (consumer.duplicate_message_report, consumer.DUPLICATE_MESSAGE_REPORT_SQL),
     "late_message_report": (consumer.late_message_report, consumer.LATE_MESSAGE_REPORT_SQL),
     "dedupe_observations": (consumer.dedupe_observations, consumer.DEDUPE_OBSERVATIONS_SQL),
+    "temperature_anomalies": (consumer.temperature_anomalies, consumer.TEMPERATURE_ANOMALIES_SQL),
     "project_series": (consumer.project_series, consumer.PROJECT_SERIES_SQL),
     "region_counts": (consumer.region_counts, consumer.REGION_COUNTS_SQL),
     "region_coordinates": (consumer.region_coordinates, consumer.REGION_COORDINATES_SQL),

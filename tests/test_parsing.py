@@ -138,3 +138,14 @@ def test_reply_decoding_parses_each_text_once(spark):
         "reply_id long, batch_id long, region string, sent_at timestamp, status int, body string",
     )
     assert _parses_per_node(predictions.decode_forecast_replies(replies)) == [1, 1]
+
+
+def test_temperature_anomalies_flags_a_spike(spark):
+    base = 1772409600
+    # made-up readings for the test: a steady day with one implausible spike
+    temps = [15.0 + 0.1 * (i % 5) for i in range(40)] + [95.0]
+    value = "[" + ", ".join(
+        f'{{"data_dt": {base + 900 * i}, "data_temp": {t}, "region_name": "R"}}' for i, t in enumerate(temps)) + "]"
+    obs = ingest.observations(records(spark, [value]))
+    got = quality.temperature_anomalies(obs).collect()
+    assert [(r.pos, r.temp) for r in got] == [(40, 95.0)] and got[0].z > 4
