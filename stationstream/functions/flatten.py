@@ -63,10 +63,6 @@ def flatten_document(doc, sep: str = "_") -> dict:
     """Flatten one parsed object (a ``_Pairs`` or a dict) into a flat dict."""
     out: dict = {}
 
-    def put(key: str, value) -> None:
-        out.pop(key, None)
-        out[key] = _plain(value)
-
     def walk(obj, prefix: str) -> None:
         items = obj if isinstance(obj, _Pairs) else obj.items()
         for k, v in items:
@@ -78,9 +74,9 @@ def flatten_document(doc, sep: str = "_") -> dict:
                     if isinstance(item, (_Pairs, dict)):
                         walk(item, key)
                     else:
-                        put(key + sep, item)
+                        out[key + sep] = _plain(item) if isinstance(item, list) else item
             else:
-                put(key, v)
+                out[key] = v
 
     walk(doc, "")
     return out

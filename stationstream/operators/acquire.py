@@ -164,9 +164,14 @@ def chosen_responses(responses: DataFrame) -> DataFrame:
     """One response per (station, cycle, lag): the latest fetched (ties to
     the larger request_id), with ``ok`` = status 200 and a JSON-object body.
 
-    A hash aggregate over the key, combined map-side.
+    Each response is graded where it is read (in parallel with the scan),
+    then a hash aggregate over the key, combined map-side, keeps the winner.
     """
-    latest = responses.groupBy(*RESPONSE_KEY).agg(
+    ok = F.coalesce(F.col("status") == 200, F.lit(False)) & is_json_object(F.col("body"))
+    graded = responses.select(
+        *RESPONSE_KEY, "fetched_at", "request_id", "network_id", "dt", "status", "body", ok.alias("ok")
+    )
+    latest = graded.groupBy(*RESPONSE_KEY).agg(
         F.max(
             F.struct(
                 F.col("fetched_at"),
@@ -175,19 +180,19 @@ def chosen_responses(responses: DataFrame) -> DataFrame:
                 F.col("dt"),
                 F.col("status"),
                 F.col("body"),
+                F.col("ok"),
             )
         ).alias("r")
     )
-    chosen = latest.select(
+    return latest.select(
         F.col("r.request_id").alias("request_id"),
         F.col("r.network_id").alias("network_id"),
         *RESPONSE_KEY,
         F.col("r.dt").alias("dt"),
         F.col("r.status").alias("status"),
         F.col("r.body").alias("body"),
+        F.col("r.ok").alias("ok"),
     )
-    ok = F.coalesce(F.col("status") == 200, F.lit(False)) & is_json_object(F.col("body"))
-    return chosen.withColumn("ok", ok)
 
 
 def keep_complete_pairs(responses: DataFrame, networks: DataFrame) -> DataFrame:
@@ -273,6 +278,13 @@ def _ranked_readings(
         .join(accepted, ["network_id", "cycle_epoch"], "left_semi")
         .join(ranked_catalog, ["station_id", "network_id"], "inner")
     )
+    # Readings are grouped per cycle next; partitioning by the cycle now, with
+    # an explicit count, keeps the flatten in parallel tasks (run-time
+    # coalescing would merge a small input into one task) and lets the
+    # grouping reuse this partitioning instead of shuffling again.
+    spark = responses.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    rows = rows.repartition(n, "network_id", "cycle_epoch")
     lag_rank = F.array_position("lags", F.col("lag_s")) - 1
     return rows.select(
         "network_id",
