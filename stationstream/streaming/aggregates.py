@@ -27,7 +27,7 @@ from stationstream.functions.times import utc_hour
 from stationstream.operators import ingest
 from stationstream.plans.monitoring import ARRIVAL_VOLUME_SQL
 from stationstream.plans.sql_views import OBSERVATIONS, with_
-from stationstream.session import path_exists, run_folder
+from stationstream.session import path_exists, run_folder, spread
 from stationstream.sources import tables
 from stationstream.sources.topic import read_envelopes
 from stationstream.streaming.runner import drain, read_batches, start, write_batch
@@ -64,12 +64,11 @@ def hourly_partials(obs: DataFrame) -> DataFrame:
 
 
 def start_hourly_temperature_stream(records: DataFrame, partials_path: str, checkpoint: str, **trigger) -> StreamingQuery:
-    obs = ingest.observations_of(records, ["region", "timestamp", "temp"])
-
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(hourly_partials(batch), partials_path, batch_id)
+        obs = ingest.observations_of(spread(batch), ["region", "timestamp", "temp"])
+        write_batch(hourly_partials(obs), partials_path, batch_id)
 
-    return start(obs, checkpoint, on_batch, **trigger)
+    return start(records, checkpoint, on_batch, **trigger)
 
 
 def hourly_temperature(spark: SparkSession, partials_path: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stationstream.functions.times import utc_text
 from stationstream.operators import forecast, ingest, predictions
 from stationstream.plans.consumer import INGEST_WEATHER_OBSERVATIONS_SQL, OBSERVATION_TABLE_COLUMNS
-from stationstream.session import path_exists, run_folder
+from stationstream.session import path_exists, run_folder, spread
 from stationstream.sources import tables
 from stationstream.sources.topic import read_envelopes
 from stationstream.streaming.runner import drain, read_batches, start, write_batch
@@ -40,8 +40,11 @@ INCOMING_SCHEMA = T.StructType(
 
 
 def weather_writer(weather_path: str) -> Callable[[DataFrame, int], None]:
-    def on_batch(obs: DataFrame, batch_id: int) -> None:
-        write_batch(obs, weather_path, batch_id)
+    """Per micro-batch of raw records: parse (spread over all cores when the
+    batch arrives in few partitions) and write the observations."""
+
+    def on_batch(records: DataFrame, batch_id: int) -> None:
+        write_batch(ingest.observations(spread(records)), weather_path, batch_id)
 
     return on_batch
 
@@ -49,9 +52,8 @@ def weather_writer(weather_path: str) -> Callable[[DataFrame, int], None]:
 def start_weather_stream(
     records: DataFrame, weather_path: str, checkpoint: str, **trigger
 ) -> StreamingQuery:
-    """Parse the record stream and append each micro-batch's observations
-    to ``weather_path/batch_id=<n>``."""
-    return start(ingest.observations(records), checkpoint, weather_writer(weather_path), name=None, **trigger)
+    """Append each micro-batch's observations to ``weather_path/batch_id=<n>``."""
+    return start(records, checkpoint, weather_writer(weather_path), name=None, **trigger)
 
 
 def stream_weather_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,8 +90,10 @@ def batch_predictions(obs: DataFrame, batch_id: int, model=None) -> DataFrame:
 
 
 def forecast_upsert_writer(weather_path: str, incoming_path: str, model=None) -> Callable[[DataFrame, int], None]:
-    def on_batch(obs: DataFrame, batch_id: int) -> None:
-        obs.persist()
+    """Per micro-batch of raw records: observations first, then forecasts."""
+
+    def on_batch(records: DataFrame, batch_id: int) -> None:
+        obs = ingest.observations(spread(records)).persist()
         try:
             write_batch(obs, weather_path, batch_id)
             write_batch(batch_predictions(obs, batch_id, model).drop("batch_id"), incoming_path, batch_id)
@@ -102,9 +106,7 @@ def forecast_upsert_writer(weather_path: str, incoming_path: str, model=None) ->
 def start_forecast_upsert_stream(
     records: DataFrame, weather_path: str, incoming_path: str, checkpoint: str, model=None, **trigger
 ) -> StreamingQuery:
-    return start(
-        ingest.observations(records), checkpoint, forecast_upsert_writer(weather_path, incoming_path, model), **trigger
-    )
+    return start(records, checkpoint, forecast_upsert_writer(weather_path, incoming_path, model), **trigger)
 
 
 def current_store(spark: SparkSession, stored: DataFrame, incoming_path: str) -> DataFrame:

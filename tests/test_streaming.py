@@ -59,13 +59,13 @@ def test_crash_between_writes_then_restart(spark, sf_small, scratch):
     weather, incoming, cp = f"{scratch}/weather", f"{scratch}/incoming", f"{scratch}/cp"
     normal = sc.forecast_upsert_writer(weather, incoming)
 
-    def crashing(obs, batch_id):
+    def crashing(records, batch_id):
         if batch_id == 1:
-            obs.write.mode("overwrite").parquet(f"{weather}/batch_id=1")
+            ingest.observations(records).write.mode("overwrite").parquet(f"{weather}/batch_id=1")
             raise RuntimeError("crash after the weather write")
-        normal(obs, batch_id)
+        normal(records, batch_id)
 
-    q = start(ingest.observations(stream(spark, f"{scratch}/src")), cp, crashing)
+    q = start(stream(spark, f"{scratch}/src"), cp, crashing)
     with pytest.raises(Exception):
         drain(q)
     drain(sc.start_forecast_upsert_stream(stream(spark, f"{scratch}/src"), weather, incoming, cp))
