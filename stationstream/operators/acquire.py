@@ -21,6 +21,7 @@ from stationstream.functions.jsontext import is_json_object, parse_json
 from stationstream.functions.numtext import shortest_decimal_text
 from stationstream.functions.times import epoch_hour
 from stationstream.operators.ingest import project_observations
+from stationstream.operators.monitor import tick_bounds
 from stationstream.schemas import WIRE_READING
 
 DEFAULT_BASE_URL = "https://provider.invalid/data/3.0/onecall/timemachine"
@@ -56,21 +57,9 @@ def plan_poll_requests(
     """
     spark = stations.sparkSession
     n = partitions or max(1, spark.sparkContext.defaultParallelism)
-    start_us = F.unix_micros(F.to_timestamp(F.lit(start)))
-    end_us = F.unix_micros(F.to_timestamp(F.lit(end)))
-    p = F.col("poll_every_s").cast("long")
-    p_us = p * F.lit(1_000_000)
-    lo = F.greatest(start_us, F.unix_micros("active_from"))
-    hi = F.when(F.col("active_to").isNull(), end_us).otherwise(F.least(end_us, F.unix_micros("active_to")))
-    first = F.ceil(lo.cast("decimal(20,0)") / p_us).cast("long") * p
-    last = F.floor((hi - F.lit(1)).cast("decimal(20,0)") / p_us).cast("long") * p
-    nets = networks.where(F.col("poll_every_s") > 0).select(
-        "network_id",
-        F.array_distinct("lags_s").alias("lags"),
-        p.alias("every"),
-        first.alias("first"),
-        last.alias("last"),
-    ).where(F.col("first") <= F.col("last"))
+    nets = tick_bounds(networks, start, end).select(
+        "network_id", F.array_distinct("lags_s").alias("lags"), "every", "first", "last"
+    )
     prefix = F.concat(
         F.lit(base_url),
         F.lit("?lat="),

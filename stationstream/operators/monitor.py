@@ -78,30 +78,35 @@ def stale_feed_alerts(records: DataFrame, as_of=None, max_gap_s: float = MAX_GAP
     )
 
 
-def network_ticks(networks: DataFrame, start: str, end: str) -> DataFrame:
-    """Every poll tick of every network in [start, end), as epoch seconds.
+def tick_bounds(networks: DataFrame, start: str, end: str) -> DataFrame:
+    """Each network's first and last poll tick in [start, end), epoch seconds.
 
-    A tick is a multiple of the network's ``poll_every_s`` inside its active
-    period (active_from <= t, t < active_to when set).  The catalog is small,
-    and each network expands into its own ticks independently.
+    A tick is a multiple of ``poll_every_s`` inside the network's active
+    period (active_from <= t, and t < active_to when set).  Networks without a
+    tick in the range are left out.
     """
     start_us = F.unix_micros(F.to_timestamp(F.lit(start)))
     end_us = F.unix_micros(F.to_timestamp(F.lit(end)))
-    p_us = F.col("poll_every_s").cast("long") * F.lit(1_000_000)
+    every = F.col("poll_every_s").cast("long")
+    every_us = every * F.lit(1_000_000)
     lo = F.greatest(start_us, F.unix_micros("active_from"))
     hi = F.when(F.col("active_to").isNull(), end_us).otherwise(F.least(end_us, F.unix_micros("active_to")))
-    first = F.ceil(lo.cast("decimal(20,0)") / p_us).cast("long") * F.col("poll_every_s").cast("long")
-    last = F.floor((hi - F.lit(1)).cast("decimal(20,0)") / p_us).cast("long") * F.col("poll_every_s").cast(
-        "long"
-    )
+    first = F.ceil(lo.cast("decimal(20,0)") / every_us).cast("long") * every
+    last = F.floor((hi - F.lit(1)).cast("decimal(20,0)") / every_us).cast("long") * every
     bounded = networks.where(F.col("poll_every_s") > 0).select(
-        "network_id", "topic", "poll_every_s", "lags_s", first.alias("first"), last.alias("last")
+        "network_id", "topic", "lags_s", every.alias("every"), first.alias("first"), last.alias("last")
     )
-    return bounded.where(F.col("first") <= F.col("last")).select(
-        "network_id",
-        "topic",
-        "lags_s",
-        F.explode(F.sequence("first", "last", F.col("poll_every_s").cast("long"))).alias("tick"),
+    return bounded.where(F.col("first") <= F.col("last"))
+
+
+def network_ticks(networks: DataFrame, start: str, end: str) -> DataFrame:
+    """Every poll tick of every network in [start, end), as epoch seconds.
+
+    The catalog is small, and each network expands into its own ticks
+    independently.
+    """
+    return tick_bounds(networks, start, end).select(
+        "network_id", "topic", "lags_s", F.explode(F.sequence("first", "last", "every")).alias("tick")
     )
 
 
