@@ -71,11 +71,69 @@ def start_hourly_temperature_stream(records: DataFrame, partials_path: str, chec
     return start(records, checkpoint, on_batch, **trigger)
 
 
-def hourly_temperature(spark: SparkSession, partials_path: str) -> DataFrame:
-    """Current hourly mean temperature per region from all partials."""
-    if not path_exists(spark, partials_path):
+SNAPSHOT_SCHEMA = T.StructType(
+    [
+        T.StructField("region", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("readings", T.LongType()),
+        T.StructField("temp_sum", T.DoubleType()),
+        T.StructField("temp_n", T.LongType()),
+        T.StructField("through_batch", T.LongType()),
+    ]
+)
+
+
+_SUM_COLUMNS = ["region", "window_start", "readings", "temp_sum", "temp_n"]
+
+
+def _snapshot_through(spark: SparkSession, snapshot_path: str | None) -> int:
+    if snapshot_path is None or not path_exists(spark, snapshot_path):
+        return -1
+    b = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot_path).agg(F.max("through_batch")).collect()[0][0]
+    return -1 if b is None else int(b)
+
+
+def _merged_partials(
+    spark: SparkSession, partials_path: str, snapshot_path: str | None, upto: int | None = None
+) -> DataFrame | None:
+    """Snapshot sums plus the partials of batches newer than the snapshot
+    (and not newer than ``upto`` when given)."""
+    after = _snapshot_through(spark, snapshot_path)
+    parts = None
+    if after >= 0:
+        parts = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot_path).select(*_SUM_COLUMNS)
+    if path_exists(spark, partials_path):
+        keep = F.col("batch_id") > F.lit(after)
+        if upto is not None:
+            keep = keep & (F.col("batch_id") <= F.lit(upto))
+        newer = read_batches(spark, partials_path, PARTIALS_SCHEMA).where(keep).select(*_SUM_COLUMNS)
+        parts = newer if parts is None else parts.unionByName(newer)
+    return parts
+
+
+def compact_hourly_partials(spark: SparkSession, partials_path: str, snapshot_path: str | None, out_path: str) -> int:
+    """Merge the snapshot and the partials present now into a new snapshot
+    at ``out_path``, marked with ``through_batch`` (the newest batch it
+    holds).  Later reads take that snapshot plus only newer partials, so the
+    cost of reading the current result stays bounded as batches accumulate.
+    The inputs are left untouched.  Returns ``through_batch``.
+    """
+    newest = read_batches(spark, partials_path, PARTIALS_SCHEMA).agg(F.max("batch_id")).collect()[0][0]
+    through = max(_snapshot_through(spark, snapshot_path), -1 if newest is None else int(newest))
+    parts = _merged_partials(spark, partials_path, snapshot_path, upto=through)
+    merged = parts.groupBy("region", "window_start").agg(
+        F.sum("readings").alias("readings"), F.sum("temp_sum").alias("temp_sum"), F.sum("temp_n").alias("temp_n")
+    )
+    merged.withColumn("through_batch", F.lit(through).cast("long")).write.mode("errorifexists").parquet(out_path)
+    return through
+
+
+def hourly_temperature(spark: SparkSession, partials_path: str, snapshot_path: str | None = None) -> DataFrame:
+    """Current hourly mean temperature per region: the snapshot (if any)
+    merged with the partials of newer batches."""
+    parts = _merged_partials(spark, partials_path, snapshot_path)
+    if parts is None:
         return spark.createDataFrame([], "region string, window_start timestamp, readings bigint, mean_temp double")
-    parts = read_batches(spark, partials_path, PARTIALS_SCHEMA)
     merged = parts.groupBy("region", "window_start").agg(
         F.sum("readings").alias("readings"), F.sum("temp_sum").alias("s"), F.sum("temp_n").alias("n")
     )

@@ -128,3 +128,25 @@ def test_silence_alerts_raise_once_per_gap(spark, sf_small, scratch):
         assert r.silent_s > 1200
         if r.detected_by == "arrival":
             assert (r.topic, r.last_seen) in gaps
+
+
+def test_compacted_snapshot_gives_the_same_result(spark, sf_small, scratch):
+    paths = split_feed(sf_small, f"{scratch}/all", 4)
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    for p in paths[:2]:
+        os.link(p, f"{src}/{os.path.basename(p)}")
+    drain(aggregates.start_hourly_temperature_stream(stream(spark, src), f"{scratch}/parts", f"{scratch}/cp"))
+    through = aggregates.compact_hourly_partials(spark, f"{scratch}/parts", None, f"{scratch}/snap1")
+    assert through == 1
+    for p in paths[2:]:
+        os.link(p, f"{src}/{os.path.basename(p)}")
+    drain(aggregates.start_hourly_temperature_stream(stream(spark, src), f"{scratch}/parts", f"{scratch}/cp"))
+    full = [tuple(r) for r in aggregates.hourly_temperature(spark, f"{scratch}/parts").collect()]
+    with_snap = [tuple(r) for r in aggregates.hourly_temperature(spark, f"{scratch}/parts", f"{scratch}/snap1").collect()]
+    ok, msg = same_rows(with_snap, full)
+    assert ok, msg
+    assert aggregates.compact_hourly_partials(spark, f"{scratch}/parts", f"{scratch}/snap1", f"{scratch}/snap2") == 3
+    again = [tuple(r) for r in aggregates.hourly_temperature(spark, f"{scratch}/parts", f"{scratch}/snap2").collect()]
+    ok, msg = same_rows(again, full)
+    assert ok, msg
