@@ -20,8 +20,10 @@ def ship_package(spark: SparkSession) -> None:
 
     Arrow-batched Python stages (flattening, number text, model solves,
     transports, the silence detector) run on executors, which need the
-    package.  A zip of it is written under the shared checkpoint folder and
-    added with ``addPyFile``.
+    package.  When the checkpoint folder is on the local file system (local
+    mode, tests) a zip of the package is written there and added with
+    ``addPyFile``; on a cluster, install the package on the executors or
+    pass it with ``--py-files``.
     """
     sc = spark.sparkContext
     app = sc.applicationId
@@ -64,10 +66,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     filled in), because a machine-local folder is not visible to executors
     on a cluster.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
@@ -95,12 +94,15 @@ def local_path(path: str) -> str:
     return path
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through the Hadoop file system of the session."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def path_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """Whether ``path`` holds a readable dataset of ``fmt``."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.format(fmt).load(path).schema
+    except AnalysisException:
+        return False
+    return True
 
 
 def is_local_path(path: str) -> bool:

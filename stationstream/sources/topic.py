@@ -17,13 +17,15 @@ from stationstream.session import ensure_utc
 _COLUMNS = ["topic", "partition", "offset", "arrival_ts", "key", "value"]
 
 
-def _stream_path(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
-        parent = path.rstrip("/").rsplit("/", 1)
-        return f"{parent[0]}/{{{parent[1]}}}"
+def _stream_path(spark: SparkSession, path: str, fmt: str) -> str:
+    """A glob matching exactly ``path`` when it names one file, else ``path``."""
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    try:
+        files = spark.read.format(fmt).load(path).inputFiles()
+    except Exception:
+        return path
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+        return f"{parent}/{{{name}}}"
     return path
 
 
@@ -54,7 +56,7 @@ def read_envelopes(
             "value",
         )
     reader = spark.readStream.schema(FEED_RECORD).options(**opts)
-    return reader.format(fmt).load(_stream_path(spark, path)).select(*_COLUMNS)
+    return reader.format(fmt).load(_stream_path(spark, path, fmt)).select(*_COLUMNS)
 
 
 def read_envelopes_batch(spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
