@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationstream.functions.times import MICROS_PER_HOUR, epoch_seconds, utc_text
@@ -350,3 +350,156 @@ def score_remote(payloads: DataFrame, transport_factory, partitions: int | None
         payloads.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     ).repartition(n)
     return sendable.mapInPandas(_scorer(transport_factory), "region string, status int, body string")
+
+
+# --- model comparison on rolling origins ----------------------------------
+
+_X0 = 1.7e9  # seconds; feature origin shared with ``seasonal_fit``
+
+
+def hourly_moments(obs: DataFrame, harmonics: int = HARMONICS) -> DataFrame:
+    """Sufficient statistics per (region, UTC hour): counts, latest time and
+    raw sums for the trend (x in seconds) and the seasonal features.
+
+    Sums add over hours, so any window of hours is a sum of these rows; the
+    table has one row per region and hour, however many readings there are.
+    """
+    clean = obs.where(
+        F.col("region").isNotNull() & F.col("timestamp").isNotNull() & F.col("temp").isNotNull()
+    )
+    x = epoch_seconds("timestamp") - F.lit(_X0)
+    feats = _features(x, harmonics)
+    p = len(feats)
+    rows = clean.select(
+        "region",
+        F.floor(F.unix_micros("timestamp") / F.lit(MICROS_PER_HOUR)).alias("hour"),
+        F.unix_micros("timestamp").alias("us"),
+        F.col("temp").alias("y"),
+        x.alias("x"),
+        *[f.alias(f"f{i}") for i, f in enumerate(feats)],
+    )
+    aggs = [
+        F.count(F.lit(1)).cast("double").alias("n"),
+        F.min("us").alias("t_first"),
+        F.max("us").alias("t_last"),
+        F.sum("y").alias("sy"),
+        F.sum("x").alias("sx"),
+        F.sum(F.col("x") * F.col("x")).alias("sxx"),
+        F.sum(F.col("x") * F.col("y")).alias("sxy"),
+    ]
+    aggs += [F.sum(f"f{i}").alias(f"s{i}") for i in range(p)]
+    aggs += [F.sum(F.col(f"f{i}") * F.col(f"f{j}")).alias(f"s{i}_{j}") for i in range(p) for j in range(i, p)]
+    aggs += [F.sum(F.col(f"f{i}") * F.col("y")).alias(f"s{i}_y") for i in range(p)]
+    return rows.groupBy("region", "hour").agg(*aggs)
+
+
+def _window_sums(moments: DataFrame, hours: int, stats: list[str], origins: DataFrame) -> DataFrame:
+    """For each (region, origin hour), the sums of ``stats`` over the data
+    hours in [origin - hours, origin), and the latest time among them.
+
+    Origin rows are added to the hourly table with empty statistics and a
+    range window over the hour number does the sums; the window is
+    partitioned by region over one row per hour, bounded by time, not by
+    the number of readings.
+    """
+    data = moments.select("region", "hour", "t_first", "t_last", *stats, F.lit(False).alias("is_origin"))
+    marks = origins.select(
+        "region",
+        F.col("origin").alias("hour"),
+        F.lit(None).cast("long").alias("t_first"),
+        F.lit(None).cast("long").alias("t_last"),
+        *[F.lit(0.0).alias(s) for s in stats],
+        F.lit(True).alias("is_origin"),
+    )
+    w = Window.partitionBy("region").orderBy("hour").rangeBetween(-hours, -1)
+    summed = data.unionByName(marks).select(
+        "region",
+        F.col("hour").alias("origin"),
+        "is_origin",
+        F.min("t_first").over(w).alias("t_first"),
+        F.max("t_last").over(w).alias("t_last"),
+        *[F.sum(s).over(w).alias(s) for s in stats],
+    )
+    return summed.where(F.col("is_origin") & (F.col("n") > 0)).drop("is_origin")
+
+
+def forecast_model_comparison(
+    obs: DataFrame,
+    trend_hours: int = 6,
+    seasonal_hours: int = 48,
+    harmonics: int = HARMONICS,
+    horizon: int = HORIZON,
+    step_s: int = STEP_S,
+    ridge: float = 1e-6,
+) -> DataFrame:
+    """Rolling-origin backtest of the baseline trend (fit on the past
+    ``trend_hours``) against the learned seasonal model (fit on the past
+    ``seasonal_hours``), at the same whole-hour origins and target times.
+
+    Origins are the hours with trend data; both models forecast ``horizon``
+    steps after the latest point before the origin (the same point for both)
+    and are scored against the mean temperature observed at exactly that
+    region and time.  One row per region with a scored step.
+
+    Both fits are rebuilt from hourly raw sums (``hourly_moments``) summed
+    over range windows, so the work after the first aggregate grows with
+    region-hours rather than readings.  Raw sums over a fixed time origin
+    round at about 1e-8 relative; the metric does not need more.
+    """
+    moments = hourly_moments(obs, harmonics)
+    p = 1 + 2 * harmonics
+    origins = (
+        moments.select("region", F.explode(F.sequence(F.col("hour") + 1, F.col("hour") + trend_hours)).alias("origin"))
+        .distinct()
+    )
+    trend = _window_sums(moments, trend_hours, ["n", "sx", "sxx", "sy", "sxy"], origins)
+    # Slope from raw sums; times are seconds from a fixed origin near the data,
+    # so for spreads of seconds or more the cancellation error is negligible.
+    # One distinct time (first equals last) means a flat forecast at the mean.
+    den = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
+    slope = F.when(
+        F.col("t_first") < F.col("t_last"), (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / den
+    )
+    trend_fit_rows = trend.select(
+        "region",
+        "origin",
+        "t_last",
+        (F.col("sx") / F.col("n") + F.lit(_X0)).alias("x_mean"),
+        (F.col("sy") / F.col("n")).alias("y_mean"),
+        F.coalesce(slope, F.lit(0.0)).alias("slope"),
+    )
+    trend_pred = trend_predict(trend_fit_rows, ["region", "origin"], horizon, step_s).withColumnRenamed(
+        "temperature", "trend"
+    )
+    seasonal_stats = ["n", "sy"] + [f"s{i}" for i in range(p)] + [
+        f"s{i}_{j}" for i in range(p) for j in range(i, p)
+    ] + [f"s{i}_y" for i in range(p)]
+    seasonal = _window_sums(moments, seasonal_hours, seasonal_stats, trend.select("region", "origin"))
+    n = F.col("n")
+    m = [F.col(f"s{i}") / n for i in range(p)]
+    cov = seasonal.select(
+        "region",
+        "origin",
+        n.alias("n"),
+        "t_last",
+        (F.col("sy") / n).alias("y_mean"),
+        *[m[i].alias(f"m{i}") for i in range(p)],
+        *[(F.col(f"s{i}_{j}") / n - m[i] * m[j]).alias(f"c{i}_{j}") for i in range(p) for j in range(i, p)],
+        *[(F.col(f"s{i}_y") / n - m[i] * F.col("sy") / n).alias(f"c{i}_y") for i in range(p)],
+    )
+    seasonal_pred = cov.mapInPandas(
+        _solve_and_predict(harmonics, horizon, step_s, ridge, ["region", "origin"]),
+        "region string, origin bigint, timestamp timestamp, temperature double",
+    ).withColumnRenamed("temperature", "learned")
+    clean = obs.where(F.col("region").isNotNull() & F.col("timestamp").isNotNull() & F.col("temp").isNotNull())
+    observed = clean.groupBy("region", "timestamp").agg(F.avg("temp").alias("observed"))
+    scored = (
+        trend_pred.join(seasonal_pred, ["region", "origin", "timestamp"], "inner")
+        .join(observed, ["region", "timestamp"], "inner")
+    )
+    return scored.groupBy("region").agg(
+        F.count_distinct("origin").alias("origins"),
+        F.count(F.lit(1)).alias("points"),
+        F.avg(F.abs(F.col("trend") - F.col("observed"))).alias("mae_trend"),
+        F.avg(F.abs(F.col("learned") - F.col("observed"))).alias("mae_learned"),
+    )

@@ -30,6 +30,13 @@ def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.forecast_backtest(obs)
 
 
+def forecast_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backtest of the learned seasonal model against the baseline trend on
+    the same rolling origins, to choose the consumer's model per region."""
+    obs = ingest.observations_of(tables.feed_messages(spark, tables_dir), _SERIES)
+    return forecast.forecast_model_comparison(obs)
+
+
 def forecast_learned_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trend + daily-harmonic regression per region, fitted on its history."""
     obs = ingest.observations_of(tables.feed_messages(spark, tables_dir), _SERIES)

@@ -133,3 +133,30 @@ def test_distinct_regions_estimate(spark):
     df = spark.createDataFrame(rows, "topic string, region_name string")
     est = summaries.approx_distinct_regions_per_topic(df).collect()[0].regions_est
     assert abs(est - 700) <= 0.05 * 700
+
+
+def test_model_comparison_trend_half_equals_backtest(spark, sf_odd):
+    """The trend half rebuilds each fit from hourly raw sums; it agrees with the
+    stable per-origin fit of the backtest up to the rounding of those sums."""
+    from stationstream.operators import ingest
+    from stationstream.sources import tables
+
+    obs = ingest.observations_of(tables.feed_messages(spark, sf_odd), ["region", "timestamp", "temp"])
+    cmp_rows = {r.region: r for r in forecast.forecast_model_comparison(obs).collect()}
+    bt = {r.region: r for r in forecast.forecast_backtest(obs).collect()}
+    assert set(cmp_rows) == set(bt)
+    for k, r in bt.items():
+        c = cmp_rows[k]
+        assert (c.origins, c.points) == (r.origins, r.points)
+        assert math.isclose(c.mae_trend, r.mae, rel_tol=1e-6)
+
+
+def test_model_comparison_prefers_seasonal_on_daily_cycle(spark):
+    rng = random.Random(2)
+    rows = [
+        ("R", T0 + dt.timedelta(minutes=15 * i),
+         15 + 8 * math.sin(2 * math.pi * i / 96) + rng.gauss(0, 0.2))
+        for i in range(5 * 96)
+    ]
+    r = forecast.forecast_model_comparison(obs(spark, rows)).collect()[0]
+    assert r.points > 0 and r.mae_learned < r.mae_trend
