@@ -206,6 +206,9 @@ def forecast_backtest(
 
 DAY_S = 86_400.0
 HARMONICS = 2
+# Epoch seconds subtracted from times before they become model features; a
+# fixed origin near the data keeps the trend feature and its squares small.
+_X0 = 1.7e9
 
 
 def _features(x_seconds: Column, harmonics: int) -> list[Column]:
@@ -235,9 +238,8 @@ def seasonal_fit(obs: DataFrame, harmonics: int = HARMONICS, keys: list[str] | N
     clean = obs.where(
         F.col("region").isNotNull() & F.col("timestamp").isNotNull() & F.col("temp").isNotNull()
     )
-    # Times relative to a fixed day boundary keep the trend feature small;
-    # harmonics only depend on the time of day.
-    x = epoch_seconds("timestamp") - F.lit(1.7e9)
+    # Harmonics only depend on the time of day, so the shift does not move them.
+    x = epoch_seconds("timestamp") - F.lit(_X0)
     feats = _features(x, harmonics)
     p = len(feats)
     rows = clean.select(
@@ -261,31 +263,30 @@ def seasonal_fit(obs: DataFrame, harmonics: int = HARMONICS, keys: list[str] | N
 
 def _solve_and_predict(harmonics: int, horizon: int, step_s: int, ridge: float, keys: list[str]):
     p = 1 + 2 * harmonics
+    steps = np.arange(1, horizon + 1)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            out = {k: [] for k in keys}
-            out["timestamp"] = []
-            out["temperature"] = []
-            for _, r in b.iterrows():
-                cov = np.empty((p, p))
-                for i in range(p):
-                    for j in range(i, p):
-                        cov[i, j] = cov[j, i] = r[f"c{i}_{j}"]
-                cxy = np.array([r[f"c{i}_y"] for i in range(p)])
-                means = np.array([r[f"m{i}"] for i in range(p)])
-                scale = max(float(np.trace(cov)), 1e-12)
-                beta = np.linalg.solve(cov + np.eye(p) * ridge * scale, cxy) if r["n"] > 1 else np.zeros(p)
-                t_last = int(r["t_last"])
-                steps = np.arange(1, horizon + 1)
-                target_us = t_last + steps * step_s * 1_000_000
-                xs = target_us / 1e6 - 1.7e9
-                yhat = r["y_mean"] + (_np_features(xs, harmonics) - means) @ beta
-                for s in range(horizon):
-                    for k in keys:
-                        out[k].append(r[k])
-                    out["timestamp"].append(pd.Timestamp(int(target_us[s]), unit="us", tz="UTC"))
-                    out["temperature"].append(float(yhat[s]))
+            if b.empty:
+                continue
+            m = len(b)
+            cov = np.empty((m, p, p))
+            for i in range(p):
+                for j in range(i, p):
+                    cov[:, i, j] = cov[:, j, i] = b[f"c{i}_{j}"].to_numpy(dtype=float)
+            cxy = np.stack([b[f"c{i}_y"].to_numpy(dtype=float) for i in range(p)], axis=1)
+            means = np.stack([b[f"m{i}"].to_numpy(dtype=float) for i in range(p)], axis=1)
+            scale = np.maximum(np.trace(cov, axis1=1, axis2=2), 1e-12)
+            regular = cov + np.eye(p)[None, :, :] * (ridge * scale)[:, None, None]
+            beta = np.linalg.solve(regular, cxy[:, :, None])[:, :, 0]
+            beta[b["n"].to_numpy(dtype=float) <= 1] = 0.0
+            t_last = b["t_last"].to_numpy(dtype=np.int64)
+            target_us = t_last[:, None] + steps[None, :] * step_s * 1_000_000
+            feats = _np_features(target_us / 1e6 - _X0, harmonics)
+            yhat = b["y_mean"].to_numpy(dtype=float)[:, None] + np.einsum("mhp,mp->mh", feats - means[:, None, :], beta)
+            out = {k: np.repeat(b[k].to_numpy(), horizon) for k in keys}
+            out["timestamp"] = pd.to_datetime(target_us.reshape(-1), unit="us", utc=True)
+            out["temperature"] = yhat.reshape(-1)
             yield pd.DataFrame(out)
 
     return run
@@ -354,9 +355,6 @@ def score_remote(payloads: DataFrame, transport_factory, partitions: int | None
 
 # --- model comparison on rolling origins ----------------------------------
 
-_X0 = 1.7e9  # seconds; feature origin shared with ``seasonal_fit``
-
-
 def hourly_moments(obs: DataFrame, harmonics: int = HARMONICS) -> DataFrame:
     """Sufficient statistics per (region, UTC hour): counts, latest time and
     raw sums for the trend (x in seconds) and the seasonal features.
