@@ -355,39 +355,53 @@ def score_remote(payloads: DataFrame, transport_factory, partitions: int | None
 
 # --- model comparison on rolling origins ----------------------------------
 
-def hourly_moments(obs: DataFrame, harmonics: int = HARMONICS) -> DataFrame:
-    """Sufficient statistics per (region, UTC hour): counts, latest time and
-    raw sums for the trend (x in seconds) and the seasonal features.
+def point_sums(obs: DataFrame) -> DataFrame:
+    """Per (region, timestamp): number of readings ``c`` and their
+    temperature sum ``sy_t`` (rows with a null region, time or temperature
+    are left out).  Repeated readings collapse here, map-side."""
+    clean = obs.where(
+        F.col("region").isNotNull() & F.col("timestamp").isNotNull() & F.col("temp").isNotNull()
+    )
+    return clean.groupBy("region", "timestamp").agg(
+        F.count(F.lit(1)).cast("double").alias("c"), F.sum("temp").alias("sy_t")
+    )
+
+
+def hourly_moments(points: DataFrame, harmonics: int = HARMONICS) -> DataFrame:
+    """Sufficient statistics per (region, UTC hour) from ``point_sums``:
+    counts, first and latest time, and raw sums for the trend (x in seconds)
+    and the seasonal features, each point weighted by its readings.
 
     Sums add over hours, so any window of hours is a sum of these rows; the
     table has one row per region and hour, however many readings there are.
     """
-    clean = obs.where(
-        F.col("region").isNotNull() & F.col("timestamp").isNotNull() & F.col("temp").isNotNull()
-    )
     x = epoch_seconds("timestamp") - F.lit(_X0)
     feats = _features(x, harmonics)
     p = len(feats)
-    rows = clean.select(
+    rows = points.select(
         "region",
         F.floor(F.unix_micros("timestamp") / F.lit(MICROS_PER_HOUR)).alias("hour"),
         F.unix_micros("timestamp").alias("us"),
-        F.col("temp").alias("y"),
+        "c",
+        "sy_t",
         x.alias("x"),
         *[f.alias(f"f{i}") for i, f in enumerate(feats)],
     )
+    c = F.col("c")
     aggs = [
-        F.count(F.lit(1)).cast("double").alias("n"),
+        F.sum(c).alias("n"),
         F.min("us").alias("t_first"),
         F.max("us").alias("t_last"),
-        F.sum("y").alias("sy"),
-        F.sum("x").alias("sx"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"),
+        F.sum("sy_t").alias("sy"),
+        F.sum(c * F.col("x")).alias("sx"),
+        F.sum(c * F.col("x") * F.col("x")).alias("sxx"),
+        F.sum(F.col("x") * F.col("sy_t")).alias("sxy"),
     ]
-    aggs += [F.sum(f"f{i}").alias(f"s{i}") for i in range(p)]
-    aggs += [F.sum(F.col(f"f{i}") * F.col(f"f{j}")).alias(f"s{i}_{j}") for i in range(p) for j in range(i, p)]
-    aggs += [F.sum(F.col(f"f{i}") * F.col("y")).alias(f"s{i}_y") for i in range(p)]
+    aggs += [F.sum(c * F.col(f"f{i}")).alias(f"s{i}") for i in range(p)]
+    aggs += [
+        F.sum(c * F.col(f"f{i}") * F.col(f"f{j}")).alias(f"s{i}_{j}") for i in range(p) for j in range(i, p)
+    ]
+    aggs += [F.sum(F.col(f"f{i}") * F.col("sy_t")).alias(f"s{i}_y") for i in range(p)]
     return rows.groupBy("region", "hour").agg(*aggs)
 
 
@@ -439,12 +453,15 @@ def forecast_model_comparison(
     and are scored against the mean temperature observed at exactly that
     region and time.  One row per region with a scored step.
 
-    Both fits are rebuilt from hourly raw sums (``hourly_moments``) summed
-    over range windows, so the work after the first aggregate grows with
-    region-hours rather than readings.  Raw sums over a fixed time origin
+    Readings are first reduced to per-(region, timestamp) sums, from which
+    both the observed means and the hourly raw sums (``hourly_moments``)
+    derive, so the feed is parsed once; the fits are rebuilt from the hourly
+    sums over range windows, so the later work grows with region-hours
+    rather than readings.  Raw sums over a fixed time origin
     round at about 1e-8 relative; the metric does not need more.
     """
-    moments = hourly_moments(obs, harmonics)
+    points = point_sums(obs)
+    moments = hourly_moments(points, harmonics)
     p = 1 + 2 * harmonics
     origins = (
         moments.select("region", F.explode(F.sequence(F.col("hour") + 1, F.col("hour") + trend_hours)).alias("origin"))
@@ -489,8 +506,7 @@ def forecast_model_comparison(
         _solve_and_predict(harmonics, horizon, step_s, ridge, ["region", "origin"]),
         "region string, origin bigint, timestamp timestamp, temperature double",
     ).withColumnRenamed("temperature", "learned")
-    clean = obs.where(F.col("region").isNotNull() & F.col("timestamp").isNotNull() & F.col("temp").isNotNull())
-    observed = clean.groupBy("region", "timestamp").agg(F.avg("temp").alias("observed"))
+    observed = points.select("region", "timestamp", (F.col("sy_t") / F.col("c")).alias("observed"))
     scored = (
         trend_pred.join(seasonal_pred, ["region", "origin", "timestamp"], "inner")
         .join(observed, ["region", "timestamp"], "inner")
