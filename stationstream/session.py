@@ -18,31 +18,23 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per application.
 
-    Arrow-batched Python stages (flattening, number text, model solves,
-    transports, the silence detector) run on executors, which need the
-    package.  When the checkpoint folder is on the local file system (local
-    mode, tests) a zip of the package is written there and added with
-    ``addPyFile``; on a cluster, install the package on the executors or
-    pass it with ``--py-files``.
+    Arrow-batched Python stages run on executors, which need the package.  A
+    zip of its source files is built on Spark's driver, whose file server
+    hands it to every executor.
     """
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    _SHIPPED.add(app)
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = local_path(run_folder(spark, "package"))
-    if not is_local_path(folder):
-        return
-    os.makedirs(folder, exist_ok=True)
-    target = os.path.join(folder, "stationstream.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _, files in os.walk(pkg_dir):
+    package = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="stationstream-package-"), "stationstream.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package):
             for name in files:
                 if name.endswith(".py"):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package)))
     sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
 
 
 def ensure_utc(spark: SparkSession) -> SparkSession:
