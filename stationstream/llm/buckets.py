@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 SCHEMA = "bucket int, key array<long>, doc array<long>"
 #: Buckets for each shuffle partition.
-PER_PARTITION = 4
+PER_PARTITION = 2
 
 
 def bucket_count(spark: SparkSession) -> int:
