@@ -2,15 +2,16 @@
 
 Two forms:
 
-* ``flatten_document`` / ``flatten_json_column``: the exact rule for
+* ``flat_object`` / ``flatten_json_column``: the exact rule for
   documents of unknown shape.  Keys join with '_' onto a non-empty parent;
   an object is flattened under its key; in a list, object items are
   flattened under the list's key and other items go under the key plus a
   trailing '_'; an inner list stays whole; empty objects and lists vanish;
-  nulls stay; when keys collide the later one in document order wins.
-  Document order (including repeated keys) is kept by parsing objects into
-  key/value pair lists.  It runs as Arrow-batched Python on executors,
-  because Spark's VARIANT sorts object keys and cannot tell document order.
+  nulls stay; when keys collide the later one in document order wins, and of
+  a key repeated in one object only the last value counts.  Each object is
+  flattened as the JSON parser closes it, from members that are flat by then.
+  It runs as Arrow-batched Python on executors, because Spark's VARIANT sorts
+  object keys and cannot tell document order.
 
 * ``flatten_response_struct``: the known response schema parsed with
   ``from_json`` and flattened by a generated ``select``; a field under a list
@@ -31,59 +32,60 @@ from stationstream.functions.jsontext import is_json_object, last_non_null, pars
 from stationstream.schemas import RESPONSE_DATA_FIELDS, RESPONSE_TOP_FIELDS, WEATHER_ITEM
 
 
-class _Pairs(list):
-    """A JSON object as its (key, value) pairs in document order."""
+class _Closed(list):
+    """A JSON object as its leaves, each a (path, value) pair with the path as a tuple of keys; ``source`` is the object itself."""
 
+    source: dict
 
-def _reject_constant(name: str):
-    raise ValueError(f"not JSON: {name}")
 
+def _close(members: list[tuple[str, object]]) -> _Closed:
+    """What the parser keeps of an object once it has read its last member."""
+    closed = _Closed()
+    closed.source = dict(members)  # of a repeated key, the last value
+    for key, value in closed.source.items():
+        if isinstance(value, _Closed):
+            closed += [((key, *path), leaf) for path, leaf in value]
+        elif isinstance(value, list):
+            listed = [item if isinstance(item, _Closed) else [(None, item)] for item in value]
+            closed += [((key + "_",) if path is None else (key, *path), leaf) for item in listed for path, leaf in item]
+        else:
+            closed.append(((key,), value))
+    return closed
 
-def load_object(text: str | None) -> _Pairs | None:
-    """Parse text that must be a JSON object; None for anything else."""
-    if text is None:
-        return None
-    try:
-        doc = json.loads(text, object_pairs_hook=_Pairs, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
-        return None
-    return doc if isinstance(doc, _Pairs) else None
+
+def _name(path: tuple[str, ...]) -> str:
+    """Keys joined with '_', but not onto an empty beginning."""
+    begin = next((i for i, key in enumerate(path) if key), len(path) - 1)
+    return "_".join(path[begin:])
 
 
-def _plain(value):
-    """Pair lists back to dicts, for JSON output of kept values."""
-    if isinstance(value, _Pairs):
-        return {k: _plain(v) for k, v in value}
-    if isinstance(value, list):
-        return [_plain(v) for v in value]
-    return value
+def _reject_constant(name: str):
+    raise ValueError(f"not JSON: {name}")
 
 
-def flatten_document(doc, sep: str = "_") -> dict:
-    """Flatten one parsed object (a ``_Pairs`` or a dict) into a flat dict."""
-    out: dict = {}
+_PARSER = json.JSONDecoder(object_pairs_hook=_close, parse_constant=_reject_constant)
 
-    def walk(obj, prefix: str) -> None:
-        items = obj if isinstance(obj, _Pairs) else obj.items()
-        for k, v in items:
-            key = f"{prefix}{sep}{k}" if prefix else k
-            if isinstance(v, (_Pairs, dict)):
-                walk(v, key)
-            elif isinstance(v, list):
-                for item in v:
-                    if isinstance(item, (_Pairs, dict)):
-                        walk(item, key)
-                    else:
-                        out[key + sep] = _plain(item) if isinstance(item, list) else item
-            else:
-                out[key] = v
 
-    walk(doc, "")
-    return out
+def flat_object(text: str | None) -> dict | None:
+    """The flattened object that ``text`` holds; None if it is anything else."""
+    try:
+        parsed = _PARSER.decode(text or "")
+    except (ValueError, RecursionError):
+        return None
+    return {_name(path): leaf for path, leaf in parsed} if isinstance(parsed, _Closed) else None
 
 
 def _dumps(value) -> str:
-    return json.dumps(value, ensure_ascii=False, allow_nan=True)
+    return json.dumps(_unclosed(value), ensure_ascii=False, allow_nan=True)
+
+
+def _unclosed(value):
+    """A value as it was parsed, objects inside kept lists included."""
+    if isinstance(value, _Closed):
+        value = value.source
+    if isinstance(value, dict):
+        return {key: _unclosed(inner) for key, inner in value.items()}
+    return [_unclosed(inner) for inner in value] if isinstance(value, list) else value
 
 
 def flattened_pairs(requests: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -93,10 +95,7 @@ def flattened_pairs(requests: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys: list = []
         values: list = []
         for rid, body in zip(batch["request_id"], batch["body"]):
-            doc = load_object(body)
-            if doc is None:
-                continue
-            for k, v in flatten_document(doc).items():
+            for k, v in (flat_object(body) or {}).items():
                 ids.append(rid)
                 keys.append(k)
                 values.append(_dumps(v))
@@ -121,11 +120,10 @@ def reading_json(body: pd.Series, region_name: pd.Series) -> pd.Series:
     """
     out = []
     for text, name in zip(body, region_name):
-        doc = load_object(text)
-        if doc is None:
+        flat = flat_object(text)
+        if flat is None:
             out.append(None)
             continue
-        flat = flatten_document(doc)
         flat.pop("region_name", None)
         flat["region_name"] = None if name is None or (isinstance(name, float) and pd.isna(name)) else name
         out.append(_dumps(flat))

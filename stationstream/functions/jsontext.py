@@ -17,7 +17,6 @@ from stationstream.schemas import JSON_OPTIONS
 # (arrays, scalars, invalid or truncated text) and puts the text itself in
 # the corrupt-record field; for a genuine object that field stays null.
 CORRUPT = "_corrupt_record"
-_OBJECT_PROBE = T.StructType([T.StructField(CORRUPT, T.StringType())])
 
 
 def text_of(value: Column | str) -> Column:
@@ -42,9 +41,14 @@ def parse_object(text: Column | str, schema: T.StructType) -> Column:
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when the text is a JSON object, false otherwise (never null)."""
-    p = parse_object(text, T.StructType([]))
-    return F.coalesce(p.isNotNull() & p[CORRUPT].isNull(), F.lit(False))
+    """True when the text is one JSON object and nothing else, false otherwise (never null).
+
+    The parser ignores what follows a complete value.  Between brackets, text
+    after the object is an error or a second element.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+    listed = parse_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(T.StringType()))
+    return F.coalesce(c.rlike(r"^\s*\{") & (F.size(listed) == 1) & listed[0].isNotNull(), F.lit(False))
 
 
 def last_non_null(values: Column) -> Column:

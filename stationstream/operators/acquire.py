@@ -149,16 +149,18 @@ def fetch_observations(
     return planned.mapInPandas(_fetcher(transport_factory), schema)
 
 
-def chosen_responses(responses: DataFrame) -> DataFrame:
+def chosen_responses(responses: DataFrame, bodies: bool = True) -> DataFrame:
     """One response per (station, cycle, lag): the latest fetched (ties to
     the larger request_id), with ``ok`` = status 200 and a JSON-object body.
 
     Each response is graded where it is read (in parallel with the scan),
-    then a hash aggregate over the key, combined map-side, keeps the winner.
+    then an aggregate over the key, combined map-side, keeps the winner.
+    Without ``bodies`` their text stays out of the shuffle and ``body`` is null.
     """
+    body = F.col("body") if bodies else F.lit(None).cast("string")
     ok = F.coalesce(F.col("status") == 200, F.lit(False)) & is_json_object(F.col("body"))
     graded = responses.select(
-        *RESPONSE_KEY, "fetched_at", "request_id", "network_id", "dt", "status", "body", ok.alias("ok")
+        *RESPONSE_KEY, "fetched_at", "request_id", "network_id", "dt", "status", body.alias("body"), ok.alias("ok")
     )
     latest = graded.groupBy(*RESPONSE_KEY).agg(
         F.max(
@@ -223,6 +225,7 @@ def cycle_completeness_report(
     cycles = responses.select("network_id", "cycle_epoch").distinct()
     n_stations = stations.groupBy("network_id").agg(F.count(F.lit(1)).alias("n_stations"))
     lags = network_lags(networks).select("network_id", "n_lags")
+    chosen = chosen_responses(responses, bodies=False) if chosen is None else chosen
     per_station = (
         catalog_responses(responses, stations, networks, chosen)
         .groupBy("network_id", "cycle_epoch", "station_id")

@@ -44,8 +44,9 @@ def ingest_weather_observations(spark: SparkSession, tables_dir: str) -> DataFra
     """Read the topic from its earliest record, parse every envelope, and
     append the observations to the weather table."""
     out = run_folder(spark, "weather")
-    write_weather_table(observations(spark, tables_dir), out)
-    return read_back(spark, out, OBSERVATION_TABLE_COLUMNS)
+    obs = observations(spark, tables_dir)
+    write_weather_table(obs, out)
+    return read_back(spark, out, OBSERVATION_TABLE_COLUMNS, obs.schema)
 
 
 def export_weather_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def export_weather_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "weather_documents")
     docs = ingest.weather_documents(observations(spark, tables_dir))
     docs.write.mode("errorifexists").option("ignoreNullFields", "false").json(out)
-    return read_back(spark, out, OBSERVATION_COLUMNS, fmt="json", schema=docs.schema)
+    return read_back(spark, out, OBSERVATION_COLUMNS, docs.schema, fmt="json")
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "quarantine")
     bad = quality.quarantine_bad_messages(tables.feed_messages(spark, tables_dir), keep_value=True)
     bad.write.mode("errorifexists").parquet(out)
-    return read_back(spark, out, ["topic", "partition", "offset", "arrival_ts", "reason"])
+    return read_back(spark, out, ["topic", "partition", "offset", "arrival_ts", "reason"], bad.schema)
 
 
 def message_quality_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from stationstream.plans.monitoring import TICKS_CTE
 from stationstream.plans.sql_views import with_
 from stationstream.session import run_folder
 from stationstream.sinks.tables import read_back, write_partitions
-from stationstream.sinks.topic import publish_envelopes
+from stationstream.sinks.topic import envelope_schema, publish_envelopes
 from stationstream.sources import tables
 
 PLAN_COLUMNS = ["network_id", "station_id", "cycle_epoch", "lag_s", "dt", "url"]
@@ -35,7 +35,7 @@ def plan_poll_requests(
     )
     out = run_folder(spark, "request_plan")
     plan.write.mode("errorifexists").partitionBy("network_id").parquet(out)
-    return read_back(spark, out, PLAN_COLUMNS)
+    return read_back(spark, out, PLAN_COLUMNS, plan.schema)
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
@@ -69,7 +69,7 @@ def publish_complete_cycles(spark: SparkSession, tables_dir: str, topic_path: st
     rejected = acquire.rejected_cycles(responses, stations, networks, chosen)
     rejected.write.mode("errorifexists").parquet(f"{run}/rejected")
     publish_envelopes(spark, envelopes, topic_path)
-    published = spark.read.parquet(topic_path)
+    published = spark.read.schema(envelope_schema(envelopes)).parquet(topic_path)
     return published.select(
         "network_id", "cycle_epoch", "topic", "readings", F.col("value").cast("string").alias("value")
     )
@@ -88,7 +88,7 @@ def backfill_observations_from_responses(spark: SparkSession, tables_dir: str) -
         out,
         ["network_id", "cycle_date"],
     )
-    return read_back(spark, out, BACKFILL_KEY + OBSERVATION_COLUMNS)
+    return read_back(spark, out, BACKFILL_KEY + OBSERVATION_COLUMNS, obs.schema)
 
 
 def cycle_completeness_report(spark: SparkSession, tables_dir: str) -> DataFrame:

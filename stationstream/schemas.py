@@ -141,8 +141,9 @@ PREDICTION_ITEM = T.StructType(
 )
 
 # Options for every JSON parse: strict numbers, so that "NaN" text in a
-# numeric field is a type mismatch (null) rather than a number.
-JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+# numeric field is a type mismatch (null) rather than a number, and double
+# quotes only.
+JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
 def reading_schema(fields: list[str] | None = None) -> T.StructType:

@@ -27,8 +27,6 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("errorifexists").format(fmt).save(path)
 
 
-def read_back(spark: SparkSession, path: str, columns: list[str], fmt: str = "parquet", schema=None) -> DataFrame:
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path).select(*columns)
+def read_back(spark: SparkSession, path: str, columns: list[str], schema, fmt: str = "parquet") -> DataFrame:
+    """A written table with the types it was written with, even if it has no rows or files."""
+    return spark.read.format(fmt).schema(schema).load(path).select(*columns)

@@ -28,6 +28,13 @@ def unpublished(spark: SparkSession, envelopes: DataFrame, ledger_path: str) ->
     return envelopes.join(done, LEDGER_KEY, "left_anti")
 
 
+def envelope_schema(envelopes: DataFrame) -> T.StructType:
+    """Columns of the folder stand-in, for reading a topic on which nothing may have been published yet."""
+    fields = {f.name: f for f in envelopes.schema.fields}
+    binary = [T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType())]
+    return T.StructType([fields["topic"], *binary, fields["network_id"], fields["cycle_epoch"], fields["readings"]])
+
+
 def _ledger_size(spark: SparkSession, ledger_path: str) -> int:
     return spark.read.parquet(ledger_path).count() if path_exists(spark, ledger_path) else 0
 

@@ -1,19 +1,10 @@
 """Continuously maintained aggregates over the topic stream.
 
-Two strategies, chosen by how late data can be:
-
-* Hourly region temperature is keyed by observation time, and readings may
-  arrive many hours late.  Instead of a stateful aggregation (whose state
-  would grow without bound, or whose watermark would drop late readings),
-  each micro-batch writes its own partial sums per (region, hour) to its
-  batch partition; the current result merges the partials.  Nothing is
-  dropped, no state store is needed, and a replayed batch rewrites only its
-  own partials.
-
-* Arrival volume is keyed by broker time, which is close to processing
-  order, so a windowed count with a watermark bounds the state.  Counts are
-  emitted in update mode into batch partitions; the current result keeps,
-  per window, the count from the latest batch that updated it.
+Records and readings may arrive many hours late, and a stateful aggregation
+would either keep state without bound or drop them at its watermark.  So each
+micro-batch writes its own partial counts and sums to its batch partition,
+and the current result merges the partials.  Nothing is dropped, no state
+store is needed, and a replayed batch rewrites only its own partials.
 """
 
 from __future__ import annotations
@@ -152,39 +143,27 @@ def stream_hourly_region_temperature(spark: SparkSession, tables_dir: str) -> Da
     return hourly_temperature(spark, f"{run}/partials")
 
 
-def start_arrival_volume_stream(
-    records: DataFrame, updates_path: str, checkpoint: str, lateness: str = "6 hours", **trigger
-) -> StreamingQuery:
-    """Windowed message counts per topic and hour of arrival, with a
-    watermark of ``lateness`` on broker time to bound the state."""
-    counts = (
-        records.select("topic", "arrival_ts")
-        .withWatermark("arrival_ts", lateness)
-        .groupBy("topic", F.window("arrival_ts", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("messages"))
-        .select("topic", F.col("w.start").alias("window_start"), "messages")
-    )
-
+def start_arrival_volume_stream(records: DataFrame, partials_path: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Message counts per topic and hour of arrival, one partial count per micro-batch."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, updates_path, batch_id)
+        counts = batch.groupBy("topic", utc_hour("arrival_ts").alias("window_start")).agg(F.count(F.lit(1)).alias("messages"))
+        write_batch(counts, partials_path, batch_id)
 
-    return start(counts, checkpoint, on_batch, output_mode="update", **trigger)
+    return start(records.select("topic", "arrival_ts"), checkpoint, on_batch, **trigger)
 
 
-def arrival_volume_view(spark: SparkSession, updates_path: str) -> DataFrame:
-    """Per topic and window, the count from the latest batch that updated it."""
-    if not path_exists(spark, updates_path):
+def arrival_volume_view(spark: SparkSession, partials_path: str) -> DataFrame:
+    """Messages per topic and hour over all micro-batches so far."""
+    if not path_exists(spark, partials_path):
         return spark.createDataFrame([], "topic string, window_start timestamp, messages bigint")
-    ups = read_batches(spark, updates_path, VOLUME_SCHEMA)
-    latest = ups.groupBy("topic", "window_start").agg(F.max_by("messages", "batch_id").alias("messages"))
-    return latest.select("topic", "window_start", F.col("messages").cast("long").alias("messages"))
+    return read_batches(spark, partials_path, VOLUME_SCHEMA).groupBy("topic", "window_start").agg(F.sum("messages").alias("messages"))
 
 
 def stream_arrival_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "arrival_volume")
     records = read_envelopes(spark, tables.table_path(tables_dir, "feed_messages"), options={"maxFilesPerTrigger": "1"})
-    drain(start_arrival_volume_stream(records, f"{run}/updates", f"{run}/checkpoint"))
-    return arrival_volume_view(spark, f"{run}/updates")
+    drain(start_arrival_volume_stream(records, f"{run}/partials", f"{run}/checkpoint"))
+    return arrival_volume_view(spark, f"{run}/partials")
 
 
 STREAM_HOURLY_REGION_TEMPERATURE_SQL = with_(OBSERVATIONS) + """

@@ -19,11 +19,11 @@ def rows(tables_dir: str, name: str) -> list[dict]:
 
 
 def as_object(text):
-    """The parsed object with duplicate keys kept in order, or None."""
+    """The parsed object with the last of repeated keys, or None."""
     if text is None:
         return None
     try:
-        doc = json.loads(text, object_pairs_hook=lambda pairs: ("obj", pairs),
+        doc = json.loads(text, object_pairs_hook=lambda pairs: ("obj", list(dict(pairs).items())),
                          parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
     except ValueError:
         return None

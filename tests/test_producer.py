@@ -5,7 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from stationstream.functions.flatten import flatten_document, load_object
+from stationstream.functions.flatten import flat_object
 from stationstream.operators import acquire
 from stationstream.plans import producer
 from stationstream.schemas import OBSERVATION_SOURCES, WIRE_FIELDS
@@ -27,9 +27,11 @@ def test_flatten_rule_examples():
         ('{"a_b":1,"a":{"b":2}}', {"a_b": 2}),
         ('{"":{"a":1}}', {"a": 1}),
         ('{"w":[{"id":1},{"id":null}]}', {"w_id": None}),
+        ('{"a":{"x":1},"a":{"y":2}}', {"a_y": 2}),
+        ('{"a":{"":{"b":1}}}', {"a__b": 1}),
     ]
     for text, want in cases:
-        assert flatten_document(load_object(text)) == want, text
+        assert flat_object(text) == want, text
 
 
 def test_envelopes_match_model(spark, sf_odd):

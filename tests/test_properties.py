@@ -7,7 +7,7 @@ import json
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stationstream.functions.flatten import flatten_document, load_object
+from stationstream.functions.flatten import _unclosed, flat_object
 from stationstream.operators import forecast, ingest
 from stationstream.schemas import FEED_RECORD
 from tests import brute
@@ -27,7 +27,7 @@ documents = st.dictionaries(keys, values, max_size=5)
 @given(documents)
 def test_flatten_agrees_with_model(doc):
     text = json.dumps(doc)
-    assert flatten_document(load_object(text)) == brute.flatten(brute.as_object(text))
+    assert _unclosed(flat_object(text)) == brute.flatten(brute.as_object(text))
 
 
 readings = st.lists(
