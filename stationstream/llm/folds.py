@@ -13,8 +13,11 @@ def fold(id_col: str | Column, folds: int) -> Column:
 
 
 def sample_per_class(rows: DataFrame, class_col: str, id_col: str, most: int) -> DataFrame:
-    """About ``most`` rows of each class at the most, spread evenly over the ids."""
+    """About ``most`` rows of each class at the most, spread evenly over the ids.
+
+    The classes' sizes are broadcast: there are as many as a model tells apart.
+    """
     classes = rows.groupBy(class_col).count()
     share = F.lit(float(most)) / F.col("count")
     draw = F.pmod(F.xxhash64(F.col(id_col)), F.lit(1_000_000)) / 1e6
-    return rows.join(classes, class_col).where(draw < share).drop("count")
+    return rows.join(F.broadcast(classes), class_col).where(draw < share).drop("count")

@@ -17,6 +17,7 @@ HIDDEN = 16
 #: Steps of a training window, and of a scoring window.
 TRAIN_STEPS, SCORE_STEPS = 32, 32
 MAX_LANES = 1024
+MAX_PASSES = 5
 
 
 @dataclass
@@ -133,10 +134,12 @@ def gradient(w: dict[str, np.ndarray], shape: Shape, windows: np.ndarray, grads:
 
 
 def train(weights: np.ndarray, shape: Shape, windows: np.ndarray, least_updates: int, batch: int = 64, rate: float = 0.01) -> np.ndarray:
-    """Weights after Adam has seen every window once, or as often as ``least_updates`` takes."""
+    """Weights after Adam has seen every window once, or more often towards ``least_updates``; few windows seen often would be learned by heart."""
     weights, rng = weights.copy(), np.random.default_rng(len(windows))
     mean, square, done = np.zeros_like(weights), np.zeros_like(weights), 0
-    while len(windows) and done < max(1, least_updates):
+    for _ in range(MAX_PASSES if len(windows) else 0):
+        if done >= max(1, least_updates):
+            break
         order = rng.permutation(len(windows))
         for at in range(0, len(order), batch):
             own, flat = windows[order[at:at + batch]], np.zeros_like(weights)
