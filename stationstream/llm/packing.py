@@ -15,6 +15,8 @@ import os
 import zlib
 from collections import defaultdict, deque
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,15 +30,27 @@ from stationstream.session import run_folder, ship_package
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-#: Words whose ids a task remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
+#: Words whose ids a Python worker remembers before it starts anew; about 60 bytes each.
+REMEMBERED_WORDS = 2_000_000
+ASCII_LETTER = np.isin(np.arange(256), [*range(0x41, 0x5B), *range(0x61, 0x7B)])
+#: ASCII signs that may follow a letter in a word, but for the bar, which stands in the names of special tokens.
+SIGN = np.isin(np.arange(256), [x for x in range(0x21, 0x7F) if not chr(x).isalnum() and chr(x) != "|"])
+
+
+def with_marks(places: np.ndarray, more: np.ndarray, last: int) -> np.ndarray:
+    """Two sets of places from 0 to ``last`` as one, in order."""
+    marked = np.zeros(last + 1, bool)
+    marked[places] = marked[more] = True
+    return np.flatnonzero(marked)
 
 
 class WordTokenizer:
     """Ids of whole texts, with each distinct word tokenized once.
 
     Right for tokenizers whose pieces never cross white space and that drop
-    it, so that a text's ids are those of its words in a row.
+    it, so that a text's ids are those of its words in a row.  Nor may a piece
+    hold a letter and a sign after it: words are cut there, so that one
+    with a comma or a bracket is not another word.
     """
 
     def __init__(self, path: str):
@@ -50,30 +64,38 @@ class WordTokenizer:
         self.at, self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def _learn(self, texts: list[str], hashes: np.ndarray) -> None:
-        if len(self.known) > REMEMBERED_WORDS:
-            self._forget()
+        """Add words by their sorted hashes."""
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for x in ids for i in x), np.uint32, int(sizes.sum()))
-        at = np.concatenate([[0], np.cumsum(sizes)])[:-1] + len(self.ids)
-        order = np.argsort(known := np.concatenate([self.known, hashes]))
-        self.known, self.ids = known[order], np.concatenate([self.ids, flat])
-        self.at, self.sizes = np.concatenate([self.at, at])[order], np.concatenate([self.sizes, sizes])[order]
+        at = np.cumsum(sizes) - sizes + len(self.ids)
+        place = np.searchsorted(self.known, hashes)
+        self.known, self.at, self.sizes = (np.insert(old, place, new) for old, new in ((self.known, hashes), (self.at, at), (self.sizes, sizes)))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's begin and end."""
         words = w.find_words(data, offsets)
-        kinds, sample, of = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        new = ~np.isin(kinds, self.known)
+        cuts = np.flatnonzero(ASCII_LETTER[data[:-1]] & SIGN[data[1:]]) + 1
+        starts, ends = with_marks(words.starts, cuts, len(data)), with_marks(words.ends, cuts, len(data))
+        kinds, sample, of = np.unique(w.hash_spans(data, starts, ends, words.sums), return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED_WORDS:
-            new[:] = True
+            self._forget()
+        new = ~w.among(kinds, self.known)
         if new.any():
-            self._learn([words.bytes(i).decode("utf-8", "replace") for i in sample[new]], kinds[new])
+            raw = data.tobytes()
+            spans = zip(starts[sample[new]].tolist(), ends[sample[new]].tolist())
+            self._learn([raw[a:b].decode("utf-8", "replace") for a, b in spans], kinds[new])
         place = np.searchsorted(self.known, kinds)[of]
         sizes = self.sizes[place]
-        ends = np.cumsum(sizes)
-        take = np.arange(int(sizes.sum())) + np.repeat(self.at[place] - (ends - sizes), sizes)
-        return self.ids[take], np.concatenate([[0], ends])[words.first]
+        until = np.cumsum(sizes)
+        take = np.arange(int(sizes.sum())) + np.repeat(self.at[place] - (until - sizes), sizes)
+        return self.ids[take], np.concatenate([[0], until])[np.searchsorted(starts, offsets)]
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, which keeps the words it knows from task to task."""
+    return WordTokenizer(path)
 
 
 PIECES = "piece int, start long, length long, ids_crc32 long, task int, nth long"
@@ -87,7 +109,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, tokens: int, id_col:
     kept = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, task = WordTokenizer(tokenizer_path), TaskContext.get().partitionId()
+        tokenizer, task = word_tokenizer(tokenizer_path), TaskContext.get().partitionId()
         met = np.zeros(tokens + 1, np.int64)
         for batch in batches:
             for rows, data, offsets in w.chunks(batch.column(1)):
