@@ -165,33 +165,62 @@ def forecast_backtest(
     horizon: int = HORIZON,
     step_s: int = STEP_S,
 ) -> DataFrame:
-    """Rolling-origin backtest of the baseline per region.
-
-    Origins are whole UTC hours; each origin fits on the region's rows in
-    [origin - window, origin).  A row at time t lies in the windows of the
-    origins floor_hour(t) + 1h ... + window, so rows are replicated to those
-    origins and every (region, origin) fit is one aggregate.  The forecasts
-    are scored against the mean observed temperature at exactly the same
-    region and time; unobserved steps are skipped.
+    """``trend_backtest`` of observations."""
+    return trend_backtest(point_sums(obs), window_hours, horizon, step_s)
+
+
+def trend_windows(points: DataFrame, hours: int) -> DataFrame:
+    """Trend statistics per region and origin (a whole UTC hour, numbered),
+    each over the ``hours`` before it.
+
+    ``points`` come from ``point_sums``.  They are summed per hour, and each
+    hour's sums go to the origins whose windows it lies in.  Times count from
+    the hour's start there and from the origin afterwards: they stay small,
+    so that readings a second apart still give an exact slope.
     """
-    clean = obs.where(
-        F.col("region").isNotNull() & F.col("timestamp").isNotNull() & F.col("temp").isNotNull()
-    ).select("region", "timestamp", "temp")
     us = F.unix_micros("timestamp")
-    hour0 = us - F.pmod(us, F.lit(MICROS_PER_HOUR))
-    replicated = clean.select(
-        "region",
-        "timestamp",
-        "temp",
-        F.explode(F.sequence(F.lit(1), F.lit(window_hours))).alias("h"),
-    ).select(
+    hour = F.floor(us / F.lit(MICROS_PER_HOUR))
+    x, c, y = F.col("x"), F.col("c"), F.col("sy_t")
+    hourly = (
+        points.select("region", hour.alias("hour"), us.alias("us"), "c", "sy_t", ((us - hour * MICROS_PER_HOUR) / 1e6).alias("x"))
+        .groupBy("region", "hour")
+        .agg(
+            F.min("us").alias("t_first"), F.max("us").alias("t_last"), F.sum(c).alias("n"), F.sum(y).alias("sy"),
+            F.sum(c * x).alias("sx"), F.sum(c * x * x).alias("sxx"), F.sum(x * y).alias("sxy"),
+        )
+    )
+    n, d = F.col("n"), F.col("back") * -3600.0
+    fit = (
+        hourly.withColumn("back", F.explode(F.sequence(F.lit(1), F.lit(hours))))
+        .groupBy("region", (F.col("hour") + F.col("back")).alias("origin"))
+        .agg(
+            F.min("t_first").alias("t_first"), F.max("t_last").alias("t_last"), F.sum("n").alias("n"), F.sum("sy").alias("sy"),
+            F.sum(F.col("sx") + d * n).alias("sx"),
+            F.sum(F.col("sxx") + 2 * d * F.col("sx") + d * d * n).alias("sxx"),
+            F.sum(F.col("sxy") + d * F.col("sy")).alias("sxy"),
+        )
+    )
+    slope = F.try_divide(n * F.col("sxy") - F.col("sx") * F.col("sy"), n * F.col("sxx") - F.col("sx") * F.col("sx"))
+    return fit.select(
         "region",
-        "timestamp",
-        "temp",
-        (hour0 + F.col("h").cast("long") * F.lit(MICROS_PER_HOUR)).alias("origin"),
+        "origin",
+        "t_last",
+        (F.col("sx") / n + F.col("origin") * 3600.0).alias("x_mean"),
+        (F.col("sy") / n).alias("y_mean"),
+        F.coalesce(F.when(F.col("t_first") < F.col("t_last"), slope), F.lit(0.0)).alias("slope"),
     )
-    predicted = trend_predict(trend_fit(replicated, ["region", "origin"]), ["region", "origin"], horizon, step_s)
-    observed = clean.groupBy("region", "timestamp").agg(F.avg("temp").alias("observed"))
+
+
+def trend_backtest(points: DataFrame, window_hours: int = 6, horizon: int = HORIZON, step_s: int = STEP_S) -> DataFrame:
+    """Rolling-origin backtest of the baseline per region, from ``point_sums``.
+
+    Origins are whole UTC hours; each fits on the region's readings in
+    [origin - window, origin).  The forecasts are scored against the mean
+    observed temperature at exactly the same region and time; unobserved
+    steps are skipped.
+    """
+    predicted = trend_predict(trend_windows(points, window_hours), ["region", "origin"], horizon, step_s)
+    observed = points.select("region", "timestamp", (F.col("sy_t") / F.col("c")).alias("observed"))
     scored = predicted.join(observed, ["region", "timestamp"], "inner").select(
         "region", "origin", F.abs(F.col("temperature") - F.col("observed")).alias("err")
     )
@@ -250,6 +279,7 @@ def seasonal_fit(obs: DataFrame, harmonics: int = HARMONICS, keys: list[str] | N
     )
     aggs = [
         F.count(F.lit(1)).alias("n"),
+        F.min("us").alias("t_first"),
         F.max("us").alias("t_last"),
         F.avg("y").alias("y_mean"),
     ]
@@ -261,6 +291,17 @@ def seasonal_fit(obs: DataFrame, harmonics: int = HARMONICS, keys: list[str] | N
     return rows.groupBy(*keys).agg(*aggs)
 
 
+def _supported_terms(span_s: np.ndarray, n: np.ndarray, terms: int, ahead_s: float) -> np.ndarray:
+    """Which terms (trend, then daily ones) each history of ``span_s`` seconds and ``n`` readings can carry.
+
+    The daily terms need a whole day.  A trend is told from them after a day
+    and a half; alone, it needs a history as long as the time it is drawn out.
+    """
+    daily = (span_s >= DAY_S) & (n > 2 * terms)
+    trend = np.where(daily, span_s >= 1.5 * DAY_S, span_s >= ahead_s)
+    return np.column_stack([trend, *[daily] * (terms - 1)])
+
+
 def _solve_and_predict(harmonics: int, horizon: int, step_s: int, ridge: float, keys: list[str]):
     p = 1 + 2 * harmonics
     steps = np.arange(1, horizon + 1)
@@ -276,11 +317,12 @@ def _solve_and_predict(harmonics: int, horizon: int, step_s: int, ridge: float,
                     cov[:, i, j] = cov[:, j, i] = b[f"c{i}_{j}"].to_numpy(dtype=float)
             cxy = np.stack([b[f"c{i}_y"].to_numpy(dtype=float) for i in range(p)], axis=1)
             means = np.stack([b[f"m{i}"].to_numpy(dtype=float) for i in range(p)], axis=1)
-            scale = np.maximum(np.trace(cov, axis1=1, axis2=2), 1e-12)
-            regular = cov + np.eye(p)[None, :, :] * (ridge * scale)[:, None, None]
-            beta = np.linalg.solve(regular, cxy[:, :, None])[:, :, 0]
-            beta[b["n"].to_numpy(dtype=float) <= 1] = 0.0
             t_last = b["t_last"].to_numpy(dtype=np.int64)
+            used = _supported_terms((t_last - b["t_first"].to_numpy(dtype=np.int64)) / 1e6, b["n"].to_numpy(dtype=float), p, horizon * step_s)
+            cov *= used[:, :, None] & used[:, None, :]
+            scale = np.maximum(np.trace(cov, axis1=1, axis2=2), 1e-12)
+            regular = cov + np.eye(p) * ((ridge * scale)[:, None] + ~used)[:, None, :]
+            beta = np.linalg.solve(regular, (cxy * used)[:, :, None])[:, :, 0]
             target_us = t_last[:, None] + steps[None, :] * step_s * 1_000_000
             feats = _np_features(target_us / 1e6 - _X0, harmonics)
             yhat = b["y_mean"].to_numpy(dtype=float)[:, None] + np.einsum("mhp,mp->mh", feats - means[:, None, :], beta)
@@ -302,8 +344,8 @@ def forecast_learned_model(
     """Forecast each region with a trend + daily-harmonic regression.
 
     The fit is ordinary least squares on the centred normal equations, with
-    a tiny ridge term so that short or single-time histories stay solvable
-    (they reduce to the mean).  Output: region, timestamp, temperature at
+    a tiny ridge term.  A history shorter than a day is fitted by its trend
+    alone, and one shorter than the forecast by its mean.  Output: region, timestamp, temperature at
     ``horizon`` steps after the region's latest observation.
     """
     stats = seasonal_fit(obs, harmonics)
@@ -369,8 +411,8 @@ def point_sums(obs: DataFrame) -> DataFrame:
 
 def hourly_moments(points: DataFrame, harmonics: int = HARMONICS) -> DataFrame:
     """Sufficient statistics per (region, UTC hour) from ``point_sums``:
-    counts, first and latest time, and raw sums for the trend (x in seconds)
-    and the seasonal features, each point weighted by its readings.
+    counts, first and latest time, and raw sums of the seasonal features,
+    each point weighted by its readings.
 
     Sums add over hours, so any window of hours is a sum of these rows; the
     table has one row per region and hour, however many readings there are.
@@ -384,7 +426,6 @@ def hourly_moments(points: DataFrame, harmonics: int = HARMONICS) -> DataFrame:
         F.unix_micros("timestamp").alias("us"),
         "c",
         "sy_t",
-        x.alias("x"),
         *[f.alias(f"f{i}") for i, f in enumerate(feats)],
     )
     c = F.col("c")
@@ -393,9 +434,6 @@ def hourly_moments(points: DataFrame, harmonics: int = HARMONICS) -> DataFrame:
         F.min("us").alias("t_first"),
         F.max("us").alias("t_last"),
         F.sum("sy_t").alias("sy"),
-        F.sum(c * F.col("x")).alias("sx"),
-        F.sum(c * F.col("x") * F.col("x")).alias("sxx"),
-        F.sum(F.col("x") * F.col("sy_t")).alias("sxy"),
     ]
     aggs += [F.sum(c * F.col(f"f{i}")).alias(f"s{i}") for i in range(p)]
     aggs += [
@@ -443,6 +481,19 @@ def forecast_model_comparison(
     horizon: int = HORIZON,
     step_s: int = STEP_S,
     ridge: float = 1e-6,
+) -> DataFrame:
+    """``model_comparison`` of observations."""
+    return model_comparison(point_sums(obs), trend_hours, seasonal_hours, harmonics, horizon, step_s, ridge)
+
+
+def model_comparison(
+    points: DataFrame,
+    trend_hours: int = 6,
+    seasonal_hours: int = 48,
+    harmonics: int = HARMONICS,
+    horizon: int = HORIZON,
+    step_s: int = STEP_S,
+    ridge: float = 1e-6,
 ) -> DataFrame:
     """Rolling-origin backtest of the baseline trend (fit on the past
     ``trend_hours``) against the learned seasonal model (fit on the past
@@ -453,37 +504,13 @@ def forecast_model_comparison(
     and are scored against the mean temperature observed at exactly that
     region and time.  One row per region with a scored step.
 
-    Readings are first reduced to per-(region, timestamp) sums, from which
-    both the observed means and the hourly raw sums (``hourly_moments``)
-    derive, so the feed is parsed once; the fits are rebuilt from the hourly
-    sums over range windows, so the later work grows with region-hours
-    rather than readings.  Raw sums over a fixed time origin
-    round at about 1e-8 relative; the metric does not need more.
+    ``points`` come from ``point_sums``.  The fits are rebuilt from hourly
+    sums, so the later work grows with region-hours rather than readings.
     """
-    points = point_sums(obs)
     moments = hourly_moments(points, harmonics)
     p = 1 + 2 * harmonics
-    origins = (
-        moments.select("region", F.explode(F.sequence(F.col("hour") + 1, F.col("hour") + trend_hours)).alias("origin"))
-        .distinct()
-    )
-    trend = _window_sums(moments, trend_hours, ["n", "sx", "sxx", "sy", "sxy"], origins)
-    # Slope from raw sums; times are seconds from a fixed origin near the data,
-    # so for spreads of seconds or more the cancellation error is negligible.
-    # One distinct time (first equals last) means a flat forecast at the mean.
-    den = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(
-        F.col("t_first") < F.col("t_last"), (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / den
-    )
-    trend_fit_rows = trend.select(
-        "region",
-        "origin",
-        "t_last",
-        (F.col("sx") / F.col("n") + F.lit(_X0)).alias("x_mean"),
-        (F.col("sy") / F.col("n")).alias("y_mean"),
-        F.coalesce(slope, F.lit(0.0)).alias("slope"),
-    )
-    trend_pred = trend_predict(trend_fit_rows, ["region", "origin"], horizon, step_s).withColumnRenamed(
+    trend = trend_windows(points, trend_hours)
+    trend_pred = trend_predict(trend, ["region", "origin"], horizon, step_s).withColumnRenamed(
         "temperature", "trend"
     )
     seasonal_stats = ["n", "sy"] + [f"s{i}" for i in range(p)] + [
@@ -496,6 +523,7 @@ def forecast_model_comparison(
         "region",
         "origin",
         n.alias("n"),
+        "t_first",
         "t_last",
         (F.col("sy") / n).alias("y_mean"),
         *[m[i].alias(f"m{i}") for i in range(p)],

@@ -15,7 +15,7 @@ with the store produces the new store.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -165,6 +165,48 @@ def prediction_conflicts(stored: DataFrame) -> DataFrame:
     )
 
 
+def forecast_error_by_lead_time(decoded: DataFrame, obs: DataFrame, step_min: int = 15) -> DataFrame:
+    """Mean absolute error of predictions per region and lead time, beside
+    that of keeping the temperature last observed when the reply was sent.
+
+    ``lead_min`` is the time from ``sent_at`` to the predicted moment, rounded
+    up to whole steps.  Predictions of the past, of moments without an
+    observation, and from before a region's first observation are left out.
+    Readings are reduced to one mean per region and time first, so the window
+    that finds the last one holds a region's distinct times only.
+    """
+    text = F.when(F.col("timestamp").rlike(r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d$"), F.translate("timestamp", "T", " "))
+    predicted = decoded.where(F.col("region").isNotNull() & F.col("temperature").isNotNull()).select(
+        "region", "sent_at", F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")).alias("at"), "temperature"
+    )
+    ahead = predicted.where(F.col("at") > F.col("sent_at"))
+    observed = (
+        obs.where(F.col("region").isNotNull() & F.col("timestamp").isNotNull() & F.col("temp").isNotNull())
+        .groupBy("region", F.col("timestamp").alias("at"))
+        .agg(F.avg("temp").alias("observed"))
+    )
+    sent = ahead.select("region", F.col("sent_at").alias("at"), F.lit(None).cast("double").alias("observed"), F.lit(True).alias("is_sent"))
+    until_then = Window.partitionBy("region").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    naive = (
+        sent.distinct()
+        .unionByName(observed.withColumn("is_sent", F.lit(False)))
+        .withColumn("naive", F.last("observed", ignorenulls=True).over(until_then))
+        .where(F.col("is_sent") & F.col("naive").isNotNull())
+        .select("region", F.col("at").alias("sent_at"), "naive")
+    )
+    lead_us = F.unix_micros("at") - F.unix_micros("sent_at")
+    return (
+        ahead.join(observed, ["region", "at"])
+        .join(naive, ["region", "sent_at"])
+        .groupBy("region", (F.ceil(lead_us / F.lit(step_min * 60_000_000)) * step_min).cast("int").alias("lead_min"))
+        .agg(
+            F.count(F.lit(1)).alias("predictions"),
+            F.avg(F.abs(F.col("temperature") - F.col("observed"))).alias("mae"),
+            F.avg(F.abs(F.col("naive") - F.col("observed"))).alias("naive_mae"),
+        )
+    )
+
+
 def prediction_accuracy(stored: DataFrame, points: DataFrame) -> DataFrame:
     """Stored predictions against the mean temperature later observed at the
     same region and time text (``points``: region, ds, y)."""

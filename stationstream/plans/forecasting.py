@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationstream.operators import forecast, ingest
 from stationstream.plans.sql_views import OBSERVATIONS, with_
+from stationstream.session import run_folder
 from stationstream.sources import tables
 
 _SERIES = ["region", "timestamp", "temp"]
@@ -24,17 +25,24 @@ def forecast_per_arrival_hour(spark: SparkSession, tables_dir: str) -> DataFrame
     return forecast.forecast_per_arrival_hour(obs)
 
 
+def written_point_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic's readings summed per region and time, written because a
+    backtest reads them more than once and the feed should be parsed once."""
+    points = forecast.point_sums(ingest.observations_of(tables.feed_messages(spark, tables_dir), _SERIES))
+    out = run_folder(spark, "point_sums")
+    points.write.mode("errorifexists").parquet(out)
+    return spark.read.schema(points.schema).parquet(out)
+
+
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rolling-origin backtest of the baseline: each hour's past six hours."""
-    obs = ingest.observations_of(tables.feed_messages(spark, tables_dir), _SERIES)
-    return forecast.forecast_backtest(obs)
+    return forecast.trend_backtest(written_point_sums(spark, tables_dir))
 
 
 def forecast_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backtest of the learned seasonal model against the baseline trend on
     the same rolling origins, to choose the consumer's model per region."""
-    obs = ingest.observations_of(tables.feed_messages(spark, tables_dir), _SERIES)
-    return forecast.forecast_model_comparison(obs)
+    return forecast.model_comparison(written_point_sums(spark, tables_dir))
 
 
 def forecast_learned_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationstream.operators import acquire, ingest, monitor
+from stationstream.operators import acquire, coverage, ingest, monitor
 from stationstream.plans.sql_views import READINGS, with_
 from stationstream.sources import tables
 
@@ -34,6 +34,25 @@ def observed_feed_coverage(
     return monitor.observed_feed_coverage(tables.networks(spark, tables_dir), readings, start, end)
 
 
+def station_daily_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings expected and observed per station and day, to find silent stations."""
+    readings = ingest.explode_readings(
+        tables.feed_messages(spark, tables_dir), keep=["topic"], fields=["region_name", "lat", "lon", "data_dt"]
+    )
+    return coverage.station_daily_coverage(tables.networks(spark, tables_dir), tables.stations(spark, tables_dir), readings)
+
+
+def feed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every run of poll cycles that never reached its topic, and why."""
+    readings = ingest.explode_readings(tables.feed_messages(spark, tables_dir), keep=["topic"], fields=["data_dt"])
+    return coverage.feed_outages(
+        tables.networks(spark, tables_dir),
+        tables.stations(spark, tables_dir),
+        tables.poll_responses(spark, tables_dir),
+        readings,
+    )
+
+
 # --- DuckDB statements of what these jobs return ---------------------------
 
 _ARRIVALS = "arr AS (SELECT topic, timezone('UTC', arrival_ts) AS a FROM feed_messages)"

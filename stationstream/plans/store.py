@@ -64,6 +64,14 @@ def prediction_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def forecast_error_by_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far ahead the forecast service can be trusted, per region."""
+    return predictions.forecast_error_by_lead_time(
+        predictions.decode_forecast_replies(tables.forecast_replies(spark, tables_dir)),
+        ingest.observations_of(tables.feed_messages(spark, tables_dir), ["region", "timestamp", "temp"]),
+    )
+
+
 # --- DuckDB statements of what these jobs return ---------------------------
 
 _DOUBLE = "CASE WHEN json_type(it, '$.{f}') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN CAST(json_extract_string(it, '$.{f}') AS DOUBLE) END"

@@ -151,6 +151,24 @@ def test_model_comparison_trend_half_equals_backtest(spark, sf_odd):
         assert math.isclose(c.mae_trend, r.mae, rel_tol=1e-6)
 
 
+def test_readings_seconds_apart_give_one_trend_in_both_backtests(spark):
+    for gap in (1, 3):
+        late = T0 + dt.timedelta(minutes=45)
+        rows = [("R", late - dt.timedelta(seconds=gap), 10.0), ("R", late, 10.5), ("R", late + dt.timedelta(minutes=15), 11.0)]
+        df = obs(spark, rows)
+        backtest = forecast.forecast_backtest(df, window_hours=1).collect()[0]
+        both = forecast.forecast_model_comparison(df, trend_hours=1).collect()[0]
+        assert math.isclose(backtest.mae, abs(10.25 + 0.5 / gap * (900 + gap / 2) - 11.0), rel_tol=1e-6)
+        assert math.isclose(both.mae_trend, backtest.mae, rel_tol=1e-9)
+
+
+def test_learned_model_stays_near_a_short_history(spark):
+    rng = random.Random(9)
+    for hours in (1, 5, 20, 30):
+        rows = [("R", T0 + dt.timedelta(minutes=15 * i), 12 + rng.random()) for i in range(4 * hours)]
+        assert all(10 < r.temperature < 15 for r in forecast.forecast_learned_model(obs(spark, rows)).collect())
+
+
 def test_model_comparison_prefers_seasonal_on_daily_cycle(spark):
     rng = random.Random(2)
     rows = [
