@@ -294,10 +294,10 @@ def seasonal_fit(obs: DataFrame, harmonics: int = HARMONICS, keys: list[str] | N
 def _supported_terms(span_s: np.ndarray, n: np.ndarray, terms: int, ahead_s: float) -> np.ndarray:
     """Which terms (trend, then daily ones) each history of ``span_s`` seconds and ``n`` readings can carry.
 
-    The daily terms need a whole day.  A trend is told from them after a day
+    The daily terms need half a day.  A trend is told from them after a day
     and a half; alone, it needs a history as long as the time it is drawn out.
     """
-    daily = (span_s >= DAY_S) & (n > 2 * terms)
+    daily = (span_s >= 0.5 * DAY_S) & (n > 2 * terms)
     trend = np.where(daily, span_s >= 1.5 * DAY_S, span_s >= ahead_s)
     return np.column_stack([trend, *[daily] * (terms - 1)])
 
@@ -344,7 +344,7 @@ def forecast_learned_model(
     """Forecast each region with a trend + daily-harmonic regression.
 
     The fit is ordinary least squares on the centred normal equations, with
-    a tiny ridge term.  A history shorter than a day is fitted by its trend
+    a tiny ridge term.  A history under half a day is fitted by its trend
     alone, and one shorter than the forecast by its mean.  Output: region, timestamp, temperature at
     ``horizon`` steps after the region's latest observation.
     """
