@@ -16,15 +16,14 @@ from stationstream.llm.contamination import find_leaks
 from stationstream.llm.near_duplicates import near_duplicates
 from stationstream.llm.packing import pack_documents
 from stationstream.llm.secrets import redact_secrets
-from stationstream.llm.toxicity import score_toxicity
+from stationstream.llm.toxicity import labelled_texts, score_toxicity
 from stationstream.session import run_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are likelier clean than toxic, judged by all labels."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
-    toxic = score_toxicity(docs, labelled).where("score >= 0.5").select("doc_id")
+    toxic = score_toxicity(docs, labelled_texts(docs, labels)).where("score >= 0.5").select("doc_id")
     return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
 
 

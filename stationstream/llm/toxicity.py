@@ -167,6 +167,17 @@ def add_features(texts: DataFrame, lexicon: Lexicon, id_col: str, text_col: str)
     return kept.mapInArrow(run, f"id {kept.schema['id'].dataType.simpleString()}, features array<double>")
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
+    """The texts that a model is fitted on, about ``TEXTS_PER_CLASS`` of each class at the most.
+
+    They are chosen by id before texts are read, and only the chosen ids are
+    broadcast, so that no text is shuffled.  An id labelled both 0 and 1 is 1.
+    """
+    known = labels.where(F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.max(label_col).alias(label_col))
+    chosen = sample_per_class(known, label_col, id_col, TEXTS_PER_CLASS)
+    return documents.select(id_col, text_col).join(F.broadcast(chosen), id_col)
+
+
 def score_toxicity(documents: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
     """``score`` from 0 to 1 for every row of ``documents``, higher for texts like those labelled 1.
 
@@ -206,6 +217,5 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of every document, learned from the labels of four fifths of them."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
-    labelled = documents.select("doc_id", "text").join(labels.where(fold("doc_id", 5) != 0), "doc_id")
-    scored = score_toxicity(documents, labelled)
+    scored = score_toxicity(documents, labelled_texts(documents, labels.where(fold("doc_id", 5) != 0)))
     return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
