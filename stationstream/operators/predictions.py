@@ -110,7 +110,12 @@ def new_doc_id(region, timestamp):
 
 def apply_predictions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The store after applying incoming elements (see module doc)."""
-    by_key = reduce_incoming(incoming).withColumn("_in", F.lit(True))
+    return apply_reduced(stored, reduce_incoming(incoming))
+
+
+def apply_reduced(stored: DataFrame, by_key: DataFrame) -> DataFrame:
+    """The store after applying each key's first and last incoming element."""
+    by_key = by_key.withColumn("_in", F.lit(True))
     st = stored.withColumn("_st", F.lit(True))
     j = st.join(by_key, KEY, "full_outer")
     matched = F.col("_in").isNotNull()

@@ -152,3 +152,14 @@ def reading_schema(fields: list[str] | None = None) -> T.StructType:
         return WIRE_READING
     wanted = set(fields)
     return T.StructType([f for f in WIRE_READING.fields if f.name in wanted])
+
+FORECAST_REPLY = T.StructType(
+    [
+        T.StructField("reply_id", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("region", T.StringType()),
+        T.StructField("sent_at", T.TimestampType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]
+)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationstream.schemas import FEED_RECORD
+from stationstream.schemas import FEED_RECORD, FORECAST_REPLY
 from stationstream.session import ensure_utc
 
 _COLUMNS = ["topic", "partition", "offset", "arrival_ts", "key", "value"]
@@ -59,6 +59,13 @@ def read_envelopes(
     return reader.format(fmt).load(_stream_path(spark, path, fmt)).select(*_COLUMNS)
 
 
+def read_replies(spark: SparkSession, path: str, options: dict | None = None) -> DataFrame:
+    """Forecast replies as a stream of the files that arrive in a folder."""
+    ensure_utc(spark)
+    reader = spark.readStream.schema(FORECAST_REPLY).options(**(options or {}))
+    return reader.parquet(_stream_path(spark, path, "parquet"))
+
+
 def read_envelopes_batch(spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """The same records read once, as a batch."""
     ensure_utc(spark)

@@ -5,6 +5,7 @@ import pytest
 from stationstream.plans import consumer, forecasting, monitoring, producer, store
 from stationstream.streaming import aggregates, archive
 from stationstream.streaming import consumer as stream_consumer
+from stationstream.streaming import store as stream_store
 from tests.compare import duck_connection, duck_rows, same_rows, spark_rows
 
 PAIRS = {
@@ -54,6 +55,7 @@ PAIRS = {
         aggregates.stream_hourly_region_temperature,
         aggregates.STREAM_HOURLY_REGION_TEMPERATURE_SQL,
     ),
+    "stream_prediction_store": (stream_store.stream_prediction_store, stream_store.STREAM_PREDICTION_STORE_SQL),
     "archive_raw_messages": (archive.archive_raw_messages, archive.ARCHIVE_RAW_MESSAGES_SQL),
 }
 
