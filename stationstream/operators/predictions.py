@@ -51,10 +51,19 @@ def decode_forecast_replies(replies: DataFrame) -> DataFrame:
     index.  ``timestamp`` is the element's text as sent.
     """
     ok = replies.where(F.col("status") == 200).select(
-        "reply_id", "batch_id", "sent_at", "region", evaluated_once(parse_object(F.col("body"), _REPLY_TEXT)).alias("b")
+        "reply_id", "batch_id", "sent_at", "region", "body", evaluated_once(parse_object(F.col("body"), _REPLY_TEXT)).alias("b")
     )
     usable = F.when(F.col("b").isNotNull() & F.col(f"b.{CORRUPT}").isNull(), F.col("b.predictions"))
-    exploded = ok.select("reply_id", "batch_id", "sent_at", "region", F.posexplode(usable).alias("pos", "item"))
+    # As text, a string element that holds an object looks like one.  Only replies with a string that may begin with
+    # a brace are looked at again, for their elements' types.
+    types = F.when(
+        F.col("body").rlike(r'"(\\.|\s)*(\{|\\u007[bB])'),
+        F.transform(F.try_variant_get(F.try_parse_json("body"), "$.predictions", "array<variant>"), F.schema_of_variant),
+    )
+    items = F.when(types.isNull(), usable).otherwise(
+        F.transform(usable, lambda item, i: F.when(F.get(types, i).startswith("OBJECT"), item))
+    )
+    exploded = ok.select("reply_id", "batch_id", "sent_at", "region", F.posexplode(items).alias("pos", "item"))
     objects = exploded.where(F.ltrim(F.col("item")).startswith("{")).select(
         "reply_id",
         F.col("pos").cast("int").alias("pos"),

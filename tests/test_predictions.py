@@ -61,6 +61,16 @@ def test_decode_skips_bad_bodies_and_non_objects(spark):
         (1, 0, "a", None), (1, 2, "b", None), (4, 0, "e", 2.0)]
 
 
+def test_decode_skips_strings_that_hold_objects(spark):
+    # Made-up replies: text that looks like a prediction beside real ones.
+    real = {"timestamp": "2026-03-02 12:00:00", "temperature": 1.5}
+    bodies = [json.dumps({"predictions": [text, real]}) for text in (json.dumps(real), " \n" + json.dumps(real), "{}", "x")]
+    rows = [(i, 1, "A", dt.datetime(2026, 3, 2), 200, body) for i, body in enumerate([*bodies, bodies[0].replace("{", "\\u007b", 2).replace("\\u007b", "{", 1)])]
+    replies = spark.createDataFrame(rows, "reply_id long, batch_id long, region string, sent_at timestamp, status int, body string")
+    got = predictions.decode_forecast_replies(replies).select("reply_id", "pos", "temperature").collect()
+    assert sorted(map(tuple, got)) == [(i, 1, 1.5) for i in range(5)]
+
+
 def test_route_and_failed(spark):
     rows = [reply(1, 0, "R", []), reply(2, 0, "R", "{}", status=500), (3, 0, "R", T0, None, None)]
     df = spark.createDataFrame(rows, REPLY)
