@@ -30,8 +30,6 @@ HEAD_WORDS, CLASS_WORDS = 1024, 32
 GROUPS = 64
 #: Words with at least this share of all tokens are broadcast: at most its inverse in number.
 COMMON_SHARE = 2.0**-20
-#: One training window is taken from each stretch of this many tokens, so that every text teaches and the work follows the corpus.
-STRETCH = 512
 #: Training rounds over parts of the windows; weights are averaged after each.
 ROUNDS, LEAST_UPDATES = 3, 60
 END = w.U64(0x5EED_0000_0000_0000)
@@ -116,30 +114,27 @@ def read_vocabulary(counts: DataFrame) -> Vocabulary:
 
 
 def training_windows(texts: DataFrame, vocabulary) -> DataFrame:
-    """Windows of model tokens from every text, each beginning with the token before it."""
+    """All model tokens of every text in consecutive windows, each beginning with the token before it; a text's last window is padded."""
     size = r.TRAIN_STEPS + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = vocabulary.value
+        known, done = vocabulary.value, TaskContext.get().partitionId()
         for batch in batches:
             for _, data, offsets in w.chunks(batch.column(0)):
                 keys, first = word_keys(data, offsets)
-                tokens = np.insert(known.lookup(keys)[1], first[:-1], known.shape.start)
+                tokens = np.insert(known.lookup(keys)[1], first[:-1], known.shape.start).astype(np.int16)
                 first = first + np.arange(len(first))
-                lengths = np.diff(first)
-                n = np.where(lengths >= size, -(-lengths // STRETCH), 0)
+                n = -(-(np.diff(first) - 1) // r.TRAIN_STEPS)
                 text = np.repeat(np.arange(len(n)), n)
                 nth = np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)
-                # The first window begins with its text; others somewhere in their stretch.
-                room = np.minimum(STRETCH, lengths[text] - nth * STRETCH) - size
-                shift = np.where(nth > 0, w.mix((first[text] + nth).astype(w.U64)) % np.maximum(room, 1).astype(w.U64), 0).astype(np.int64)
-                at = first[text] + np.minimum(nth * STRETCH + shift, lengths[text] - size)
-                windows = tokens[at[:, None] + np.arange(size)]
-                part = np.arange(len(at)) % ROUNDS
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * size, pa.int32()), pa.array(windows.ravel().astype(np.int32)))
+                at = (first[text] + nth * r.TRAIN_STEPS)[:, None] + np.arange(size)
+                windows = np.where(at < first[text + 1][:, None], tokens[np.minimum(at, len(tokens) - 1)], np.int16(r.PADDING))
+                part = (done + np.arange(len(at))) % ROUNDS
+                done += len(at)
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * size, pa.int32()), pa.array(windows.ravel()))
                 yield pa.RecordBatch.from_arrays([pa.array(part), lists], names=["part", "tokens"])
 
-    return texts.mapInArrow(run, "part long, tokens array<int>")
+    return texts.mapInArrow(run, "part long, tokens array<short>")
 
 
 def train_recurrent(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
@@ -147,7 +142,7 @@ def train_recurrent(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     spark, shape = texts.sparkSession, vocabulary.shape
     folder = run_folder(spark, "language-model")
     training_windows(texts, spark.sparkContext.broadcast(vocabulary)).write.partitionBy("part").parquet(folder)
-    windows, weights = spark.read.schema("tokens array<int>, part long").parquet(folder), r.initial_weights(shape, np.append(vocabulary.head_counts, vocabulary.group_tokens))
+    windows, weights = spark.read.schema("tokens array<short>, part long").parquet(folder), r.initial_weights(shape, np.append(vocabulary.head_counts, vocabulary.group_tokens))
     for part in range(ROUNDS):
         start = spark.sparkContext.broadcast(weights)
 

@@ -16,6 +16,8 @@ import numpy as np
 HIDDEN = 16
 #: Steps of a training window, and of a scoring window.
 TRAIN_STEPS, SCORE_STEPS = 32, 32
+#: Fills a training window after its text's end; nothing is learned from it.
+PADDING = -1
 MAX_LANES = 1024
 MAX_PASSES = 5
 
@@ -110,7 +112,7 @@ def outputs(w: dict[str, np.ndarray], shape: Shape, states: np.ndarray, targets:
 
 
 def gradient(w: dict[str, np.ndarray], shape: Shape, windows: np.ndarray, grads: dict[str, np.ndarray]) -> None:
-    """Adds the loss gradient over windows (one a row, first token read only) to ``grads``, backwards through all their steps."""
+    """Adds the loss gradient over windows (one a row, first token read only) to ``grads``, backwards through all their steps; padding adds nothing."""
     state, tape, states = np.zeros((len(windows), HIDDEN), np.float32), [], []
     steps = windows.shape[1] - 1
     for t in range(steps):
@@ -118,19 +120,25 @@ def gradient(w: dict[str, np.ndarray], shape: Shape, windows: np.ndarray, grads:
         state, *gates = step(w, state, windows[:, t])
         tape.append((before, *gates))
         states.append(state)
-    _, by_state = outputs(w, shape, np.concatenate(states), windows[:, 1:].T.ravel(), grads)
-    by_state, later = by_state.reshape(steps, len(windows), HIDDEN), np.zeros_like(state)
+    targets = windows[:, 1:].T.ravel()
+    real = np.flatnonzero(targets != PADDING)
+    by_state, later = np.zeros((len(targets), HIDDEN), np.float32), np.zeros_like(state)
+    by_state[real] = outputs(w, shape, np.concatenate(states)[real], targets[real], grads)[1]
+    by_state, by_input = by_state.reshape(steps, len(windows), HIDDEN), np.empty((steps, len(windows), 3 * HIDDEN), np.float32)
     for t in reversed(range(steps)):
         before, keep, reset, fresh, back = tape[t]
         later = later + by_state[t]
         to_fresh = later * (1 - keep) * (1 - fresh * fresh)
         to_keep = later * (before - fresh) * keep * (1 - keep)
         to_reset = to_fresh * back * reset * (1 - reset)
-        to_inputs = np.concatenate([to_keep, to_reset, to_fresh], 1)
+        by_input[t] = np.concatenate([to_keep, to_reset, to_fresh], 1)
         to_back = np.concatenate([to_keep, to_reset, to_fresh * reset], 1)
-        np.add.at(grads["inputs"], windows[:, t], to_inputs)
         grads["back"] += before.T @ to_back
         later = later * keep + to_back @ w["back"].T
+    read = windows[:, :-1].T.ravel()
+    order = np.argsort(read, kind="stable")
+    begins = np.flatnonzero(np.diff(read[order], prepend=PADDING - 1))
+    grads["inputs"][read[order[begins]]] += np.add.reduceat(by_input.reshape(len(read), -1)[order], begins)
 
 
 def train(weights: np.ndarray, shape: Shape, windows: np.ndarray, least_updates: int, batch: int = 64, rate: float = 0.01) -> np.ndarray:
@@ -144,7 +152,7 @@ def train(weights: np.ndarray, shape: Shape, windows: np.ndarray, least_updates:
         for at in range(0, len(order), batch):
             own, flat = windows[order[at:at + batch]], np.zeros_like(weights)
             gradient(unpack(weights, shape), shape, own, unpack(flat, shape))
-            flat /= own.size
+            flat /= np.count_nonzero(own[:, 1:] != PADDING)
             done += 1
             mean += 0.1 * (flat - mean)
             square += 0.01 * (flat * flat - square)
