@@ -16,12 +16,20 @@ from pyspark.sql import functions as F
 
 from stationstream.session import path_exists, run_folder
 
+#: What may stand between the lines of a key, also where the key is quoted in source code.
+_BREAK = r"""(?:[\s"'>,+]|\\[nr])*+"""
+#: A private key up to its END line, or without one as far as its headers and base64 lines go.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:"
+    r"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]{0,20}PRIVATE KEY-----|"
+    rf"(?:{_BREAK}(?:Proc-Type|DEK-Info):\x20*+[^\s\\]++)*+(?:{_BREAK}[A-Za-z0-9+/]{{16,}}+={{0,2}}+)*+"
+    rf"""(?:{_BREAK}[A-Za-z0-9+/]++(?:={{1,2}}+|(?=["',]*+(?:[\r\n]|\\[nr]|\z))))?+)""")
 #: Kind: pattern, group whose length counts, its least length.  A match that is too short still takes up its text.
 RULES = {
     "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]+", 0, 24),
-    "private_key": (r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", 0, 1),
+    "private_key": (PRIVATE_KEY, 0, 1),
     "web_token": (r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 1),
     "service_token": (r"(?:gh[opsur]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35})", 0, 1),
     "url_password": (r"[a-z][a-z0-9+.-]{1,10}://[^\s/:@]{1,64}:[^\s/:@]{1,64}@", 0, 1),
@@ -30,7 +38,7 @@ RULES = {
 ANY_RULE = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}|-----BEGIN |eyJ[A-Za-z0-9_-]{8}|"""
             r"gh[opsur]_[A-Za-z0-9]{36}|xox[abprs]-|AIza[A-Za-z0-9_-]{35}|://[^\s/:@]{1,64}:[^\s/:@]{1,64}@")
 #: Name of these rules in the ledger; a change to any of them needs a new one.
-RULES_VERSION = "1"
+RULES_VERSION = "2"
 BASE_KINDS = ("assign", "access", "hex")
 SPANS = "array<struct<start: int, kind: int, end: int>>"
 
