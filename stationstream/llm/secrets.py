@@ -32,13 +32,13 @@ RULES = {
     "private_key": (PRIVATE_KEY, 0, 1),
     "web_token": (r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 1),
     "service_token": (r"(?:gh[opsur]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35})", 0, 1),
-    "url_password": (r"[a-z][a-z0-9+.-]{1,10}://[^\s/:@]{1,64}:[^\s/:@]{1,64}@", 0, 1),
+    "url_password": (r"[a-z][a-z0-9+.-]{1,10}://[^\s/:@]++:[^\s/:@]++@", 0, 1),
 }
 #: What a text must hold for any rule to match; texts without it are done after one pass.
 ANY_RULE = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}|-----BEGIN |eyJ[A-Za-z0-9_-]{8}|"""
-            r"gh[opsur]_[A-Za-z0-9]{36}|xox[abprs]-|AIza[A-Za-z0-9_-]{35}|://[^\s/:@]{1,64}:[^\s/:@]{1,64}@")
+            r"gh[opsur]_[A-Za-z0-9]{36}|xox[abprs]-|AIza[A-Za-z0-9_-]{35}|://[^\s/:@]++:[^\s/:@]++@")
 #: Name of these rules in the ledger; a change to any of them needs a new one.
-RULES_VERSION = "2"
+RULES_VERSION = "3"
 BASE_KINDS = ("assign", "access", "hex")
 SPANS = "array<struct<start: int, kind: int, end: int>>"
 
