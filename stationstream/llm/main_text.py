@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style title textarea noscript iframe template xmp".split())
-DROPPED = RAW | frozenset("head nav header footer aside form button select svg object dialog menu".split())
+DROPPED = RAW | frozenset("head nav header footer aside button select svg object dialog menu".split())
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup "
                    "time tt u var wbr".split())
 #: Open elements that a new one of the same kind ends.
@@ -35,6 +36,7 @@ FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|comments?|commentlist|respond|disqus|repl(?:y|ies)|sidebar|widgets?|menu|nav\w*|"
     r"breadcrumbs?|footer|header|masthead|cookies?|consent|gdpr|notices?|alert|newsletter|subscri\w*|share|sharing|social|related|popup|modal|"
     r"overlay|login|signup|search|pagination|pager|complementary|contentinfo)(?:$|[\s_-])", re.I)
+COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|commentlist|respond|disqus|repl(?:y|ies))(?:$|[\s_-])", re.I)
 NEVER_FURNITURE = frozenset(["html", "body", "main", "article"])
 WEIGHT = {"article": 25, "main": 10, "div": 5, "section": 5, "pre": 3, "td": 3, "blockquote": 3, "ul": -3, "ol": -3, "dl": -3, "address": -3}
 #: Share of the best element's points that brings a sibling in.
@@ -46,6 +48,7 @@ class _Page:
 
     def __init__(self, source: str):
         self.parent, self.tag, self.dropped = [-1], ["html"], [False]
+        self.named: dict[int, str] = {}  # elements that are furniture unless they wrap the article, and their names
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
         self.stack, self.pieces, self.links = [0], [], 0
         at = 0
@@ -66,6 +69,38 @@ class _Page:
                 self.stack.pop()
         self.add_text(source[at:])
         self.end_block()
+        if self.named:
+            self.drop_furniture()
+
+    def above(self, at: int) -> Iterator[int]:
+        """The element and all around it."""
+        while at >= 0:
+            yield at
+            at = self.parent[at]
+
+    def drop_furniture(self) -> None:
+        """Leave out the blocks in named elements and forms, except where one of these wraps the article.
+
+        It does if it holds ``<main>``, an ``<article>`` longer than all text
+        outside furniture, or most of the page's text.  The last says nothing
+        of comments, which are often longer than what they are about, nor of
+        elements beside a ``<main>`` or ``<article>``.
+        """
+        inside: dict[int, int] = {}
+        for at, text, linked in self.blocks:
+            for i in self.above(at):
+                inside[i] = inside.get(i, 0) + len(text) - linked
+        marked = [i for i in inside if self.tag[i] == "main" or self.tag[i] == "article" and not any(x in self.named for x in self.above(i))]
+        wraps = {i for at in marked for i in self.above(at)}
+        for i, name in self.named.items():
+            if 2 * inside.get(i, 0) > inside.get(0, 0) and not COMMENTS.search(name) and (not marked or i in wraps or any(x in marked for x in self.above(i))):
+                wraps.add(i)
+        outside = lambda at: not any(i in self.named and i not in wraps for i in self.above(at))
+        free = sum(len(text) - linked for at, text, linked in self.blocks if outside(at))
+        longest = max((i for i in inside if self.tag[i] == "article"), key=inside.get, default=0)
+        if longest and inside[longest] > free:
+            wraps.update(self.above(longest))
+        self.blocks = [block for block in self.blocks if outside(block[0])]
 
     def add_text(self, text: str) -> None:
         if text and not self.dropped[self.stack[-1]]:
@@ -93,7 +128,10 @@ class _Page:
         named = " ".join("".join(x) for x in NAMES.findall(attributes)) if name not in NEVER_FURNITURE else ""
         self.parent.append(self.stack[-1])
         self.tag.append(name)
-        self.dropped.append(self.dropped[self.stack[-1]] or name in DROPPED or bool(named and FURNITURE.search(named)))
+        furniture = name == "form" or bool(named and FURNITURE.search(named))
+        self.dropped.append(self.dropped[self.stack[-1]] or name in DROPPED or furniture and name in INLINE)
+        if furniture and not self.dropped[-1]:
+            self.named[len(self.tag) - 1] = named
         self.stack.append(len(self.tag) - 1)
 
     def close_before(self, name: str) -> None:

@@ -14,6 +14,10 @@ PAGES = [
     (f"<div class='sidebar'><p>{LONG}</p></div><div id=main><p>{LONG}</p><form>Name</form><div class='ad'>Buy</div><p>End, really.</p></div>", f"{LONG.strip()}\nEnd, really."),
     (f"<script>var a='<p>{LONG}</p>'</script><div><p>{LONG}</p></div><div class=comments><p>{LONG}</p></div><div cla", LONG.strip()),
     ("<article><p>Short.</p></article>", "Short."),
+    (f"<div class='has-sidebar'><article><p>{LONG}</p></article><div class='sidebar'><p>Buy</p></div></div>", LONG.strip()),
+    (f"<div id='content-sidebar-wrap'><main><p>Short.</p></main></div><div class='related'><p>{LONG}</p></div>", "Short."),
+    (f"<form><div class='menu'>Home</div><div><p>{LONG}</p></div><div class='comments'><article><p>Nice.</p></article></div></form>", LONG.strip()),
+    (f"<div><p>{LONG}</p></div><div class='comments'><p>{LONG}</p><p>{LONG}</p></div>", LONG.strip()),
 ]
 
 
