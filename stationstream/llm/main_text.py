@@ -3,7 +3,7 @@
 Every paragraph passes points for its length and its commas to the elements
 around it, fewer to farther ones, and an element's points are discounted by
 the share of its text that is links.  The element with most points is the
-article, together with siblings that read alike; menus, forms, adverts and
+article, together with the headings and texts beside it; menus, forms, adverts and
 the like are left out wherever they stand.
 """
 
@@ -41,6 +41,8 @@ NEVER_FURNITURE = frozenset(["html", "body", "main", "article"])
 WEIGHT = {"article": 25, "main": 10, "div": 5, "section": 5, "pre": 3, "td": 3, "blockquote": 3, "ul": -3, "ol": -3, "dl": -3, "address": -3}
 #: Share of the best element's points that brings a sibling in.
 SIBLING_SHARE = 0.2
+#: Share of links in its text up to which any sibling of the best element comes in.
+FEW_LINKS = 0.25
 
 
 class _Page:
@@ -78,6 +80,15 @@ class _Page:
             yield at
             at = self.parent[at]
 
+    def part_of(self, at: int, around: int) -> int | None:
+        """The child of ``around`` that holds the element, ``around`` for itself, or None outside it."""
+        part = at
+        for i in self.above(at):
+            if i == around:
+                return part
+            part = i
+        return None
+
     def drop_furniture(self) -> None:
         """Leave out the blocks in named elements and forms, except where one of these wraps the article.
 
@@ -181,10 +192,22 @@ def main_text(source: str | None) -> str:
             best = at
             break
         at = page.parent[at]
+    while page.tag[best] != "article" and page.parent[best] >= 0 and chars[page.parent[best]] == chars[best]:  # a mere shell
+        best = page.parent[best]
     around = page.parent[best]
     kept = {best} | {at for at, x in score.items() if page.parent[at] == around and around >= 0 and x >= max(10, SIBLING_SHARE * score[best])}
+    if page.tag[best] != "article" and around >= 0:
+        beside: dict[int, tuple[int, int]] = {}
+        for at, text, linked in page.blocks:
+            if (part := page.part_of(at, around)) is not None:
+                n, in_links = beside.get(part, (0, 0))
+                beside[part] = n + len(text), in_links + linked
+        kept |= {part for part, (n, in_links) in beside.items() if part != around and in_links <= FEW_LINKS * n}
     lines = []
-    for at, text, _ in page.blocks:
+    for at, text, linked in page.blocks:
+        if at == around and page.tag[best] != "article" and linked <= FEW_LINKS * len(text):
+            lines.append(text)
+            continue
         while at >= 0 and at not in kept:
             at = page.parent[at]
         if at >= 0:

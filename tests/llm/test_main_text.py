@@ -18,6 +18,9 @@ PAGES = [
     (f"<div id='content-sidebar-wrap'><main><p>Short.</p></main></div><div class='related'><p>{LONG}</p></div>", "Short."),
     (f"<form><div class='menu'>Home</div><div><p>{LONG}</p></div><div class='comments'><article><p>Nice.</p></article></div></form>", LONG.strip()),
     (f"<div><p>{LONG}</p></div><div class='comments'><p>{LONG}</p><p>{LONG}</p></div>", LONG.strip()),
+    (f"<div><h1>Title</h1><p>Intro</p><div>{LONG}</div></div>", f"Title\nIntro\n{LONG.strip()}"),
+    (f"<div><h1>Title</h1>Loose<section><div><p>{LONG}<p>{LONG}</div></section><section><p>Short end.</p></section><ul><li><a href='/'>Home</a></ul></div>",
+     f"Title\nLoose\n{LONG.strip()}\n{LONG.strip()}\nShort end."),
 ]
 
 
