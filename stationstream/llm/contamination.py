@@ -4,11 +4,14 @@ An item may differ from its copy in a document by a few edits.  Cut into one
 piece more than that, at least one piece of it is left whole wherever it was
 copied, so exact hits of all pieces, found in one pass over a text, give
 every place worth a look.  There, Myers' bit-parallel algorithm computes the
-edit distance of the whole item.
+edit distance of the whole item.  Items too short for an edit must occur as
+they are, as whole words.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 from functools import reduce
 
@@ -21,8 +24,8 @@ from stationstream.session import ship_package
 
 #: Edits allowed for each character of an item.
 EDIT_RATE = 0.05
-#: Shorter items occur by chance and are not looked for.
-MIN_WORDS = 5
+#: Characters of scripts that put no space between words, where a word may begin and end anywhere.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 #: Characters of benchmark text that are searched for at once.
 BLOCK_CHARS = 4_000_000
 
@@ -32,6 +35,12 @@ def normalized(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+def splits_word(text: str, at: int) -> bool:
+    """Whether the place before ``text[at]`` lies within a word."""
+    around = text[at - 1:at + 1] if at else ""
+    return len(around) == 2 and all(unicodedata.category(c)[0] in "LMN" and not UNSPACED.match(c) for c in around)
+
+
 def best_match(item: str, text: str, start: int, end: int) -> tuple[int, int]:
     """The least edit distance between the item and any part of ``text[start:end]``, and where the first such part ends."""
     last, full = 1 << (len(item) - 1), (1 << len(item)) - 1
@@ -75,9 +84,15 @@ class ItemSearch:
         if not self.items:
             return
         begins: dict[int, list[int]] = {}
+        exact: dict[int, int] = {}
         for last, places in self.automaton.iter(text):
             for n, offset in places:
-                begins.setdefault(n, []).append(last + 1 - offset)
+                if self.items[n][2]:
+                    begins.setdefault(n, []).append(last + 1 - offset)
+                elif n not in exact and not splits_word(text, last + 1 - offset) and not splits_word(text, last + 1):
+                    exact[n] = last + 1
+        for n, end in exact.items():
+            yield self.items[n][0], 0, end
         for n, starts in begins.items():
             key, item, edits = self.items[n]
             done = None
@@ -99,7 +114,7 @@ def item_blocks(benchmark: DataFrame, item_col: str, text_col: str, block_chars:
     blocks = -(-chars // block_chars)
     for block in range(blocks):
         items = [(r["item"], normalized(r["text"])) for r in rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()]
-        yield [x for x in items if len(x[1].split()) >= MIN_WORDS]
+        yield [x for x in items if x[1]]
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
@@ -107,8 +122,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     """``id``, ``item_id``, ``edits`` and ``end`` (in the normalized text) for every item that a row's text holds.
 
     An item counts if at most ``edit_rate`` of its characters would have to
-    change; case and the amount of white space do not matter.  Null texts and
-    items hold nothing, nor do items under five words.  A benchmark is read in
+    change; case and the amount of white space do not matter.  One too short for
+    that counts where it stands unchanged as whole words.  Null texts hold
+    nothing, and null or empty items are in none.  A benchmark is read in
     blocks, each against all documents.
     """
     spark = documents.sparkSession
