@@ -1,14 +1,12 @@
 """Removal of passages that an earlier document already has.
 
-Documents are parsed relative to one another, as Lempel-Ziv coding parses a
-text relative to a reference.  Each document's word windows fall into
-reference blocks, cut where the least hash of a few words changes, so that
-equal passages are cut alike wherever they stand.  An index of all blocks
-tells which occur in several documents.  Only in these does each document
-look for factors: runs of words whose every window starts in a document with
-a smaller id.  The windows at a factor's end are looked up too, so that a
-factor which begins inside another is not missed, and the words of all
-factors are removed.
+A passage is repeated if each of its word windows also stands in a document
+with a smaller id.  Each document's windows fall into blocks, cut where the
+least hash of a few words changes, so that equal passages are cut alike
+wherever they stand.  An index of all blocks tells which occur in several
+documents.  Only in these is every single window looked up, so that none is
+missed where passages overlap, and the words of all repeated windows are
+removed.
 """
 
 from __future__ import annotations
