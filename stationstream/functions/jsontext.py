@@ -7,16 +7,18 @@ null while its neighbours survive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationstream.schemas import JSON_OPTIONS
 
-# Permissive parsing keeps a row of nulls for text that is not a JSON object
-# (arrays, scalars, invalid or truncated text) and puts the text itself in
-# the corrupt-record field; for a genuine object that field stays null.
-CORRUPT = "_corrupt_record"
+# The parser ignores what follows a complete value.  A text is therefore parsed
+# as the first element of a list that ends in the text's own hash: only if the
+# text is exactly one value is that hash the second and last element.
+SEAL = "_seal"
 
 
 def text_of(value: Column | str) -> Column:
@@ -30,25 +32,48 @@ def parse_json(text: Column | str, schema: T.DataType) -> Column:
     return F.from_json(c, schema, JSON_OPTIONS)
 
 
+def _bound(use: Callable[[Column], Column], **values: Column) -> Column:
+    """``use`` of a struct of ``values``, each evaluated once, however often it is used."""
+    named = F.struct(*[value.alias(name) for name, value in values.items()])
+    return F.get(F.transform(F.array(named), use), F.lit(0))
+
+
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _sealed(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(SEAL, T.StringType())])
+
+
+def parse_objects(text: Column | str, schema: T.StructType) -> Column:
+    """Text that is one JSON array of objects and nulls, or one object, as an array of structs; null for any other text.
+
+    The structs have a last field of their own, ``_seal``.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+    bare = c.rlike(r"^\s*\{")
+    array = F.when(bare, F.concat(F.lit("["), c, F.lit("]"))).otherwise(c)
+    both = parse_json(F.concat(F.lit("["), array, F.lit(f',[{{"{SEAL}":"'), _seal(c), F.lit('"}]]')), T.ArrayType(T.ArrayType(_sealed(schema))))
+    # Between the brackets put around an object, a second one would pass too.
+    whole = lambda p: (F.size(p["both"]) == 2) & (p["both"][1][0][SEAL] == p["seal"]) & (~p["bare"] | (F.size(p["both"][0]) == 1))
+    return _bound(lambda p: F.when(whole(p), p["both"][0]), both=both, seal=_seal(c), bare=bare)
+
+
 def parse_object(text: Column | str, schema: T.StructType) -> Column:
-    """Parse text that should be a JSON object; the result carries a
-    ``_corrupt_record`` field that is null exactly when it is one.  Use only
-    schemas whose fields cannot mismatch (strings, arrays of strings), since
-    a type mismatch also marks the record."""
+    """Text that is one JSON object as a struct with a last field ``_seal`` of its own; null for any other text."""
     c = F.col(text) if isinstance(text, str) else text
-    full = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    return F.from_json(c, full, {**JSON_OPTIONS, "columnNameOfCorruptRecord": CORRUPT})
+    both = parse_json(F.concat(F.lit("["), c, F.lit(f',{{"{SEAL}":"'), _seal(c), F.lit('"}]')), T.ArrayType(_sealed(schema)))
+    whole = lambda p: (F.size(p["both"]) == 2) & (p["both"][1][SEAL] == p["seal"])
+    return _bound(lambda p: F.when(whole(p), p["both"][0]), both=both, seal=_seal(c))
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when the text is one JSON object and nothing else, false otherwise (never null).
-
-    The parser ignores what follows a complete value.  Between brackets, text
-    after the object is an error or a second element.
-    """
+    """True when the text is one JSON object and nothing else, false otherwise (never null)."""
     c = F.col(text) if isinstance(text, str) else text
-    listed = parse_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(T.StringType()))
-    return F.coalesce(c.rlike(r"^\s*\{") & (F.size(listed) == 1) & listed[0].isNotNull(), F.lit(False))
+    both = parse_json(F.concat(F.lit("["), c, F.lit(',"'), _seal(c), F.lit('"]')), T.ArrayType(T.StringType()))
+    whole = _bound(lambda p: (F.size(p["both"]) == 2) & (p["both"][1] == p["seal"]), both=both, seal=_seal(c))
+    return F.coalesce(c.rlike(r"^\s*\{") & whole, F.lit(False))
 
 
 def last_non_null(values: Column) -> Column:

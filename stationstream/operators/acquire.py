@@ -221,7 +221,10 @@ def cycle_completeness_report(
     responses: DataFrame, stations: DataFrame, networks: DataFrame, chosen: DataFrame | None = None
 ) -> DataFrame:
     """Per (network, cycle) in the responses: expected, ok, failed and
-    missing requests, complete stations, and whether it is published."""
+    missing requests, complete stations, and whether it is published.
+
+    A cycle is published if it is complete and any request was expected at all.
+    """
     cycles = responses.select("network_id", "cycle_epoch").distinct()
     n_stations = stations.groupBy("network_id").agg(F.count(F.lit(1)).alias("n_stations"))
     lags = network_lags(networks).select("network_id", "n_lags")
@@ -254,7 +257,7 @@ def cycle_completeness_report(
         (got - oks).cast("int").alias("failed"),
         (ns * nl - got).cast("int").alias("missing"),
         complete.cast("int").alias("complete_stations"),
-        (complete == ns).alias("accepted"),
+        ((complete == ns) & (ns * nl > 0)).alias("accepted"),
     )
 
 

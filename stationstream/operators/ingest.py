@@ -3,8 +3,8 @@
 A record's value is a UTF-8 JSON array of flat readings.  It is decoded and
 parsed in one ``from_json`` call inside one generator, so the parse runs
 once per record (splitting parse and explode into two steps makes Catalyst
-evaluate the parse several times).  Parsing is permissive: invalid JSON,
-null and ``[]`` give no rows; a bare object is a one-element array; a null
+evaluate the parse several times).  Parsing is permissive: null, ``[]`` and
+text that is not exactly one valid JSON value give no rows; a bare object is a one-element array; a null
 element is an all-null row; an array holding any other non-object element
 gives no rows; a field whose value does not fit its type is null.
 """
@@ -13,9 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from stationstream.functions.jsontext import parse_json, text_of
+from stationstream.functions.jsontext import parse_objects, text_of
 from stationstream.functions.times import utc_text
 from stationstream.schemas import (
     OBSERVATION_COLUMNS,
@@ -34,8 +33,7 @@ def decode_messages(records: DataFrame) -> DataFrame:
 
 def parsed_envelope(value: Column | str = "value", fields: list[str] | None = None) -> Column:
     """The envelope parsed as an array of readings (null when unusable)."""
-    schema = T.ArrayType(reading_schema(fields), True)
-    return parse_json(text_of(value), schema)
+    return parse_objects(text_of(value), reading_schema(fields))
 
 
 def explode_readings(

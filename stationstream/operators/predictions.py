@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stationstream.functions.jsontext import CORRUPT, evaluated_once, parse_json, parse_object
+from stationstream.functions.jsontext import evaluated_once, parse_json, parse_object
 from stationstream.schemas import PREDICTION_ITEM
 
 KEY = ["region", "timestamp"]
@@ -53,7 +53,7 @@ def decode_forecast_replies(replies: DataFrame) -> DataFrame:
     ok = replies.where(F.col("status") == 200).select(
         "reply_id", "batch_id", "sent_at", "region", "body", evaluated_once(parse_object(F.col("body"), _REPLY_TEXT)).alias("b")
     )
-    usable = F.when(F.col("b").isNotNull() & F.col(f"b.{CORRUPT}").isNull(), F.col("b.predictions"))
+    usable = F.col("b.predictions")
     # As text, a string element that holds an object looks like one.  Only replies with a string that may begin with
     # a brace are looked at again, for their elements' types.
     types = F.when(

@@ -186,7 +186,7 @@ SELECT c.network_id, c.cycle_epoch,
        CAST(coalesce(p.expected, 0) AS INTEGER) AS expected, CAST(coalesce(p.ok, 0) AS INTEGER) AS ok,
        CAST(coalesce(p.failed, 0) AS INTEGER) AS failed, CAST(coalesce(p.missing, 0) AS INTEGER) AS missing,
        CAST(coalesce(k.k, n.n, 0) AS INTEGER) AS complete_stations,
-       coalesce(k.k, n.n, 0) = coalesce(n.n, 0) AS accepted
+       coalesce(k.k, n.n, 0) = coalesce(n.n, 0) AND coalesce(p.expected, 0) > 0 AS accepted
 FROM cycles c
 LEFT JOIN per_cycle p USING (network_id, cycle_epoch)
 LEFT JOIN complete k USING (network_id, cycle_epoch)
