@@ -40,3 +40,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = after
     roots = edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionAll(roots)
+
+
+def joined_by_key(rows: DataFrame, values: DataFrame, key: str, share: int = 1000) -> DataFrame:
+    """``rows`` with the values of their key; ``values`` has one row for each key of the rows, and in ``n`` how many rows have it.
+
+    Keys that hold over one in ``share`` of all rows are joined by broadcast:
+    there are fewer than ``share`` of them.  Only rows with other keys are
+    shuffled by key, so that no task gets the rows of a frequent one.
+    """
+    total = values.agg(F.sum("n")).first()[0] or 0
+    frequent = F.col("n") * share > total
+    often = F.broadcast(values.where(frequent).drop("n"))
+    rare = rows.join(often.select(key), key, "left_anti").join(values.where(~frequent).drop("n"), key)
+    return rows.join(often, key).unionByName(rare)
