@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,27 @@ def drain(query: StreamingQuery, timeout_s: float = 1800.0) -> None:
         raise query.exception()
 
 
+def stop_when_idle(query: StreamingQuery, timeout_s: float = 1800.0) -> None:
+    """Stop a query after its first micro-batch without input; raise its error.
+
+    A query with timers runs micro-batches for ever, so neither an
+    ``availableNow`` trigger nor ``processAllAvailable`` ends it.
+    """
+    deadline = time.monotonic() + timeout_s
+    try:
+        while query.isActive:
+            # Between two triggers, so that no micro-batch is broken off.
+            if not query.status["isTriggerActive"] and any(progress["numInputRows"] == 0 for progress in query.recentProgress):
+                return
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"stream {query.name or query.id} still has input after {timeout_s}s")
+            time.sleep(0.05)
+        if query.exception() is not None:
+            raise query.exception()
+    finally:
+        query.stop()
+
+
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """All micro-batch partitions of a sink, with their ``batch_id``."""
     reader = spark.read

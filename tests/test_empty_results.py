@@ -12,7 +12,7 @@ from stationstream.operators import acquire, coverage, ingest, predictions, qual
 from stationstream.plans import consumer, producer
 from stationstream.schemas import FEED_RECORD, FORECAST_REPLY
 from stationstream.streaming import aggregates, alerts
-from stationstream.streaming.runner import drain
+from stationstream.streaming.runner import drain, stop_when_idle
 from stationstream.sources.topic import read_envelopes
 
 RESPONSES = (
@@ -121,6 +121,6 @@ def test_records_hours_late_are_counted(spark, scratch):
 
 def test_a_topic_behind_the_others_keeps_the_alerts_running(spark, scratch):
     stream = records(spark, f"{scratch}/in", [[("a", 0), ("a", 10)], [("a", 200), ("a", 210)], [("b", 0), ("b", 21), ("b", 41), ("b", 205)]])
-    drain(alerts.start_stale_feed_alerts(stream, f"{scratch}/out", f"{scratch}/cp"))
+    stop_when_idle(alerts.start_stale_feed_alerts(stream, f"{scratch}/out", f"{scratch}/cp", every="1 second"), 120)
     got = sorted((r.topic, r.silent_s / 60, r.detected_by) for r in alerts.read_alerts(spark, f"{scratch}/out").collect())
     assert got == [("a", 190, "arrival"), ("b", 21, "arrival"), ("b", 164, "arrival")]

@@ -10,7 +10,7 @@ from stationstream.sources import tables
 from stationstream.sources.topic import read_envelopes
 from stationstream.streaming import aggregates, alerts, archive
 from stationstream.streaming import consumer as sc
-from stationstream.streaming.runner import drain, read_batches, start
+from stationstream.streaming.runner import drain, read_batches, start, stop_when_idle
 from tests.compare import same_rows
 
 
@@ -118,7 +118,7 @@ def test_aggregates_over_many_batches_equal_batch(spark, sf_odd, scratch):
 
 def test_silence_alerts_raise_once_per_gap(spark, sf_small, scratch):
     split_feed(sf_small, f"{scratch}/src", 3)
-    drain(alerts.start_stale_feed_alerts(stream(spark, f"{scratch}/src"), f"{scratch}/alerts", f"{scratch}/cp"))
+    stop_when_idle(alerts.start_stale_feed_alerts(stream(spark, f"{scratch}/src"), f"{scratch}/alerts", f"{scratch}/cp", every="1 second"), 120)
     got = alerts.read_alerts(spark, f"{scratch}/alerts").collect()
     keys = [(r.topic, r.last_seen) for r in got]
     assert len(keys) == len(set(keys))
