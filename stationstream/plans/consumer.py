@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationstream.functions.times import utc_day
 from stationstream.operators import forecast, ingest, quality, summaries
 from stationstream.schemas import OBSERVATION_COLUMNS, READING_KEY, RECORD_KEY
 from stationstream.plans.sql_views import (
@@ -18,7 +17,8 @@ from stationstream.plans.sql_views import (
     with_,
 )
 from stationstream.session import run_folder
-from stationstream.sinks.tables import read_back, write_partitions
+from stationstream.sinks.tables import read_back
+from stationstream.sinks.versions import day_name, extend_table, read_version
 from stationstream.sources import tables
 
 OBSERVATION_TABLE_COLUMNS = READING_KEY + ["arrival_ts"] + OBSERVATION_COLUMNS
@@ -34,19 +34,15 @@ def parse_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.parse_envelopes(tables.feed_messages(spark, tables_dir))
 
 
-def write_weather_table(obs: DataFrame, path: str) -> None:
-    """Append observations to the weather table, one partition per arrival
-    date; rewriting a date replaces that date only."""
-    write_partitions(obs.withColumn("arrival_date", utc_day("arrival_ts")), path, ["arrival_date"])
-
-
-def ingest_weather_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_weather_observations(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Read the topic from its earliest record, parse every envelope, and
-    append the observations to the weather table."""
-    out = run_folder(spark, "weather")
+    extend the weather table at ``path`` (a new one by default), which keeps
+    a partition per arrival date; records that it has already change nothing."""
+    path = path or run_folder(spark, "weather")
     obs = observations(spark, tables_dir)
-    write_weather_table(obs, out)
-    return read_back(spark, out, OBSERVATION_TABLE_COLUMNS, obs.schema)
+    record = F.concat_ws("/", "partition", "offset", "topic")
+    extend_table(spark, path, obs.withColumn("record", record).withColumn("day", day_name("arrival_ts")), "record")
+    return read_version(spark, path, obs.schema).select(*OBSERVATION_TABLE_COLUMNS)
 
 
 def export_weather_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

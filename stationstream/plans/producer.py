@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationstream.functions.flatten import flatten_json_column, flatten_response_struct as struct_fields
-from stationstream.functions.times import utc_day
 from stationstream.operators import acquire, quality
 from stationstream.schemas import OBSERVATION_COLUMNS
 from stationstream.plans.monitoring import TICKS_CTE
 from stationstream.plans.sql_views import with_
 from stationstream.session import run_folder
-from stationstream.sinks.tables import read_back, write_partitions
+from stationstream.sinks.tables import read_back
+from stationstream.sinks.versions import day_name, extend_table, read_version
 from stationstream.sinks.topic import envelope_schema, publish_envelopes
 from stationstream.sources import tables
 
@@ -75,20 +75,17 @@ def publish_complete_cycles(spark: SparkSession, tables_dir: str, topic_path: st
     )
 
 
-def backfill_observations_from_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Observations of accepted cycles rebuilt from stored responses, written
-    to a weather table partitioned by network and cycle date; rerunning
-    replaces those partitions."""
+def backfill_observations_from_responses(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Observations of accepted cycles rebuilt from stored responses, added to
+    the weather table at ``path`` (a new one by default), where they replace
+    earlier output for the same cycles."""
     responses, stations, networks = _inputs(spark, tables_dir)
-    out = run_folder(spark, "backfill")
-    chosen = materialized_choice(spark, responses, f"{out}-chosen")
+    path = path or run_folder(spark, "backfill")
+    chosen = materialized_choice(spark, responses, run_folder(spark, "backfill-chosen"))
     obs = acquire.backfill_observations(responses, stations, networks, chosen)
-    write_partitions(
-        obs.withColumn("cycle_date", utc_day(F.timestamp_seconds("cycle_epoch"))),
-        out,
-        ["network_id", "cycle_date"],
-    )
-    return read_back(spark, out, BACKFILL_KEY + OBSERVATION_COLUMNS, obs.schema)
+    cycle, day = F.concat_ws("/", "network_id", "cycle_epoch"), day_name(F.timestamp_seconds("cycle_epoch"))
+    extend_table(spark, path, obs.withColumn("cycle", cycle).withColumn("day", day), "cycle")
+    return read_version(spark, path, obs.schema).select(*BACKFILL_KEY, *OBSERVATION_COLUMNS)
 
 
 def cycle_completeness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
