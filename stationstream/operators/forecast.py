@@ -33,13 +33,14 @@ def region_counts(obs: DataFrame) -> DataFrame:
     return obs.groupBy("region").agg(F.count(F.lit(1)).alias("observations"))
 
 
-def region_coordinates(obs: DataFrame) -> DataFrame:
+def region_coordinates(obs: DataFrame, keys: tuple[str, ...] = ("region",)) -> DataFrame:
     """One (lat, lon) per region, both from its earliest observation with
-    coordinates (null times last; ties to the smaller lat, then lon)."""
+    coordinates (null times last; ties to the smaller lat, then lon).
+    ``keys`` may add columns that tell apart several series of a region."""
     ranked = obs.where(
         F.col("region").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
     ).select(
-        "region",
+        *keys,
         F.struct(
             F.col("timestamp").isNull().alias("no_ts"),
             F.col("timestamp").alias("ts"),
@@ -47,38 +48,34 @@ def region_coordinates(obs: DataFrame) -> DataFrame:
             F.col("lon").alias("lon"),
         ).alias("k"),
     )
-    first = ranked.groupBy("region").agg(F.min("k").alias("k"))
+    first = ranked.groupBy(*keys).agg(F.min("k").alias("k"))
     return first.select(
-        "region", F.col("k.lat").alias("lat"), F.col("k.lon").alias("lon"), F.col("k.ts").alias("first_ts")
+        *keys, F.col("k.lat").alias("lat"), F.col("k.lon").alias("lon"), F.col("k.ts").alias("first_ts")
     )
 
 
-def series_points(obs: DataFrame) -> DataFrame:
-    """(region, ds, y) points: time as UTC text, temperature as y."""
-    return obs.select("region", utc_text("timestamp").alias("ds"), F.col("temp").alias("y"))
-
-
-def build_forecast_payloads(obs: DataFrame) -> DataFrame:
-    """One forecast request per region with coordinates.
+def build_forecast_payloads(obs: DataFrame, keys: tuple[str, ...] = ("region",)) -> DataFrame:
+    """One forecast request per region (or per ``keys``) with coordinates.
 
     ``data`` is the region's whole series of ``{ds, y}``, ordered by ds then
     y, nulls last, repeats and null temperatures kept.  The payload is one
     value per region by definition, so its size follows the series length;
     feed it bounded frames (one micro-batch, or a lookback window).
     """
-    pts = series_points(obs.where(F.col("region").isNotNull())).select(
-        "region",
+    ds = utc_text("timestamp")
+    pts = obs.where(F.col("region").isNotNull()).select(
+        *keys,
         F.struct(
-            F.col("ds").isNull().alias("a"),
-            F.col("ds").alias("b"),
-            F.col("y").isNull().alias("c"),
-            F.col("y").alias("d"),
+            ds.isNull().alias("a"),
+            ds.alias("b"),
+            F.col("temp").isNull().alias("c"),
+            F.col("temp").alias("d"),
         ).alias("p"),
     )
-    series = pts.groupBy("region").agg(F.array_sort(F.collect_list("p")).alias("ps"))
-    coords = region_coordinates(obs)
-    return coords.join(series, "region", "left").select(
-        "region",
+    series = pts.groupBy(*keys).agg(F.array_sort(F.collect_list("p")).alias("ps"))
+    coords = region_coordinates(obs, keys)
+    return coords.join(series, list(keys), "left").select(
+        *keys,
         F.col("lat").alias("latitude"),
         F.col("lon").alias("longitude"),
         F.coalesce(
@@ -88,12 +85,12 @@ def build_forecast_payloads(obs: DataFrame) -> DataFrame:
     )
 
 
-def payload_json(payloads: DataFrame) -> DataFrame:
+def payload_json(payloads: DataFrame, keys: tuple[str, ...] = ("region",)) -> DataFrame:
     """Payload rows as the JSON request body ``{latitude, longitude, data}``."""
     body = F.to_json(
         F.struct("latitude", "longitude", "data"), {"ignoreNullFields": "false"}
     )
-    return payloads.select("region", body.alias("payload"))
+    return payloads.select(*keys, body.alias("payload"))
 
 
 def trend_fit(points: DataFrame, keys: list[str], ts: str = "timestamp", y: str = "temp") -> DataFrame:
@@ -355,7 +352,7 @@ def forecast_learned_model(
 
 # --- remote scoring --------------------------------------------------------
 
-def _scorer(transport_factory):
+def _scorer(transport_factory, keys: tuple[str, ...]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         send = transport_factory()  # one client per task
         for b in batches:
@@ -371,7 +368,7 @@ def _scorer(transport_factory):
                 bodies.append(body)
             yield pd.DataFrame(
                 {
-                    "region": b["region"].values,
+                    **{key: b[key].values for key in keys},
                     "status": pd.array(statuses, dtype="Int32"),
                     "body": pd.Series(bodies, dtype=object),
                 }
@@ -380,8 +377,8 @@ def _scorer(transport_factory):
     return run
 
 
-def score_remote(payloads: DataFrame, transport_factory, partitions: int | None = None) -> DataFrame:
-    """Send each region's payload to the forecast service once.
+def score_remote(payloads: DataFrame, transport_factory, partitions: int | None = None, keys: tuple[str, ...] = ("region",)) -> DataFrame:
+    """Send each region's payload (or each of ``keys``) to the forecast service once.
 
     Regions without coordinates are not sent.  Calls run in
     ``partitions`` parallel tasks (the bound on concurrent requests), one
@@ -390,9 +387,10 @@ def score_remote(payloads: DataFrame, transport_factory, partitions: int | None
     """
     n = partitions or max(1, payloads.sparkSession.sparkContext.defaultParallelism)
     sendable = payload_json(
-        payloads.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+        payloads.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()), keys
     ).repartition(n)
-    return sendable.mapInPandas(_scorer(transport_factory), "region string, status int, body string")
+    named = ", ".join(f"{key} {payloads.schema[key].dataType.simpleString()}" for key in keys)
+    return sendable.mapInPandas(_scorer(transport_factory, keys), f"{named}, status int, body string")
 
 
 # --- model comparison on rolling origins ----------------------------------

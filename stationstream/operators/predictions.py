@@ -139,8 +139,8 @@ def apply_reduced(stored: DataFrame, by_key: DataFrame) -> DataFrame:
     )
 
 
-def upsert_effects_by_batch(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per batch applied in ascending order: keys touched, keys inserted and
+def upsert_effects_by_batch(stored: DataFrame, incoming: DataFrame, by: tuple[str, ...] = ("batch_id",)) -> DataFrame:
+    """Per batch (or, with ``by``, per batch and region) applied in ascending order: keys touched, keys inserted and
     stored rows updated.
 
     Updates never change how many rows a key has, so the store before batch
@@ -158,7 +158,7 @@ def upsert_effects_by_batch(stored: DataFrame, incoming: DataFrame) -> DataFrame
     inserted = absent & (F.col("first_batch") == F.col("batch_id"))
     earlier = absent & (F.col("first_batch") < F.col("batch_id"))
     updated = s + F.when(earlier, F.lit(1)).otherwise(F.lit(0))
-    return j.groupBy("batch_id").agg(
+    return j.groupBy(*by).agg(
         F.count(F.lit(1)).alias("keys"),
         F.count_if(inserted).alias("inserted"),
         F.sum(updated).cast("long").alias("updated_rows"),

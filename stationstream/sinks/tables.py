@@ -1,27 +1,10 @@
-"""Idempotent table writes.
-
-Tables are Parquet folders partitioned by a batch or date column and written
-with dynamic partition overwrite: a rerun of the same batch replaces its own
-partitions and leaves every other partition alone, so replays never
-duplicate rows.  A job never overwrites the folder it reads from.
-"""
+"""Plain table writes: every run writes to a folder of its own."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
-    """Replace exactly the partitions present in ``df`` under ``path``."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .format(fmt)
-        .save(path)
-    )
-
-
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a whole table to a new folder (fails if it already exists)."""
     df.write.mode("errorifexists").format(fmt).save(path)

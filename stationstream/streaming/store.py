@@ -56,16 +56,18 @@ def compact(spark: SparkSession, path: str, batch_id: int) -> None:
     write_batch(spark.range(1).select(F.lit(True).alias("done")), f"{path}/finished", batch_id)
 
 
+def add_replies(replies: DataFrame, path: str, batch_id: int, compact_every: int = COMPACT_EVERY) -> None:
+    """Apply one micro-batch of replies to the store at ``path``; failed ones go, with their bodies, to ``path/failed``."""
+    write_batch(predictions.failed_replies(replies), f"{path}/failed", batch_id)
+    incoming = predictions.incoming_elements(predictions.decode_forecast_replies(replies))
+    write_batch(predictions.reduce_incoming(incoming), f"{path}/batches", batch_id)
+    if (batch_id + 1) % compact_every == 0:
+        compact(replies.sparkSession, path, batch_id)
+
+
 def start_prediction_store_stream(replies: DataFrame, path: str, checkpoint: str, compact_every: int = COMPACT_EVERY, **trigger) -> StreamingQuery:
-    """Apply replies to the store at ``path`` as they arrive; failed ones go, with their bodies, to ``path/failed``."""
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(predictions.failed_replies(batch), f"{path}/failed", batch_id)
-        incoming = predictions.incoming_elements(predictions.decode_forecast_replies(batch))
-        write_batch(predictions.reduce_incoming(incoming), f"{path}/batches", batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            compact(batch.sparkSession, path, batch_id)
-
-    return start(replies, checkpoint, on_batch, **trigger)
+    """Apply replies to the store at ``path`` as they arrive."""
+    return start(replies, checkpoint, lambda batch, batch_id: add_replies(batch, path, batch_id, compact_every), **trigger)
 
 
 def prediction_store(spark: SparkSession, stored: DataFrame, path: str) -> DataFrame:
