@@ -1,6 +1,6 @@
 """Flattening provider responses into one-level readings.
 
-Two forms:
+Three forms:
 
 * ``flat_object`` / ``flatten_json_column``: the exact rule for
   documents of unknown shape.  Keys join with '_' onto a non-empty parent;
@@ -16,12 +16,16 @@ Two forms:
 * ``flatten_response_struct``: the known response schema parsed with
   ``from_json`` and flattened by a generated ``select``; a field under a list
   takes its last non-null value.  It stays in the JVM.
+
+* ``flat_columns``: the same for any schema, by a walk over its fields.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -99,7 +103,8 @@ def flattened_pairs(requests: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 ids.append(rid)
                 keys.append(k)
                 values.append(_dumps(v))
-        yield pd.DataFrame({"request_id": ids, "key": keys, "value_json": values})
+        if ids:
+            yield pd.DataFrame({"request_id": ids, "key": keys, "value_json": values})
 
 
 FLAT_PAIRS_SCHEMA = "request_id bigint, key string, value_json string"
@@ -111,6 +116,27 @@ def flatten_json_column(df: DataFrame, id_col: str = "request_id", body_col: str
     return src.mapInPandas(flattened_pairs, FLAT_PAIRS_SCHEMA)
 
 
+def wide_table(pairs: DataFrame, id_col: str) -> DataFrame:
+    """Flattened pairs (id, key, value_json) as one row per id and one column per key.
+
+    A column is a double if every value is a number or null, else text, in
+    which strings stand without quotes.  Names that differ only in case get
+    the number of their place, since a table's columns must differ otherwise.
+    """
+    number = F.col("value_json").rlike(r"^(-?[0-9][0-9.eE+-]*|null)$")
+    keys = pairs.groupBy("key").agg(F.bool_and(number).alias("numeric")).orderBy("key").collect()
+    seen = Counter([id_col.lower()])
+    columns = []
+    for row in keys:
+        text = F.col("values")[row["key"]]
+        value = F.when(text != "null", text).cast("double") if row["numeric"] else F.when(text.startswith('"'), F.get_json_object(F.concat(F.lit('{"v":'), text, F.lit("}")), "$.v")).when(text != "null", text)
+        again = seen[row["key"].lower()]
+        seen[row["key"].lower()] += 1
+        columns.append(value.alias(f"{row['key']}_{again + 1}" if again else row["key"]))
+    rows = pairs.groupBy(id_col).agg(F.map_from_entries(F.collect_list(F.struct("key", "value_json"))).alias("values"))
+    return rows.select(id_col, *columns)
+
+
 @F.pandas_udf(T.StringType())
 def reading_json(body: pd.Series, region_name: pd.Series) -> pd.Series:
     """A body flattened into one reading, tagged with its region name.
@@ -130,7 +156,68 @@ def reading_json(body: pd.Series, region_name: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-# --- known-schema flatten (JVM side) ---------------------------------------
+# --- flatten by schema (JVM side) -------------------------------------------
+
+@dataclass
+class _Leaf:
+    """A value that flattening reaches: its name, how to get it from the outermost struct, and its type."""
+
+    name: str
+    get: Callable[[Column], Column]
+    type: T.DataType
+
+
+def _as_text(leaf: _Leaf) -> Callable[[Column], Column]:
+    nested = isinstance(leaf.type, (T.StructType, T.ArrayType, T.MapType))
+    return lambda struct: F.to_json(leaf.get(struct)) if nested else leaf.get(struct).cast("string")
+
+
+def _later_wins(leaves: list[_Leaf]) -> list[_Leaf]:
+    """One leaf per name, at its first place: the last one that has a value.  Values of several types become text."""
+    by_name: dict[str, list[_Leaf]] = {}
+    for leaf in leaves:
+        by_name.setdefault(leaf.name, []).append(leaf)
+
+    def joined(name: str, same: list[_Leaf]) -> _Leaf:
+        if len(same) == 1:
+            return same[0]
+        one_type = len({leaf.type.simpleString() for leaf in same}) == 1
+        getters = [leaf.get if one_type else _as_text(leaf) for leaf in reversed(same)]
+        return _Leaf(name, lambda struct: F.coalesce(*[get(struct) for get in getters]), same[0].type if one_type else T.StringType())
+
+    return [joined(name, same) for name, same in by_name.items()]
+
+
+def _inside(value: Callable[[Column], Column], get: Callable[[Column], Column]) -> Callable[[Column], Column]:
+    return lambda struct: get(value(struct))
+
+
+def _inside_items(value: Callable[[Column], Column], get: Callable[[Column], Column]) -> Callable[[Column], Column]:
+    return lambda struct: last_non_null(F.transform(value(struct), get))
+
+
+def _leaves(schema: T.StructType, path: tuple[str, ...]) -> list[_Leaf]:
+    def under(key: str, kind: T.DataType) -> list[_Leaf]:
+        own, value = (*path, key), _field(key)
+        if isinstance(kind, T.StructType):
+            return [_Leaf(leaf.name, _inside(value, leaf.get), leaf.type) for leaf in _leaves(kind, own)]
+        if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.StructType):
+            return [_Leaf(leaf.name, _inside_items(value, leaf.get), leaf.type) for leaf in _leaves(kind.elementType, own)]
+        if isinstance(kind, T.ArrayType):
+            return [_Leaf(_name((*path, key + "_")), lambda struct: last_non_null(value(struct)), kind.elementType)]
+        return [_Leaf(_name(own), value, kind)]
+
+    return _later_wins([leaf for field in schema.fields for leaf in under(field.name, field.dataType)])
+
+
+def flat_columns(df: DataFrame, column: str) -> list[Column]:
+    """The struct ``column`` flattened into columns for one ``select``, by the rule for objects of unknown shape.
+
+    A null says that a value is null or missing, so unlike there a null never
+    replaces an earlier value of the same name.
+    """
+    return [leaf.get(F.col(column)).alias(leaf.name) for leaf in _leaves(df.schema[column].dataType, ())]
+
 
 _DATA_ITEM_TEXT = T.StructType(
     [T.StructField(n, t) for n, t in RESPONSE_DATA_FIELDS]

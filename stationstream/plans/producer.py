@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationstream.functions.flatten import flatten_json_column, flatten_response_struct as struct_fields
+from stationstream.functions.flatten import FLAT_PAIRS_SCHEMA, flatten_json_column, wide_table
+from stationstream.functions.flatten import flatten_response_struct as struct_fields
 from stationstream.operators import acquire, quality
 from stationstream.schemas import OBSERVATION_COLUMNS
 from stationstream.plans.monitoring import TICKS_CTE
@@ -112,6 +113,16 @@ def flatten_response_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flatten_json_column(ok)
 
 
+def flatten_responses_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field that successful responses have, as one table with a column
+    for each: a number if all its values are, else text."""
+    out = run_folder(spark, "responses_wide")
+    flatten_response_json(spark, tables_dir).write.parquet(f"{out}/pairs")
+    wide = wide_table(spark.read.schema(FLAT_PAIRS_SCHEMA).parquet(f"{out}/pairs"), "request_id")
+    wide.write.parquet(f"{out}/table")
+    return spark.read.schema(wide.schema).parquet(f"{out}/table")
+
+
 def flatten_response_struct(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Successful responses parsed with the known schema into wire fields."""
     ok = tables.poll_responses(spark, tables_dir).where(F.col("status") == 200)
