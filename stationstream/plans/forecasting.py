@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationstream.operators import forecast, ingest
+from stationstream.operators import forecast, ingest, intervals
 from stationstream.plans.sql_views import OBSERVATIONS, with_
 from stationstream.session import run_folder
 from stationstream.sources import tables
@@ -39,6 +39,12 @@ def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.trend_backtest(written_point_sums(spark, tables_dir))
 
 
+def forecast_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts with a 90 % interval at every hour of the feed, beside what was observed later."""
+    obs = ingest.observations_of(tables.feed_messages(spark, tables_dir), _SERIES)
+    return intervals.forecast_intervals(forecast.point_sums(obs))
+
+
 def forecast_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backtest of the learned seasonal model against the baseline trend on
     the same rolling origins, to choose the consumer's model per region."""
