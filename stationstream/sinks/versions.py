@@ -31,6 +31,11 @@ def day_name(ts: Column | str) -> Column:
     return F.coalesce(utc_day(ts).cast("string"), F.lit(NO_DAY))
 
 
+def new_run() -> str:
+    """A name for the folder of a run that is about to write."""
+    return uuid.uuid4().hex
+
+
 def newest_version(spark: SparkSession, path: str) -> int:
     """The last published version, 0 for a table without any."""
     if not path_exists(spark, f"{path}/versions"):
@@ -67,7 +72,7 @@ def extend_table(spark: SparkSession, path: str, rows: DataFrame, unit: str, set
     Days that end up as they were are not written, so the same rows again
     give no new version.
     """
-    path, version, run = path.rstrip("/"), newest_version(spark, path.rstrip("/")), uuid.uuid4().hex
+    path, version, run = path.rstrip("/"), newest_version(spark, path.rstrip("/")), new_run()
     settle, target = settle or (lambda merged: merged), f"{path}/data/{run}"
     if not version:
         settle(rows).write.partitionBy("day").parquet(target)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stationstream.functions.times import utc_day
+from stationstream.functions.times import utc_day, utc_hour
 from stationstream.session import path_exists, run_folder
 from stationstream.sources import tables
 from stationstream.sources.topic import read_envelopes
@@ -21,6 +21,9 @@ from stationstream.sources.topic import read_envelopes
 ARCHIVE_COLUMNS = ["topic", "partition", "offset", "arrival_ts", "message"]
 
 
+ARCHIVE_SCHEMA = "topic string, partition int, offset bigint, arrival_ts timestamp, message string"
+
+
 def archive_rows(records: DataFrame) -> DataFrame:
     return records.select(
         "topic",
@@ -32,13 +35,13 @@ def archive_rows(records: DataFrame) -> DataFrame:
     )
 
 
-def start_archive(records: DataFrame, archive_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    w = (
-        archive_rows(records)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("arrival_date")
-    )
+def start_archive(records: DataFrame, archive_path: str, checkpoint: str, available_now: bool = True, hourly: bool = False) -> StreamingQuery:
+    """Archive records by UTC date of arrival; ``hourly`` gives each hour of arrivals files of its own."""
+    rows, folders = archive_rows(records), ["arrival_date"]
+    if hourly:
+        folders = ["arrival_date", "arrival_hour"]
+        rows = rows.withColumn("arrival_hour", F.date_format(utc_hour("arrival_ts"), "HH")).repartition(*folders)
+    w = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).partitionBy(*folders)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start(archive_path)
 
@@ -53,7 +56,7 @@ def tap_stream(records: DataFrame, fmt: str = "console", name: str | None = None
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     if not path_exists(spark, archive_path):
-        return spark.createDataFrame([], "topic string, partition int, offset bigint, arrival_ts timestamp, message string")
+        return spark.createDataFrame([], ARCHIVE_SCHEMA)
     return spark.read.parquet(archive_path).select(*ARCHIVE_COLUMNS)
 
 
