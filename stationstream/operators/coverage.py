@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationstream.functions.times import utc_day
-from stationstream.operators.acquire import PLAN_END, PLAN_START, cycle_completeness_report, plan_poll_requests
+from stationstream.operators.acquire import PLAN_END, PLAN_START, RESPONSE_KEY, chosen_responses, cycle_completeness_report, plan_poll_requests
 from stationstream.operators.monitor import network_ticks
 
 
@@ -57,20 +57,15 @@ def station_daily_coverage(
     )
 
 
-def feed_outages(
-    networks: DataFrame,
-    stations: DataFrame,
-    responses: DataFrame,
-    readings: DataFrame,
-    start: str = PLAN_START,
-    end: str = PLAN_END,
+def missing_cycles(
+    networks: DataFrame, stations: DataFrame, responses: DataFrame, readings: DataFrame, start: str = PLAN_START, end: str = PLAN_END
 ) -> DataFrame:
-    """Runs of successive poll cycles that never reached their network's topic.
+    """Poll cycles (network_id, topic, tick) that never reached their topic,
+    with their ``place`` among the network's cycles and whether they were
+    ``accepted`` (null without any stored response).
 
     ``readings`` holds (topic, data_dt).  Cycles are expected up to the latest
-    one in ``responses``.  Each missing cycle counts as ``unlogged`` (no
-    response is stored), ``lost`` (complete, so it should have been
-    published) or ``rejected``.
+    one in ``responses``.
     """
     latest = responses.agg(F.max("cycle_epoch")).first()[0]
     seen = readings.select("topic", F.col("data_dt").cast("long").alias("tick")).distinct()
@@ -80,7 +75,19 @@ def feed_outages(
     report = cycle_completeness_report(responses, stations, networks).select(
         "network_id", F.col("cycle_epoch").alias("tick"), "accepted"
     )
-    missing = numbered.join(seen, ["topic", "tick"], "left_anti").join(report, ["network_id", "tick"], "left")
+    return numbered.join(seen, ["topic", "tick"], "left_anti").join(report, ["network_id", "tick"], "left")
+
+
+def feed_outages(
+    networks: DataFrame, stations: DataFrame, responses: DataFrame, readings: DataFrame, start: str = PLAN_START, end: str = PLAN_END
+) -> DataFrame:
+    """Runs of successive poll cycles that never reached their network's topic.
+
+    Each missing cycle counts as ``unlogged`` (no response is stored),
+    ``lost`` (complete, so it should have been published) or ``rejected``.
+    """
+    missing = missing_cycles(networks, stations, responses, readings, start, end)
+    by_tick = Window.partitionBy("network_id").orderBy("tick")
     # Within an unbroken run, a cycle's place among all and among the missing ones differ by the same number.
     runs = missing.withColumn("run", F.col("place") - F.row_number().over(by_tick))
     return runs.groupBy("network_id", "topic", "run").agg(
@@ -91,3 +98,23 @@ def feed_outages(
         F.count_if("accepted").alias("lost"),
         F.count_if(F.col("accepted").isNull()).alias("unlogged"),
     ).drop("run")
+
+
+def plan_repair_requests(
+    networks: DataFrame, stations: DataFrame, responses: DataFrame, readings: DataFrame, start: str = PLAN_START, end: str = PLAN_END
+) -> DataFrame:
+    """Requests to send again so that every missing poll cycle can be published.
+
+    Of each cycle that never reached its topic, these are the requests whose
+    chosen response is missing or no success, with how often they were tried
+    and the last status.
+    """
+    missing = missing_cycles(networks, stations, responses, readings, start, end).select("network_id", F.col("tick").alias("cycle_epoch"))
+    plan = plan_poll_requests(networks, stations, start, end).join(missing, ["network_id", "cycle_epoch"], "left_semi")
+    tried = responses.groupBy(*RESPONSE_KEY).agg(F.count(F.lit(1)).alias("attempts"))
+    last = chosen_responses(responses, bodies=False).select(
+        *RESPONSE_KEY, F.col("network_id").alias("answered_for"), F.col("status").alias("last_status"), "ok")
+    # A response that is stored for another network does not complete this one's cycle.
+    succeeded = F.coalesce(F.col("ok") & (F.col("answered_for") == F.col("network_id")), F.lit(False))
+    return plan.join(last, RESPONSE_KEY, "left").where(~succeeded).join(tried, RESPONSE_KEY, "left").select(
+        "network_id", "station_id", "cycle_epoch", "lag_s", "dt", "url", F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"), "last_status")

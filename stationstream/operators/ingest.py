@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stationstream.functions.jsontext import parse_objects, text_of
 from stationstream.functions.times import utc_text
@@ -21,25 +22,32 @@ from stationstream.schemas import (
     OBSERVATION_SOURCES,
     READING_KEY,
     RECORD_KEY,
+    WIDE_COLUMNS,
+    WIDE_TIMES,
+    WIDE_WIRE_READING,
     WIRE_READING,
     reading_schema,
 )
 
+# Epoch seconds of the first moment of the year 1 and the last second of 9999.
+EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
+
 
 def decode_messages(records: DataFrame) -> DataFrame:
     """The value bytes as text (``value`` string), metadata dropped."""
     return records.select(text_of("value").alias("value"))
 
 
-def parsed_envelope(value: Column | str = "value", fields: list[str] | None = None) -> Column:
+def parsed_envelope(value: Column | str = "value", fields: list[str] | None = None, wire: T.StructType = WIRE_READING) -> Column:
     """The envelope parsed as an array of readings (null when unusable)."""
-    return parse_objects(text_of(value), reading_schema(fields))
+    return parse_objects(text_of(value), reading_schema(fields, wire))
 
 
 def explode_readings(
     records: DataFrame,
     keep: list[str] | None = None,
     fields: list[str] | None = None,
+    wire: T.StructType = WIRE_READING,
 ) -> DataFrame:
     """One row per reading: ``keep`` columns, ``pos``, then the wire fields.
 
@@ -47,9 +55,9 @@ def explode_readings(
     Catalyst does not prune a JSON schema through the generator by itself.
     """
     keep = list(RECORD_KEY) if keep is None else keep
-    schema = reading_schema(fields)
+    schema = reading_schema(fields, wire)
     exploded = records.select(
-        *keep, F.posexplode(parsed_envelope("value", fields)).alias("pos", "r")
+        *keep, F.posexplode(parsed_envelope("value", fields, wire)).alias("pos", "r")
     )
     return exploded.select(
         *keep,
@@ -87,6 +95,19 @@ def observations(records: DataFrame) -> DataFrame:
     return project_observations(readings, keep=list(READING_KEY) + ["arrival_ts"])
 
 
+def wide_observations(records: DataFrame) -> DataFrame:
+    """``observations`` by the second version of the wire schema: with times
+    of any size, rain, alerts, and the fields that the first leaves out.
+
+    A time outside the years 1 to 9999 is null.
+    """
+    readings = explode_readings(records, keep=[*RECORD_KEY, "arrival_ts"], wire=WIDE_WIRE_READING)
+    in_range = {name: F.when(F.col(name).between(*EPOCH_RANGE), F.col(name)) for name in WIDE_TIMES}
+    added = [F.col(source).alias(name) for name, source in WIDE_COLUMNS.items()]
+    own = [_observation_column(n, s, t) for n, s, t in OBSERVATION_SOURCES]
+    return readings.withColumns(in_range).select(*READING_KEY, "arrival_ts", *own, *added)
+
+
 def observation_fields(columns: list[str]) -> list[str]:
     """The wire fields needed to produce the given observation columns."""
     by_name = {n: s for n, s, _ in OBSERVATION_SOURCES}

@@ -7,13 +7,14 @@ explode.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stationstream.functions.jsontext import evaluated_once
 from stationstream.functions.times import seconds_between, utc_day
 from stationstream.operators.ingest import parsed_envelope
-from stationstream.schemas import RECORD_KEY
+from stationstream.schemas import RECORD_KEY, WIRE_READING
 
 # Leading or trailing white space, in the Unicode sense.
 _OUTER_SPACE = r"(?U)^\s+|\s+$"
@@ -69,6 +70,28 @@ def message_quality_by_topic(records: DataFrame) -> DataFrame:
     )
 
 
+def survives(key: Column, value: Column, json_type: Column) -> Column:
+    """Whether the wire schema keeps a flattened value: its field exists and takes its type.  The region name is the station's, whatever the provider sends."""
+    def fields(kind: type) -> Column:
+        return key.isin([f.name for f in WIRE_READING.fields if isinstance(f.dataType, kind) and f.name != "region_name"])
+
+    whole = value.rlike("^-?[0-9]+$") & value.try_cast("int").isNotNull()
+    return fields(T.StringType) | (fields(T.DoubleType) & (json_type == "number")) | (fields(T.IntegerType) & whole)
+
+
+def provider_schema_drift(pairs: DataFrame) -> DataFrame:
+    """Every field and JSON type in flattened responses (``fetched_at``, key,
+    value_json): how many have it, since when, and how many values the wire
+    schema loses."""
+    first, value = F.substring("value_json", 1, 1), F.col("value_json")
+    json_type = (F.when(first == '"', "string").when(first == "{", "object").when(first == "[", "array").when(value == "null", "null")
+                 .when(value.isin("true", "false"), "boolean").otherwise("number"))
+    typed = pairs.select("key", json_type.alias("json_type"), "value_json", "fetched_at")
+    lost = (F.col("json_type") != "null") & ~survives(F.col("key"), value, F.col("json_type"))
+    return typed.groupBy("key", "json_type").agg(
+        F.count(F.lit(1)).alias("responses"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"), F.count_if(lost).alias("lost"))
+
+
 def late_message_report(records: DataFrame, max_delay_s: float = 1200.0) -> DataFrame:
     """Records that reached the topic more than ``max_delay_s`` after their
     newest reading was taken."""

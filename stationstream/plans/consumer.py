@@ -34,15 +34,26 @@ def parse_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.parse_envelopes(tables.feed_messages(spark, tables_dir))
 
 
+def extend_weather_table(spark: SparkSession, obs: DataFrame, path: str) -> DataFrame:
+    """Add observations to the weather table at ``path``, in place of what it
+    has of the same records, and return the table."""
+    record = F.concat_ws("/", "partition", "offset", "topic")
+    extend_table(spark, path, obs.withColumn("record", record).withColumn("day", day_name("arrival_ts")), "record")
+    return read_version(spark, path, obs.schema).select(*obs.columns)
+
+
 def ingest_weather_observations(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Read the topic from its earliest record, parse every envelope, and
     extend the weather table at ``path`` (a new one by default), which keeps
     a partition per arrival date; records that it has already change nothing."""
-    path = path or run_folder(spark, "weather")
-    obs = observations(spark, tables_dir)
-    record = F.concat_ws("/", "partition", "offset", "topic")
-    extend_table(spark, path, obs.withColumn("record", record).withColumn("day", day_name("arrival_ts")), "record")
-    return read_version(spark, path, obs.schema).select(*OBSERVATION_TABLE_COLUMNS)
+    return extend_weather_table(spark, observations(spark, tables_dir), path or run_folder(spark, "weather"))
+
+
+def upgrade_weather_schema(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Read the whole topic again with the second version of the wire schema,
+    and replace the rows that the table at ``path`` holds under the first."""
+    wide = ingest.wide_observations(tables.feed_messages(spark, tables_dir))
+    return extend_weather_table(spark, wide, path or run_folder(spark, "weather"))
 
 
 def export_weather_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

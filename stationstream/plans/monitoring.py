@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationstream.operators import acquire, coverage, ingest, monitor
 from stationstream.plans.sql_views import READINGS, with_
+from stationstream.session import run_folder
 from stationstream.sources import tables
 
 
@@ -42,15 +43,22 @@ def station_daily_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coverage.station_daily_coverage(tables.networks(spark, tables_dir), tables.stations(spark, tables_dir), readings)
 
 
+def _feed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, ...]:
+    """Networks, stations, responses and the times of readings on each topic."""
+    readings = ingest.explode_readings(tables.feed_messages(spark, tables_dir), keep=["topic"], fields=["data_dt"])
+    return tables.networks(spark, tables_dir), tables.stations(spark, tables_dir), tables.poll_responses(spark, tables_dir), readings
+
+
 def feed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every run of poll cycles that never reached its topic, and why."""
-    readings = ingest.explode_readings(tables.feed_messages(spark, tables_dir), keep=["topic"], fields=["data_dt"])
-    return coverage.feed_outages(
-        tables.networks(spark, tables_dir),
-        tables.stations(spark, tables_dir),
-        tables.poll_responses(spark, tables_dir),
-        readings,
-    )
+    return coverage.feed_outages(*_feed(spark, tables_dir))
+
+
+def plan_repair_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The requests that would complete the missing cycles, written as a table."""
+    plan, out = coverage.plan_repair_requests(*_feed(spark, tables_dir)), run_folder(spark, "repair_plan")
+    plan.write.parquet(out)
+    return spark.read.schema(plan.schema).parquet(out)
 
 
 # --- DuckDB statements of what these jobs return ---------------------------

@@ -113,6 +113,14 @@ def flatten_response_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flatten_json_column(ok)
 
 
+def provider_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the provider sends, since when, and what of it the wire schema loses."""
+    ok = tables.poll_responses(spark, tables_dir).where(F.col("status") == 200)
+    # The fetch time takes the place of the id, so that it need not be joined to every value.
+    pairs = flatten_json_column(ok.select(F.unix_micros("fetched_at").alias("fetched"), "body"), "fetched")
+    return quality.provider_schema_drift(pairs.withColumn("fetched_at", F.timestamp_micros("request_id")))
+
+
 def flatten_responses_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every field that successful responses have, as one table with a column
     for each: a number if all its values are, else text."""

@@ -40,6 +40,23 @@ WIRE_FIELDS: list[tuple[str, T.DataType]] = [
 WIRE_READING = T.StructType([T.StructField(n, t, True) for n, t in WIRE_FIELDS])
 WIRE_ENVELOPE = T.ArrayType(WIRE_READING, True)
 
+# The second version of a reading: times as 64-bit integers, rain and alerts.
+# It reads readings of the first version as they are.
+WIDE_TIMES = ("data_dt", "data_sunrise", "data_sunset")
+WIDE_WIRE_READING = T.StructType(
+    [T.StructField(n, T.LongType() if n in WIDE_TIMES else t, True) for n, t in WIRE_FIELDS]
+    + [T.StructField("data_rain_1h", T.DoubleType()), T.StructField("data_alert_description", T.StringType())]
+)
+
+# What the second version adds to an observation, by wire field.
+WIDE_COLUMNS = {
+    "rain_1h": "data_rain_1h",
+    "alert_description": "data_alert_description",
+    "clouds": "data_clouds",
+    "weather_id": "data_weather_id",
+    "timezone_offset": "timezone_offset",
+}
+
 # How a wire field becomes an observation column; epoch fields become
 # timestamps.  data_clouds, data_weather_id and timezone_offset are dropped.
 OBSERVATION_SOURCES: list[tuple[str, str, bool]] = [
@@ -146,12 +163,13 @@ PREDICTION_ITEM = T.StructType(
 JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
-def reading_schema(fields: list[str] | None = None) -> T.StructType:
+def reading_schema(fields: list[str] | None = None, wire: T.StructType = WIRE_READING) -> T.StructType:
     """The wire reading, optionally pruned to ``fields`` (keeps wire order)."""
     if fields is None:
-        return WIRE_READING
+        return wire
     wanted = set(fields)
-    return T.StructType([f for f in WIRE_READING.fields if f.name in wanted])
+    return T.StructType([f for f in wire.fields if f.name in wanted])
+
 
 FORECAST_REPLY = T.StructType(
     [
