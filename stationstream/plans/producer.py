@@ -14,7 +14,7 @@ from stationstream.plans.sql_views import with_
 from stationstream.session import run_folder
 from stationstream.sinks.tables import read_back
 from stationstream.sinks.versions import day_name, extend_table, read_version
-from stationstream.sinks.topic import envelope_schema, publish_envelopes
+from stationstream.sinks.topic import cycle_dates, envelope_schema, publish_envelopes
 from stationstream.sources import tables
 
 PLAN_COLUMNS = ["network_id", "station_id", "cycle_epoch", "lag_s", "dt", "url"]
@@ -69,7 +69,8 @@ def publish_complete_cycles(spark: SparkSession, tables_dir: str, topic_path: st
     envelopes = acquire.publish_complete_cycles(responses, stations, networks, chosen)
     rejected = acquire.rejected_cycles(responses, stations, networks, chosen)
     rejected.write.mode("errorifexists").parquet(f"{run}/rejected")
-    publish_envelopes(spark, envelopes, topic_path)
+    cycles = acquire.accepted_cycles(responses, stations, networks, chosen)
+    publish_envelopes(spark, envelopes, topic_path, dates=cycle_dates(cycles))
     published = spark.read.schema(envelope_schema(envelopes)).parquet(topic_path)
     return published.select(
         "network_id", "cycle_epoch", "topic", "readings", F.col("value").cast("string").alias("value")

@@ -46,7 +46,7 @@ def poll_once(
         responses = responses.persist()
     try:
         envelopes = acquire.publish_complete_cycles(responses, stations, networks)
-        return publish_envelopes(spark, envelopes, topic_path)
+        return publish_envelopes(spark, envelopes, topic_path, dates=[_text(tick)[:10]])
     finally:
         responses.unpersist()
 

@@ -9,7 +9,7 @@ from stationstream.functions.flatten import flat_object
 from stationstream.operators import acquire
 from stationstream.plans import producer
 from stationstream.schemas import OBSERVATION_SOURCES, WIRE_FIELDS
-from stationstream.sinks.topic import publish_envelopes
+from stationstream.sinks.topic import publish_envelopes, unpublished
 from stationstream.sources import tables
 from tests import brute
 
@@ -56,6 +56,17 @@ def test_rerun_publishes_nothing_twice(spark, sf_small, scratch):
     assert published.where(F.col("key").isNotNull()).count() == 0
 
 
+def test_publishing_reads_only_the_ledger_of_its_dates(spark, scratch):
+    day = 86_400
+    cycles = lambda *ticks: spark.createDataFrame([(1, t, "wx.t", 1, "[{}]") for t in ticks], "network_id long, cycle_epoch long, topic string, readings int, value string")
+    assert publish_envelopes(spark, cycles(0, 900, day), f"{scratch}/topic") == 3
+    fresh = unpublished(spark, cycles(900, 1800), f"{scratch}/topic", ["1970-01-01"])
+    assert [r.cycle_epoch for r in fresh.collect()] == [1800]
+    read = {file.split("cycle_date=")[1][:10] for file in fresh.inputFiles()}
+    assert read == {"1970-01-01"}
+    assert publish_envelopes(spark, cycles(day, 2 * day), f"{scratch}/topic") == 1
+
+
 def test_backfill_matches_model(spark, sf_odd):
     kinds = {n: KINDS[repr(t)] for n, t in WIRE_FIELDS}
     want = []
