@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Container, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 
 from stationstream.session import ship_package
 
-#: A comment or declaration, or a tag with its attributes; a tag that the page's end cuts off has no ``>``.
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)""", re.S)
+#: A comment or declaration, or a tag with its attributes; a tag that the page's end cuts off has no ``>``, and one
+#: with a quote that nothing closes ends at the first ``>``.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+(?=>|\Z)|[^>]*)(?:>|\Z)""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -46,13 +48,18 @@ FEW_LINKS = 0.25
 
 
 class _Page:
-    """Elements of one page, and its blocks of text outside page furniture."""
+    """Elements of one page in the order they open, and its blocks of text outside page furniture.
+
+    An element comes after the one around it, so sums over all that an element
+    holds take one pass from the last element to the first, and what holds for
+    all inside an element one pass the other way.
+    """
 
     def __init__(self, source: str):
-        self.parent, self.tag, self.dropped = [-1], ["html"], [False]
+        self.parent, self.tag, self.dropped, self.block = [-1], ["html"], [False], [0]
         self.named: dict[int, str] = {}  # elements that are furniture unless they wrap the article, and their names
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
-        self.stack, self.pieces, self.links = [0], [], 0
+        self.stack, self.opened, self.pieces, self.links = [0], Counter(), [], 0
         at = 0
         while found := TAG.search(source, at):
             self.add_text(source[at:found.start()])
@@ -68,27 +75,32 @@ class _Page:
             if name in RAW:
                 end = re.compile(rf"</{re.escape(name)}\b[^>]*(?:>|\Z)", re.I).search(source, at)
                 at = end.end() if end else len(source)
-                self.stack.pop()
+                self.leave(len(self.stack) - 1)
         self.add_text(source[at:])
         self.end_block()
         if self.named:
             self.drop_furniture()
 
+    def held(self, values: dict[int, int]) -> list[int]:
+        """For each element, the sum of the values in it."""
+        sums = [values.get(i, 0) for i in range(len(self.tag))]
+        for i in range(len(sums) - 1, 0, -1):
+            sums[self.parent[i]] += sums[i]
+        return sums
+
+    def within(self, marked: Container[int]) -> list[bool]:
+        """For each element, whether it is marked or stands in one that is."""
+        inside = [0 in marked]
+        for i in range(1, len(self.tag)):
+            inside.append(inside[self.parent[i]] or i in marked)
+        return inside
+
     def above(self, at: int) -> Iterator[int]:
         """The element and all around it."""
         while at >= 0:
             yield at
             at = self.parent[at]
 
-    def part_of(self, at: int, around: int) -> int | None:
-        """The child of ``around`` that holds the element, ``around`` for itself, or None outside it."""
-        part = at
-        for i in self.above(at):
-            if i == around:
-                return part
-            part = i
-        return None
-
     def drop_furniture(self) -> None:
         """Leave out the blocks in named elements and forms, except where one of these wraps the article.
 
@@ -97,21 +109,25 @@ class _Page:
         of comments, which are often longer than what they are about, nor of
         elements beside a ``<main>`` or ``<article>``.
         """
-        inside: dict[int, int] = {}
+        lengths, counts = Counter(), Counter()
         for at, text, linked in self.blocks:
-            for i in self.above(at):
-                inside[i] = inside.get(i, 0) + len(text) - linked
-        marked = [i for i in inside if self.tag[i] == "main" or self.tag[i] == "article" and not any(x in self.named for x in self.above(i))]
-        wraps = {i for at in marked for i in self.above(at)}
-        for i, name in self.named.items():
-            if 2 * inside.get(i, 0) > inside.get(0, 0) and not COMMENTS.search(name) and (not marked or i in wraps or any(x in marked for x in self.above(i))):
-                wraps.add(i)
-        outside = lambda at: not any(i in self.named and i not in wraps for i in self.above(at))
-        free = sum(len(text) - linked for at, text, linked in self.blocks if outside(at))
-        longest = max((i for i in inside if self.tag[i] == "article"), key=inside.get, default=0)
+            lengths[at] += len(text) - linked
+            counts[at] += 1
+        inside, filled, in_named = self.held(lengths), self.held(counts), self.within(self.named)
+        marked = {i for i, tag in enumerate(self.tag) if filled[i] and (tag == "main" or tag == "article" and not in_named[i])}
+        holds_marked, in_marked = self.held(dict.fromkeys(marked, 1)), self.within(marked)
+        wraps = {i for i, n in enumerate(holds_marked) if n}
+        wraps |= {i for i, name in self.named.items() if 2 * inside[i] > inside[0] and not COMMENTS.search(name) and (not marked or holds_marked[i] or in_marked[i])}
+        furniture = self.within(self.named.keys() - wraps)
+        free = sum(len(text) - linked for at, text, linked in self.blocks if not furniture[at])
+        # Of articles in one another that hold the same text, the innermost.
+        longest = 0
+        for i, tag in enumerate(self.tag):
+            if tag == "article" and filled[i] and (not longest or inside[i] > inside[longest] or inside[i] == inside[longest] and longest in self.above(i)):
+                longest = i
         if longest and inside[longest] > free:
-            wraps.update(self.above(longest))
-        self.blocks = [block for block in self.blocks if outside(block[0])]
+            furniture = self.within(self.named.keys() - wraps - set(self.above(longest)))
+        self.blocks = [block for block in self.blocks if not furniture[block[0]]]
 
     def add_text(self, text: str) -> None:
         if text and not self.dropped[self.stack[-1]]:
@@ -122,10 +138,7 @@ class _Page:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
-            at = self.stack[-1]
-            while self.tag[at] in INLINE and at:
-                at = self.parent[at]
-            self.blocks.append((at, text, min(self.links, len(text))))
+            self.blocks.append((self.block[self.stack[-1]], text, min(self.links, len(text))))
         self.pieces, self.links = [], 0
 
     def open(self, name: str, attributes: str) -> None:
@@ -143,25 +156,36 @@ class _Page:
         self.dropped.append(self.dropped[self.stack[-1]] or name in DROPPED or furniture and name in INLINE)
         if furniture and not self.dropped[-1]:
             self.named[len(self.tag) - 1] = named
+        self.block.append(self.block[self.stack[-1]] if name in INLINE else len(self.tag) - 1)
         self.stack.append(len(self.tag) - 1)
+        self.opened[name] += 1
+
+    def leave(self, depth: int) -> None:
+        """Close all open elements from a depth on."""
+        self.opened.subtract(self.tag[i] for i in self.stack[depth:])
+        del self.stack[depth:]
 
     def close_before(self, name: str) -> None:
         """End what a new block element ends without a closing tag: any open paragraph, and its own kind in lists and tables."""
         ends = ENDS.get(name, set())
+        if not self.opened["p"] and not any(self.opened[tag] for tag in ends):
+            return
         for depth in range(len(self.stack) - 1, 0, -1):
             tag = self.tag[self.stack[depth]]
             if tag == "p" or tag in ends:
-                del self.stack[depth:]
+                self.leave(depth)
             elif tag in SCOPES:
                 break
 
     def close(self, name: str) -> None:
         if name not in INLINE:
             self.end_block()
+        if not self.opened[name]:
+            return
         for depth in range(len(self.stack) - 1, 0, -1):
             tag = self.tag[self.stack[depth]]
             if tag == name:
-                del self.stack[depth:]
+                self.leave(depth)
                 return
             if name in INLINE and tag not in INLINE or name == "p" and tag in SCOPES:
                 return
@@ -172,20 +196,20 @@ def main_text(source: str | None) -> str:
     if not source:
         return ""
     page = _Page(source)
-    points, chars, links = {}, {}, {}
+    points, lengths, linked_lengths = {}, Counter(), Counter()
     for at, text, linked in page.blocks:
         gain = 1 + text.count(",") + min(len(text) / 100, 3)
         at = page.parent[at] if page.tag[at] in ("p", "pre", "td", "li", "h1", "h2", "h3", "h4", "h5", "h6") else at
-        level = 0
-        while at >= 0:
-            if level < 4:
-                points[at] = points.get(at, WEIGHT.get(page.tag[at], 0)) + gain / (1, 2, 6, 9)[level]
-            chars[at], links[at] = chars.get(at, 0) + len(text), links.get(at, 0) + linked
-            at, level = page.parent[at], level + 1
+        lengths[at] += len(text)
+        linked_lengths[at] += linked
+        for at, share in zip(page.above(at), (1, 2, 6, 9)):
+            points[at] = points.get(at, WEIGHT.get(page.tag[at], 0)) + gain / share
+    chars, links = page.held(lengths), page.held(linked_lengths)
     if not points:
         return ""
     score = {at: x * (1 - links[at] / chars[at]) for at, x in points.items()}
     best = max(score, key=lambda at: (score[at], -at))
+    most = score[best]
     at = best
     while at > 0:  # an article is taken whole
         if page.tag[at] == "article":
@@ -195,24 +219,16 @@ def main_text(source: str | None) -> str:
     while page.tag[best] != "article" and page.parent[best] >= 0 and chars[page.parent[best]] == chars[best]:  # a mere shell
         best = page.parent[best]
     around = page.parent[best]
-    kept = {best} | {at for at, x in score.items() if page.parent[at] == around and around >= 0 and x >= max(10, SIBLING_SHARE * score[best])}
+    kept = {best} | {at for at, x in score.items() if page.parent[at] == around and around >= 0 and x >= max(10, SIBLING_SHARE * score.get(best, most))}
     if page.tag[best] != "article" and around >= 0:
-        beside: dict[int, tuple[int, int]] = {}
+        whole, in_links = Counter(), Counter()
         for at, text, linked in page.blocks:
-            if (part := page.part_of(at, around)) is not None:
-                n, in_links = beside.get(part, (0, 0))
-                beside[part] = n + len(text), in_links + linked
-        kept |= {part for part, (n, in_links) in beside.items() if part != around and in_links <= FEW_LINKS * n}
-    lines = []
-    for at, text, linked in page.blocks:
-        if at == around and page.tag[best] != "article" and linked <= FEW_LINKS * len(text):
-            lines.append(text)
-            continue
-        while at >= 0 and at not in kept:
-            at = page.parent[at]
-        if at >= 0:
-            lines.append(text)
-    return "\n".join(lines)
+            whole[at] += len(text)
+            in_links[at] += linked
+        whole, in_links = page.held(whole), page.held(in_links)
+        kept |= {i for i, parent in enumerate(page.parent) if parent == around and whole[i] and in_links[i] <= FEW_LINKS * whole[i]}
+    in_kept, beside = page.within(kept), page.tag[best] != "article"
+    return "\n".join(text for at, text, linked in page.blocks if in_kept[at] or beside and at == around and linked <= FEW_LINKS * len(text))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

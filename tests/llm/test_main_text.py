@@ -1,5 +1,7 @@
 """Articles taken from small made-up pages."""
 
+import time
+
 import pytest
 
 from stationstream.llm.main_text import extract_main_text, main_text
@@ -21,6 +23,8 @@ PAGES = [
     (f"<div><h1>Title</h1><p>Intro</p><div>{LONG}</div></div>", f"Title\nIntro\n{LONG.strip()}"),
     (f"<div><h1>Title</h1>Loose<section><div><p>{LONG}<p>{LONG}</div></section><section><p>Short end.</p></section><ul><li><a href='/'>Home</a></ul></div>",
      f"Title\nLoose\n{LONG.strip()}\n{LONG.strip()}\nShort end."),
+    ('<p title="x>Hello</p><p>World</p>', "Hello\nWorld"),
+    (f"<article>{'<div>' * 9}<p>{LONG}</p>{'</div>' * 9}</article><p>Beside.</p>", LONG.strip()),
 ]
 
 
@@ -33,3 +37,11 @@ def test_all_rows_stay(spark):
     pages = spark.createDataFrame([(i, html, "old") for i, (html, _) in enumerate(PAGES)], "page_id long, html string, text string")
     assert [r.text for r in extract_main_text(pages).orderBy("page_id").collect()] == [text for _, text in PAGES]
     assert extract_main_text(pages.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("page", ["<div>" * 100_000 + "Deep.", "<div class=ad>" * 50_000 + "Deep.", "<b>" * 50_000 + "<div>x</div>y" * 20_000,
+                                  "<div>" * 50_000 + "</section>" * 50_000 + "Deep.", "<li>x<ul>" * 30_000])
+def test_time_grows_with_the_page_only(page):
+    begun = time.process_time()
+    main_text(page)
+    assert time.process_time() - begun < 10
