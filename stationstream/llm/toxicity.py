@@ -197,9 +197,9 @@ def score_toxicity(documents: DataFrame, labelled: DataFrame, id_col: str = "doc
     sample_per_class(rows, "label", "id", TEXTS_PER_CLASS).withColumn("half", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(2))).write.parquet(f"{folder}/labelled")
     sample = spark.read.parquet(f"{folder}/labelled")
     as_vector = lambda df: df.withColumn("features", array_to_vector("features"))
-    halves = [add_features(sample.where(F.col("half") == i), learn_lexicon(sample.where(F.col("half") != i).select("text", "label")), "id", "text") for i in (0, 1)]
-    halves[0].unionAll(halves[1]).write.parquet(f"{folder}/features")
-    fresh = spark.read.parquet(f"{folder}/features").join(sample.select("id", "label"), "id")
+    halves = [add_features(sample.where(F.col("half") == i), learn_lexicon(sample.where(F.col("half") != i).select("text", "label")), "label", "text") for i in (0, 1)]
+    halves[0].unionAll(halves[1]).withColumnRenamed("id", "label").write.parquet(f"{folder}/features")
+    fresh = spark.read.parquet(f"{folder}/features")
     fresh = fresh.coalesce(2).cache()  # a bounded sample, read by a hundred small jobs
     trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.3, seed=1, labelCol="label").fit(as_vector(fresh))
     raw = lambda df: trees.transform(as_vector(df)).withColumn("raw", vector_to_array("probability")[1])
