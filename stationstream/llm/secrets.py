@@ -97,13 +97,15 @@ def update_ledger(versions: DataFrame, ledger: str, rules_version: str = RULES_V
     return spark.read.parquet(ledger).where(F.col("rules") == rules_version)
 
 
-def with_findings(documents: DataFrame, ledger: str, id_col: str, text_col: str) -> DataFrame:
-    """``documents`` with the ``spans`` of each row's blob, null if it has none."""
+def with_findings(documents: DataFrame, ledger: str, id_col: str, text_col: str) -> tuple[DataFrame, str]:
+    """``documents`` with the spans of each row's blob, null if it has none, and the name of that column."""
+    longest = max(map(len, documents.columns))  # longer names clash with none
+    blob_col, spans_col = "blob".ljust(longest + 1, "_"), "spans".ljust(longest + 1, "_")
     text = F.coalesce(F.col(text_col), F.lit(""))
     blob = F.sha2(text.cast("binary"), 256)
     versions = documents.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("path"), blob.alias("blob"), text.alias("text"))
-    findings = update_ledger(versions, ledger).where(F.size("spans") > 0).dropDuplicates(["blob"]).select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans"))
-    return documents.withColumn("_blob", blob).join(findings, "_blob", "left").drop("_blob")
+    findings = update_ledger(versions, ledger).where(F.size("spans") > 0).dropDuplicates(["blob"]).select(F.col("blob").alias(blob_col), F.col("spans").alias(spans_col))
+    return documents.withColumn(blob_col, blob).join(findings, blob_col, "left").drop(blob_col), spans_col
 
 
 def find_secrets(documents: DataFrame, ledger: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -113,14 +115,14 @@ def find_secrets(documents: DataFrame, ledger: str, id_col: str = "doc_id", text
     may not exist yet.  A null text is empty and has no spans.  Rows with the
     same id or text each get their row.
     """
-    found = with_findings(documents.select(id_col, text_col), ledger, id_col, text_col)
-    return found.select(id_col, F.coalesce("_spans", F.array().cast(SPANS)).alias("spans"))
+    found, spans = with_findings(documents.select(id_col, text_col), ledger, id_col, text_col)
+    return found.select(id_col, F.coalesce(spans, F.array().cast(SPANS)).alias("spans"))
 
 
 def redact_secrets(documents: DataFrame, ledger: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All rows and columns, with the secrets in ``text_col`` replaced by a mark."""
-    found = with_findings(documents, ledger, id_col, text_col)
-    text = F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(redact(F.col(text_col), F.col("_spans")))
+    found, spans = with_findings(documents, ledger, id_col, text_col)
+    text = F.when(F.col(spans).isNull(), F.col(text_col)).otherwise(redact(F.col(text_col), F.col(spans)))
     return found.withColumn(text_col, text).select(documents.columns)
 
 
