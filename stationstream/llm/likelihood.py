@@ -31,7 +31,7 @@ GROUPS = 64
 #: Words with at least this share of all tokens are broadcast: at most its inverse in number.
 COMMON_SHARE = 2.0**-20
 #: Training rounds over parts of the windows; weights are averaged after each.
-ROUNDS, LEAST_UPDATES = 3, 60
+ROUNDS = 3
 END = w.U64(0x5EED_0000_0000_0000)
 
 
@@ -150,7 +150,7 @@ def train_recurrent(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
             own = [batch.column(0).flatten().to_numpy().reshape(-1, r.TRAIN_STEPS + 1) for batch in batches if batch.num_rows]
             if own:
                 own = np.concatenate(own)
-                trained = r.train(start.value, shape, own, LEAST_UPDATES)
+                trained = r.train(start.value, shape, own)
                 yield pa.RecordBatch.from_pydict({"at": np.arange(len(trained)), "weight": trained.astype(np.float64) * len(own), "n": np.full(len(trained), len(own))})
 
         trained = windows.where(F.col("part") == part).select("tokens").mapInArrow(run, "at long, weight double, n long")

@@ -19,7 +19,9 @@ TRAIN_STEPS, SCORE_STEPS = 32, 32
 #: Fills a training window after its text's end; nothing is learned from it.
 PADDING = -1
 MAX_LANES = 1024
-MAX_PASSES = 5
+#: Training windows that one update learns from, and how far it goes.
+BATCH, RATE = 128, 0.02
+LIMIT = np.float32(60)
 
 
 @dataclass
@@ -80,19 +82,26 @@ def step(w: dict[str, np.ndarray], state: np.ndarray, tokens: np.ndarray) -> tup
     return fresh + keep * (state - fresh), keep, reset, fresh, back[:, 2 * HIDDEN:]
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def softmax(x: np.ndarray, at: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log probability of the places ``at``, and every place's probability as its share of a row sum.  Overwrites ``x``.
+
+    Exponents are held within ``LIMIT``, so that none overflows and no sum is zero.
+    """
+    np.clip(x, -LIMIT, LIMIT, out=x)
+    chosen = x[at]
+    np.exp(x, out=x)
+    sums = x @ np.ones(x.shape[1], x.dtype)
+    return chosen - np.log(sums), x, sums
 
 
 def outputs(w: dict[str, np.ndarray], shape: Shape, states: np.ndarray, targets: np.ndarray, grads: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log probability of each target after its state; with ``grads``, also the loss gradient by state."""
     one = np.concatenate([states, np.ones((len(states), 1), np.float32)], 1)
     classes, rows = shape.class_of(targets), np.arange(len(targets))
-    logs = log_softmax(one @ w["classes"])
-    score, by_state = logs[rows, classes], None
+    score, wrong, sums = softmax(one @ w["classes"], (rows, classes))
+    by_state = None
     if grads is not None:
-        wrong = np.exp(logs)
+        wrong /= sums[:, None]
         wrong[rows, classes] -= 1
         grads["classes"] += one.T @ wrong
         by_state = wrong @ w["classes"].T
@@ -100,13 +109,13 @@ def outputs(w: dict[str, np.ndarray], shape: Shape, states: np.ndarray, targets:
     edges = np.searchsorted(classes[order], np.arange(shape.head_classes + 1))
     for c in np.flatnonzero(np.diff(edges)):
         own, span = order[edges[c]:edges[c + 1]], slice(c * shape.width, (c + 1) * shape.width)
-        logs = log_softmax(one[own] @ w["tokens"][span].T)
-        at = (np.arange(len(own)), targets[own] - c * shape.width)
-        score[own] += logs[at]
+        states_of, at = one[own], (np.arange(len(own)), targets[own] - c * shape.width)
+        logs, wrong, sums = softmax(states_of @ w["tokens"][span].T, at)
+        score[own] += logs
         if grads is not None:
-            wrong = np.exp(logs)
+            wrong /= sums[:, None]
             wrong[at] -= 1
-            grads["tokens"][span] += wrong.T @ one[own]
+            grads["tokens"][span] += wrong.T @ states_of
             by_state[own] += wrong @ w["tokens"][span]
     return score, None if by_state is None else by_state[:, :HIDDEN]
 
@@ -128,11 +137,12 @@ def gradient(w: dict[str, np.ndarray], shape: Shape, windows: np.ndarray, grads:
     for t in reversed(range(steps)):
         before, keep, reset, fresh, back = tape[t]
         later = later + by_state[t]
-        to_fresh = later * (1 - keep) * (1 - fresh * fresh)
-        to_keep = later * (before - fresh) * keep * (1 - keep)
-        to_reset = to_fresh * back * reset * (1 - reset)
-        by_input[t] = np.concatenate([to_keep, to_reset, to_fresh], 1)
-        to_back = np.concatenate([to_keep, to_reset, to_fresh * reset], 1)
+        off, by = later * (1 - keep), by_input[t]
+        by[:, 2 * HIDDEN:] = to_fresh = off * (1 - fresh * fresh)
+        by[:, :HIDDEN] = off * (before - fresh) * keep
+        by[:, HIDDEN:2 * HIDDEN] = to_fresh * back * reset * (1 - reset)
+        to_back = by.copy()
+        to_back[:, 2 * HIDDEN:] *= reset
         grads["back"] += before.T @ to_back
         later = later * keep + to_back @ w["back"].T
     read = windows[:, :-1].T.ravel()
@@ -141,22 +151,17 @@ def gradient(w: dict[str, np.ndarray], shape: Shape, windows: np.ndarray, grads:
     grads["inputs"][read[order[begins]]] += np.add.reduceat(by_input.reshape(len(read), -1)[order], begins)
 
 
-def train(weights: np.ndarray, shape: Shape, windows: np.ndarray, least_updates: int, batch: int = 64, rate: float = 0.01) -> np.ndarray:
-    """Weights after Adam has seen every window once, or more often towards ``least_updates``; few windows seen often would be learned by heart."""
-    weights, rng = weights.copy(), np.random.default_rng(len(windows))
-    mean, square, done = np.zeros_like(weights), np.zeros_like(weights), 0
-    for _ in range(MAX_PASSES if len(windows) else 0):
-        if done >= max(1, least_updates):
-            break
-        order = rng.permutation(len(windows))
-        for at in range(0, len(order), batch):
-            own, flat = windows[order[at:at + batch]], np.zeros_like(weights)
-            gradient(unpack(weights, shape), shape, own, unpack(flat, shape))
-            flat /= np.count_nonzero(own[:, 1:] != PADDING)
-            done += 1
-            mean += 0.1 * (flat - mean)
-            square += 0.01 * (flat * flat - square)
-            weights -= rate * (mean / (1 - 0.9**done)) / (np.sqrt(square / (1 - 0.99**done)) + 1e-6)
+def train(weights: np.ndarray, shape: Shape, windows: np.ndarray, batch: int = BATCH, rate: float = RATE) -> np.ndarray:
+    """Weights after Adam has seen every window once, in random order."""
+    weights, order = weights.copy(), np.random.default_rng(len(windows)).permutation(len(windows))
+    mean, square = np.zeros_like(weights), np.zeros_like(weights)
+    for done, at in enumerate(range(0, len(order), batch), 1):
+        own, flat = windows[order[at:at + batch]], np.zeros_like(weights)
+        gradient(unpack(weights, shape), shape, own, unpack(flat, shape))
+        flat /= np.count_nonzero(own[:, 1:] != PADDING)
+        mean += 0.1 * (flat - mean)
+        square += 0.01 * (flat * flat - square)
+        weights -= rate * (mean / (1 - 0.9**done)) / (np.sqrt(square / (1 - 0.99**done)) + 1e-6)
     return weights
 
 
