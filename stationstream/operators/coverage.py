@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationstream.functions.times import utc_day
 from stationstream.operators.acquire import PLAN_END, PLAN_START, RESPONSE_KEY, chosen_responses, cycle_completeness_report, plan_poll_requests
-from stationstream.operators.monitor import network_ticks
+from stationstream.operators.monitor import network_ticks, tick_bounds
+from stationstream.session import shuffle_width
 
 
 def readings_by_station(readings: DataFrame, stations: DataFrame, networks: DataFrame) -> DataFrame:
@@ -15,21 +16,39 @@ def readings_by_station(readings: DataFrame, stations: DataFrame, networks: Data
 
     A reading carries no station id.  It belongs to the station of the
     topic's network with exactly its region name; among several to the
-    nearest, and at equal or unknown distance to the smallest id.
+    nearest, and at equal or unknown distance to the smallest id.  The
+    stations that share a topic and a name travel as one list, so each
+    reading stays one row.  The join hashes this small list instead of
+    sorting the readings.
     """
-    catalog = stations.join(networks.select("network_id", "topic"), "network_id").select(
-        "topic", F.col("name").alias("region_name"), "station_id", "latitude", "longitude"
+    catalog = (
+        stations.join(networks.select("network_id", "topic"), "network_id")
+        .groupBy("topic", F.col("name").alias("region_name"))
+        .agg(F.collect_list(F.struct("station_id", "latitude", "longitude")).alias("sites"))
     )
-    north, east = F.col("latitude") - F.col("lat"), F.col("longitude") - F.col("lon")
-    distance = north * north + east * east
-    nearest = F.min(F.struct(distance.isNull().alias("unknown"), distance.alias("distance"), F.col("station_id")))
-    placed = (
-        readings.where(F.col("data_dt").isNotNull())
-        .join(catalog, ["topic", "region_name"])
-        .groupBy("topic", "region_name", "lat", "lon", "data_dt")
-        .agg(nearest.alias("nearest"))
-    )
-    return placed.select("nearest.station_id", F.col("data_dt").cast("long").alias("dt")).distinct()
+
+    def fit(site: Column) -> Column:
+        north, east = site["latitude"] - F.col("lat"), site["longitude"] - F.col("lon")
+        distance = north * north + east * east
+        return F.struct(distance.isNull().alias("unknown"), distance.alias("distance"), site["station_id"].alias("station_id"))
+
+    nearest = F.when(F.size("sites") == 1, F.col("sites")[0]["station_id"]).otherwise(F.array_min(F.transform("sites", fit))["station_id"])
+    timed = readings.where(F.col("data_dt").isNotNull()).join(catalog.hint("shuffle_hash"), ["topic", "region_name"])
+    placed = timed.select(nearest.alias("station_id"), F.col("data_dt").cast("long").alias("dt"))
+    # Dealt by station, the rows need not move again to be counted per station.
+    return placed.repartition(shuffle_width(readings.sparkSession), "station_id").distinct()
+
+
+def observed_requests(seen: DataFrame, networks: DataFrame, stations: DataFrame, start: str, end: str) -> DataFrame:
+    """The planned (station_id, cycle_epoch, lag_s) whose reading was ``seen`` (station_id, dt).
+
+    They are worked out from each reading's time, so the plan is not joined to the readings row by row.
+    """
+    polls = tick_bounds(networks, start, end).select("network_id", F.array_distinct("lags_s").alias("lags"), "every", "first", "last")
+    asked = seen.join(stations.select("station_id", "network_id").join(polls, "network_id").hint("shuffle_hash"), "station_id")
+    cycles = asked.select("station_id", "dt", "every", "first", "last", F.explode("lags").alias("lag_s")).withColumn("cycle_epoch", F.col("dt") + F.col("lag_s"))
+    planned = F.col("cycle_epoch").between(F.col("first"), F.col("last")) & (F.col("cycle_epoch") % F.col("every") == 0)
+    return cycles.where(planned).select("station_id", "cycle_epoch", "lag_s")
 
 
 def station_daily_coverage(
@@ -37,12 +56,14 @@ def station_daily_coverage(
 ) -> DataFrame:
     """Per station and UTC day of the poll plan: readings expected and
     observed, their ratio, and that ratio for the station's whole network."""
-    seen = readings_by_station(readings, stations, networks).withColumn("seen", F.lit(1))
-    plan = plan_poll_requests(networks, stations, start, end).select("station_id", "cycle_epoch", "dt")
+    day = utc_day(F.timestamp_seconds("cycle_epoch")).alias("day")
+    observed = observed_requests(readings_by_station(readings, stations, networks), networks, stations, start, end)
     per_day = (
-        plan.join(seen, ["station_id", "dt"], "left")
-        .groupBy("station_id", utc_day(F.timestamp_seconds("cycle_epoch")).alias("day"))
-        .agg(F.count(F.lit(1)).alias("expected"), F.count("seen").alias("observed"))
+        plan_poll_requests(networks, stations, start, end)
+        .groupBy("station_id", day)
+        .agg(F.count(F.lit(1)).alias("expected"))
+        .join(observed.groupBy("station_id", day).agg(F.count(F.lit(1)).alias("observed")), ["station_id", "day"], "left")
+        .withColumn("observed", F.coalesce("observed", F.lit(0)))
     )
     feed = Window.partitionBy("network_id", "day")
     return per_day.join(stations.select("station_id", "network_id", "name"), "station_id").select(

@@ -105,6 +105,15 @@ def default_parallelism(spark: SparkSession) -> int:
     return max(1, int(spark.sparkContext.defaultParallelism))
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """Tasks for a shuffle whose partitions should stay as many as configured.
+
+    Run-time coalescing goes by compressed bytes; rows that compress well
+    would end up in a few tasks that need much memory.
+    """
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), default_parallelism(spark))
+
+
 def spread(df):
     """Spread a batch input over all cores when its scan is too coarse.
 
@@ -131,4 +140,5 @@ __all__ = [
     "local_path",
     "path_exists",
     "run_folder",
+    "shuffle_width",
 ]

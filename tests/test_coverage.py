@@ -37,6 +37,23 @@ def test_readings_count_for_the_nearest_station_of_their_name(spark, stations):
     ]
 
 
+def test_readings_are_placed_without_sorting_them(spark, stations):
+    readings = spark.createDataFrame([("t", "A", 1.1, 0.0, TICK), ("t", "A", 1.1, 0.0, TICK)], "topic string, region_name string, lat double, lon double, data_dt int")
+    placed = coverage.readings_by_station(readings, stations, networks(spark, [0]))
+    assert [tuple(r) for r in placed.collect()] == [(1, TICK)]
+    plan = placed._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Sort" in line and "region_name" in line]
+
+
+def test_a_reading_counts_for_every_request_that_asked_for_its_time(spark, stations):
+    readings = spark.createDataFrame(
+        [("t", "A", 1.0, 0.0, TICK + 900), ("t", "A", 1.0, 0.0, TICK - 900), ("t", "A", 1.0, 0.0, TICK + 1), ("t", "A", 1.0, 0.0, TICK + 4500)],
+        "topic string, region_name string, lat double, lon double, data_dt int",
+    )
+    got = coverage.station_daily_coverage(networks(spark, [0, 900]), stations, readings).orderBy("station_id").collect()
+    assert [(r.station_id, r.expected, r.observed) for r in got] == [(1, 10, 3), (2, 10, 0)]
+
+
 def test_outages_are_unbroken_runs_with_their_reasons(spark, stations):
     # Cycle 0 complete but not on the topic, 1 received, 2 half failed, 3 without responses, 4 complete.
     answers = [(0, 1, 200), (0, 2, 200), (1, 1, 200), (1, 2, 200), (2, 1, 200), (2, 2, 500), (4, 1, 200), (4, 2, 200)]
