@@ -88,11 +88,11 @@ def project_observations(readings: DataFrame, keep: list[str] | None = None) ->
     )
 
 
-def observations(records: DataFrame) -> DataFrame:
+def observations(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed observations, one per reading, keyed by topic, partition,
-    offset and pos, with the record's arrival time."""
-    readings = explode_readings(records, keep=list(RECORD_KEY) + ["arrival_ts"])
-    return project_observations(readings, keep=list(READING_KEY) + ["arrival_ts"])
+    offset and pos, with the record's arrival time and its columns ``keep``."""
+    readings = explode_readings(records, keep=[*RECORD_KEY, "arrival_ts", *keep])
+    return project_observations(readings, keep=[*READING_KEY, "arrival_ts", *keep])
 
 
 def wide_observations(records: DataFrame) -> DataFrame:

@@ -34,13 +34,16 @@ def read_envelopes(
     path: str | None = None,
     fmt: str = "parquet",
     options: dict | None = None,
+    deliveries: bool = False,
 ) -> DataFrame:
     """Subscribe to the topic from its earliest record, as a stream.
 
     ``fmt="kafka"`` reads a broker (pass ``kafka.bootstrap.servers`` and
     ``subscribe`` in ``options``; rate limits such as
     ``maxOffsetsPerTrigger`` pass through).  Otherwise ``path`` is the
-    folder stand-in; ``maxFilesPerTrigger`` bounds each micro-batch.
+    folder stand-in; ``maxFilesPerTrigger`` bounds each micro-batch.  With
+    ``deliveries``, its records also have the file that brought them, as a
+    text ``delivery`` that sorts in the order in which files are read.
     """
     ensure_utc(spark)
     opts = dict(options or {})
@@ -56,7 +59,8 @@ def read_envelopes(
             "value",
         )
     reader = spark.readStream.schema(FEED_RECORD).options(**opts)
-    return reader.format(fmt).load(_stream_path(spark, path, fmt)).select(*_COLUMNS)
+    delivery = F.format_string("%020d %s", F.unix_micros("_metadata.file_modification_time"), F.col("_metadata.file_path"))
+    return reader.format(fmt).load(_stream_path(spark, path, fmt)).select(*_COLUMNS, *([delivery.alias("delivery")] if deliveries else []))
 
 
 def read_replies(spark: SparkSession, path: str, options: dict | None = None) -> DataFrame:

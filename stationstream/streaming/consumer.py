@@ -5,14 +5,15 @@ Observations of a micro-batch are written before any forecast work, so a
 failing forecast never loses observations.  The batch is persisted once and
 all work on it is a fixed number of Spark jobs, whatever the number of
 regions.  Forecasts of a batch use only that batch's observations, as the
-consumer does.
+consumer does.  A consumer that catches up with a backlog of files takes many
+at once and still forecasts from each delivery by itself, in order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +26,8 @@ from stationstream.sources import tables
 from stationstream.sources.topic import read_envelopes
 from stationstream.streaming.runner import drain, read_batches, start, write_batch
 
+#: Files of a backlog that one micro-batch takes.
+BACKLOG_FILES = 64
 STORE_COLUMNS = ["doc_id", "region", "timestamp", "temperature", "lower", "upper"]
 INCOMING_SCHEMA = T.StructType(
     [
@@ -34,6 +37,7 @@ INCOMING_SCHEMA = T.StructType(
         T.StructField("temperature", T.DoubleType()),
         T.StructField("lower", T.DoubleType()),
         T.StructField("upper", T.DoubleType()),
+        T.StructField("delivery", T.StringType()),
         T.StructField("batch_id", T.LongType()),
     ]
 )
@@ -70,13 +74,16 @@ def batch_predictions(obs: DataFrame, batch_id: int, model=None) -> DataFrame:
     ``model`` (optional) replaces the baseline: a function of one region's
     pandas rows (region, lat, lon, timestamp, temp) returning rows of
     (region, pos, timestamp, temperature), run with ``applyInPandas``.
+    Observations with a ``delivery`` are forecast per delivery.
     """
+    obs = obs if "delivery" in obs.columns else obs.withColumn("delivery", F.lit(""))
     if model is None:
-        preds = forecast.forecast_temperature(obs, with_step=True)
+        preds = forecast.forecast_temperature(obs, ["delivery", "region"], with_step=True)
     else:
-        usable = obs.where(F.col("region").isNotNull()).select("region", "lat", "lon", "timestamp", "temp")
-        preds = usable.groupBy("region").applyInPandas(
-            model, "region string, pos int, timestamp timestamp, temperature double"
+        usable = obs.where(F.col("region").isNotNull()).select("delivery", "region", "lat", "lon", "timestamp", "temp")
+        preds = usable.groupBy("delivery", "region").applyInPandas(
+            lambda key, rows: model(rows.drop(columns="delivery")).assign(delivery=key[0]),
+            "region string, pos int, timestamp timestamp, temperature double, delivery string",
         )
     return preds.select(
         "region",
@@ -85,6 +92,7 @@ def batch_predictions(obs: DataFrame, batch_id: int, model=None) -> DataFrame:
         "temperature",
         F.lit(None).cast("double").alias("lower"),
         F.lit(None).cast("double").alias("upper"),
+        "delivery",
         F.lit(int(batch_id)).cast("long").alias("batch_id"),
     )
 
@@ -93,9 +101,10 @@ def forecast_upsert_writer(weather_path: str, incoming_path: str, model=None) ->
     """Per micro-batch of raw records: observations first, then forecasts."""
 
     def on_batch(records: DataFrame, batch_id: int) -> None:
-        obs = ingest.observations(spread(records)).persist()
+        keep = tuple(name for name in records.columns if name == "delivery")
+        obs = ingest.observations(spread(records), keep).persist()
         try:
-            write_batch(obs, weather_path, batch_id)
+            write_batch(obs.drop(*keep), weather_path, batch_id)
             write_batch(batch_predictions(obs, batch_id, model).drop("batch_id"), incoming_path, batch_id)
         finally:
             obs.unpersist()
@@ -111,10 +120,13 @@ def start_forecast_upsert_stream(
 
 def current_store(spark: SparkSession, stored: DataFrame, incoming_path: str) -> DataFrame:
     """The prediction store: the stored table with every batch's forecasts
-    applied in batch order (pos orders elements within a batch)."""
+    applied in order of batches and their deliveries (pos orders the elements of one)."""
     if not path_exists(spark, incoming_path):
         return stored.select(*STORE_COLUMNS)
-    incoming = read_batches(spark, incoming_path, INCOMING_SCHEMA).select(
+    written = read_batches(spark, incoming_path, INCOMING_SCHEMA).fillna("", ["delivery"])
+    in_order = F.row_number().over(Window.partitionBy("batch_id").orderBy("delivery")).cast("long")
+    deliveries = written.select("batch_id", "delivery").distinct().withColumn("reply_id", in_order)
+    incoming = written.join(F.broadcast(deliveries), ["batch_id", "delivery"]).select(
         "region",
         "timestamp",
         "temperature",
@@ -122,7 +134,7 @@ def current_store(spark: SparkSession, stored: DataFrame, incoming_path: str) ->
         "upper",
         "batch_id",
         F.lit(None).cast("timestamp").alias("sent_at"),
-        F.lit(0).cast("long").alias("reply_id"),
+        "reply_id",
         "pos",
     )
     return predictions.apply_predictions(stored, predictions.incoming_elements(incoming))
@@ -132,7 +144,7 @@ def stream_forecast_and_upsert(spark: SparkSession, tables_dir: str) -> DataFram
     """Run the consumer with per-batch forecasting over the whole topic and
     return the resulting prediction store."""
     run = run_folder(spark, "forecast_stream")
-    records = read_envelopes(spark, tables.table_path(tables_dir, "feed_messages"), options={"maxFilesPerTrigger": "1"})
+    records = read_envelopes(spark, tables.table_path(tables_dir, "feed_messages"), options={"maxFilesPerTrigger": str(BACKLOG_FILES)}, deliveries=True)
     drain(start_forecast_upsert_stream(records, f"{run}/weather", f"{run}/incoming", f"{run}/checkpoint"))
     return current_store(spark, tables.stored_predictions(spark, tables_dir), f"{run}/incoming")
 

@@ -80,6 +80,26 @@ def test_crash_between_writes_then_restart(spark, sf_small, scratch):
     assert store.count() >= tables.stored_predictions(spark, sf_small).count()
 
 
+def test_a_backlog_is_forecast_per_file_in_few_batches(spark, sf_small, scratch):
+    split_feed(sf_small, f"{scratch}/tables/feed_messages.parquet", 3)
+    stored = tables.stored_predictions(spark, sf_small)
+    stored.write.parquet(f"{scratch}/tables/stored_predictions.parquet")
+    batches, writer = [], sc.forecast_upsert_writer
+
+    def counting(*args):
+        on_batch = writer(*args)
+        return lambda records, batch_id: (batches.append(batch_id), on_batch(records, batch_id))[1]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(sc, "forecast_upsert_writer", counting)
+        got = [tuple(r) for r in sc.stream_forecast_and_upsert(spark, f"{scratch}/tables").collect()]
+    assert batches == [0]
+    one_by_one = stream(spark, f"{scratch}/tables/feed_messages.parquet")
+    drain(sc.start_forecast_upsert_stream(one_by_one, f"{scratch}/weather", f"{scratch}/incoming", f"{scratch}/cp"))
+    ok, msg = same_rows(got, [tuple(r) for r in sc.current_store(spark, stored, f"{scratch}/incoming").collect()])
+    assert ok, msg
+
+
 def test_archive_restart_keeps_every_record_once(spark, sf_odd, scratch):
     src = f"{scratch}/src"
     paths = split_feed(sf_odd, f"{scratch}/all", 4)
