@@ -26,6 +26,7 @@ import json
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from math import isfinite
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -79,8 +80,13 @@ def flat_object(text: str | None) -> dict | None:
     return {_name(path): leaf for path, leaf in parsed} if isinstance(parsed, _Closed) else None
 
 
+_ENCODE = json.JSONEncoder(ensure_ascii=False).encode
+
+
 def _dumps(value) -> str:
-    return json.dumps(_unclosed(value), ensure_ascii=False, allow_nan=True)
+    if type(value) is int or type(value) is float and isfinite(value):
+        return repr(value)  # as the encoder writes it, without setting one up for each number
+    return _ENCODE(_unclosed(value))
 
 
 def _unclosed(value):
@@ -128,12 +134,15 @@ def wide_table(pairs: DataFrame, id_col: str) -> DataFrame:
     seen = Counter([id_col.lower()])
     columns = []
     for row in keys:
-        text = F.col("values")[row["key"]]
-        value = F.when(text != "null", text).cast("double") if row["numeric"] else F.when(text.startswith('"'), F.get_json_object(F.concat(F.lit('{"v":'), text, F.lit("}")), "$.v")).when(text != "null", text)
+        value = F.col("values")[row["key"]]
         again = seen[row["key"].lower()]
         seen[row["key"].lower()] += 1
-        columns.append(value.alias(f"{row['key']}_{again + 1}" if again else row["key"]))
-    rows = pairs.groupBy(id_col).agg(F.map_from_entries(F.collect_list(F.struct("key", "value_json"))).alias("values"))
+        columns.append((value.cast("double") if row["numeric"] else value).alias(f"{row['key']}_{again + 1}" if again else row["key"]))
+    # Each value is brought to its plain text once, before it is looked up by its key.  Only escapes need a JSON parser.
+    text = F.col("value_json")
+    string = F.when(text.contains("\\"), F.get_json_object(F.concat(F.lit('{"v":'), text, F.lit("}")), "$.v")).otherwise(F.expr("substring(value_json, 2, length(value_json) - 2)"))
+    plain = F.when(text.startswith('"'), string).when(text != "null", text)
+    rows = pairs.select(id_col, "key", plain.alias("value")).groupBy(id_col).agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("values"))
     return rows.select(id_col, *columns)
 
 

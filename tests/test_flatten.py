@@ -62,3 +62,10 @@ def test_wide_responses_hold_all_pairs(spark, sf_odd):
     assert "data_temp" in wide.columns
     filled = wide.select(*[F.count(F.col(f"`{name}`")).alias(name) for name in wide.columns if name != "request_id"]).first().asDict()
     assert {key: n for key, n in filled.items() if n} == {r.key: r["count"] for r in pairs.groupBy("key").count().collect()}
+
+
+def test_wide_table_reads_each_value_once_however_many_columns(spark):
+    pairs = spark.createDataFrame([(1, key, '"x\\\\y"') for key in "abcdef"], "request_id long, key string, value_json string")
+    wide = wide_table(pairs, "request_id")
+    assert [tuple(r) for r in wide.collect()] == [(1, *["x\\y"] * 6)]
+    assert wide._jdf.queryExecution().optimizedPlan().toString().count("get_json_object") == 1
