@@ -1,6 +1,7 @@
 """Producer path: response choice, cycle gate, envelopes, backfill, flatten."""
 
 import datetime as dt
+import glob
 import json
 
 from pyspark.sql import functions as F
@@ -227,3 +228,11 @@ def test_station_failure_rates_network_choice(spark):
 
 def test_tables_read(spark, sf_small):
     assert tables.networks(spark, sf_small).count() > 0
+
+
+def test_a_folder_of_the_topic_gets_one_file_a_run(spark, scratch):
+    cycles = spark.range(0, 40, 1, 4).select(
+        (F.col("id") % 2).alias("network_id"), (F.col("id") * 900 + 1772409600).alias("cycle_epoch"),
+        F.concat(F.lit("t"), F.col("id") % 2).alias("topic"), F.lit(1).alias("readings"), F.lit("[]").alias("value"))
+    assert publish_envelopes(spark, cycles, f"{scratch}/topic") == 40
+    assert len(glob.glob(f"{scratch}/topic/*/*/*.parquet")) == 2
