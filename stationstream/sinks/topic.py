@@ -79,6 +79,6 @@ def publish_envelopes(
         fresh.select("topic", "value").write.format("kafka").options(**(options or {})).save()
         fresh = fresh.select(*LEDGER_KEY, "topic", "cycle_date")
     # Together by folder, else every task writes a file to every folder; a very full folder is still shared out.
-    dealt = fresh.observe(sent, F.count(F.lit(1)).alias("envelopes")).hint("rebalance", "cycle_date", "topic")
-    dealt.write.mode("append").partitionBy("cycle_date", "topic").parquet(ledger_path)
+    dealt = fresh.hint("rebalance", "cycle_date", "topic")
+    dealt.observe(sent, F.count(F.lit(1)).alias("envelopes")).write.mode("append").partitionBy("cycle_date", "topic").parquet(ledger_path)
     return sent.get["envelopes"]

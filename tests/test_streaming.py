@@ -24,6 +24,7 @@ def split_feed(tables_dir: str, folder: str, parts: int) -> list[str]:
         chunk = t.slice(i * n // parts, (i + 1) * n // parts - i * n // parts)
         path = os.path.join(folder, f"part-{i:03d}.parquet")
         pq.write_table(chunk, path)
+        os.utime(path, (1772409600 + i,) * 2)  # streams read files by their times, which could be equal
         paths.append(path)
     return paths
 
