@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from stationstream.operators import acquire, history, ingest
 from stationstream.session import run_folder
-from stationstream.sinks.versions import extend_table, read_version
+from stationstream.sinks.versions import extend_table, newest_version, read_version
 from stationstream.sources import tables
 
 
 def add_records(spark: SparkSession, path: str, records: DataFrame) -> int:
     """Extend the table at ``path`` by topic records; backfilled readings that they deliver give way.  Returns the table's version."""
-    return extend_table(spark, path, history.from_topic(ingest.observations(records)), "unit", history.topic_first)
+    # A new table has no backfilled readings, and looking for them would parse every record again.
+    settle = history.topic_first if newest_version(spark, path) else None
+    return extend_table(spark, path, history.from_topic(ingest.observations(records)), "unit", settle)
 
 
 def add_responses(spark: SparkSession, path: str, responses: DataFrame, stations: DataFrame, networks: DataFrame) -> int:

@@ -100,3 +100,10 @@ def test_ingest_and_backfill_extend_the_table_they_are_given(spark, sf_small, sc
         n = job(spark, sf_small, path).count()
         assert n > 0 and job(spark, sf_small, path).count() == n
         assert versions.newest_version(spark, path) == 1
+
+
+def test_a_new_table_of_topic_records_has_nothing_to_settle(spark, scratch, monkeypatch):
+    monkeypatch.setattr(history.history, "topic_first", lambda rows: pytest.fail("records are parsed again to settle them"))
+    records = spark.createDataFrame([record(0, [('"A"', TICK, 1.0)])], FEED_RECORD)
+    assert history.add_records(spark, f"{scratch}/weather", records) == 1
+    assert history.read_history(spark, f"{scratch}/weather").count() == 1
