@@ -30,8 +30,10 @@ from stationstream.session import run_folder, ship_package
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-#: Words whose ids a Python worker remembers before it starts anew; about 60 bytes each.
-REMEMBERED_WORDS = 2_000_000
+#: Words whose ids a Python worker remembers before it starts anew; about 40 bytes each.
+REMEMBERED_WORDS = 1_000_000
+#: Words tokenized in one call: the tokenizer's answer takes about a kilobyte a word until it is read.
+WORDS_AT_ONCE = 1000
 ASCII_LETTER = np.isin(np.arange(256), [*range(0x41, 0x5B), *range(0x61, 0x7B)])
 #: ASCII signs that may follow a letter in a word, but for the bar, which stands in the names of special tokens.
 SIGN = np.isin(np.arange(256), [x for x in range(0x21, 0x7F) if not chr(x).isalnum() and chr(x) != "|"])
@@ -65,7 +67,8 @@ class WordTokenizer:
 
     def _learn(self, texts: list[str], hashes: np.ndarray) -> None:
         """Add words by their sorted hashes."""
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        parts = (texts[i:i + WORDS_AT_ONCE] for i in range(0, len(texts), WORDS_AT_ONCE))
+        ids = [e.ids for part in parts for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         at = np.cumsum(sizes) - sizes + len(self.ids)
         place = np.searchsorted(self.known, hashes)
@@ -112,7 +115,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, tokens: int, id_col:
         tokenizer, task = word_tokenizer(tokenizer_path), TaskContext.get().partitionId()
         met = np.zeros(tokens + 1, np.int64)
         for batch in batches:
-            for rows, data, offsets in w.chunks(batch.column(1)):
+            for rows, data, offsets in w.chunks(batch.column(1), w.SMALL_CHUNK_BYTES):
                 ids, edges = tokenizer.encode(data, offsets)
                 doc, piece, start, length, crc = [], [], [], [], []
                 for i in range(len(edges) - 1):

@@ -159,7 +159,7 @@ def add_features(texts: DataFrame, lexicon: Lexicon, id_col: str, text_col: str)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in w.chunks(batch.column(1)):
+            for rows, data, offsets in w.chunks(batch.column(1), w.SMALL_CHUNK_BYTES):
                 values = text_features(data, offsets, lexicon, insults, you)
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * len(FEATURES), pa.int32()), pa.array(values.ravel()))
                 yield pa.RecordBatch.from_arrays([batch.column(0)[rows.start:rows.stop], lists], names=["id", "features"])

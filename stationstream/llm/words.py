@@ -20,6 +20,8 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 0x20
 #: Bytes handled at once; a longer text is handled alone.
 CHUNK_BYTES = 1 << 21
+#: The same for steps that hold dozens of numbers for each byte.
+SMALL_CHUNK_BYTES = 1 << 19
 
 _RNG = np.random.default_rng(20)
 _BYTE_CODES = _RNG.integers(1, 1 << 63, 256, dtype=U64)
@@ -121,7 +123,12 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Consecutive texts of about ``size`` bytes together: their rows, bytes and offsets."""
+    """Consecutive texts of about ``size`` bytes together: their rows, bytes and offsets.
+
+    Memory of earlier batches goes back to the system first: Arrow would keep
+    it, and Spark keeps a Python worker for the tasks of later stages.
+    """
+    pa.default_memory_pool().release_unused()
     if not len(column):
         return
     data, offsets = text_buffer(column)
